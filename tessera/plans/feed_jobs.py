@@ -96,3 +96,16 @@ def late_records(feed: DataFrame, lag_seconds: float = 10.0, partitions: int | N
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed records more than 10 s behind the newest event time seen before they arrived."""
     return late_records(tables.number_feed(spark, data_dir).select("seq", "ts", "arrived_at"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LATE_ARRIVALS_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts, arrived_at FROM number_feed),
+m AS (
+  SELECT seq, ts, arrived_at,
+         max(ts) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM r)
+SELECT seq, ts, arrived_at, (epoch_us(newest) - epoch_us(ts)) / 1e6 AS lag_seconds
+FROM m WHERE ts < newest - INTERVAL 10 SECOND
+"""

@@ -287,3 +287,172 @@ def walk_scores_job(spark: SparkSession, data_dir: str, steps: int = 2, out_dir:
             write_vector_text(propagate(m, x), path, mode="errorifexists")
             x = read_vector_text(spark, path)
     return x.select(F.col("id").alias("page_id"), "value")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# Each constant states in plain SQL what the job of the same subject returns,
+# over the tables registered as views under their own names. Tests run them
+# in DuckDB and compare the results with the Spark jobs.
+
+_EDGES = "(SELECT page_id AS src, unnest(neighbors) AS dst FROM page_links)"
+
+ADJACENCY_EDGES_SQL = f"SELECT src, dst FROM {_EDGES}"
+
+REVERSED_EDGES_SQL = f"SELECT dst AS src, src AS dst FROM {_EDGES}"
+
+LINK_MATRIX_CELLS_SQL = f"SELECT DISTINCT src AS i, dst AS j, 1.0::DOUBLE AS value FROM {_EDGES}"
+
+STARTING_VECTOR_SQL = "SELECT page_id, 1.0 / count(*) OVER () AS value FROM page_titles"
+
+NORMALIZED_WEIGHTS_SQL = """
+SELECT page_id, CASE WHEN norm > 0 THEN weight / norm END AS value
+FROM page_weights, (SELECT sqrt(sum(weight * weight)) AS norm FROM page_weights)
+WHERE weight IS NOT NULL
+"""
+
+WEIGHT_NORM_SQL = "SELECT coalesce(sqrt(sum(weight * weight)), 0.0) AS norm FROM page_weights"
+
+EDGE_WEIGHTS_SQL = f"""
+SELECT e.src, e.dst, w.weight AS value
+FROM {_EDGES} e JOIN page_weights w ON w.page_id = e.dst
+WHERE w.weight IS NOT NULL
+"""
+
+TITLED_WEIGHTS_SQL = """
+SELECT w.page_id, t.title, w.weight
+FROM page_weights w LEFT JOIN page_titles t ON t.page_id = w.page_id
+"""
+
+OUT_DEGREES_SQL = """
+SELECT page_id, sum(len(neighbors))::BIGINT AS degree
+FROM page_links GROUP BY page_id HAVING sum(len(neighbors)) > 0
+"""
+
+IN_DEGREES_SQL = f"SELECT dst AS page_id, count(*) AS degree FROM {_EDGES} GROUP BY dst"
+
+LINK_GRAPH_SUMMARY_SQL = f"""
+WITH e AS {_EDGES},
+touched AS (SELECT src AS id FROM e UNION SELECT dst FROM e)
+SELECT
+  (SELECT count(*) FROM page_titles) AS n_pages,
+  (SELECT count(*) FROM page_links) AS n_link_rows,
+  (SELECT count(*) FROM e) AS n_edges,
+  (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM e)) AS n_distinct_edges,
+  (SELECT count(*) FROM e WHERE src = dst) AS n_self_loops,
+  (SELECT count(*) FROM e ANTI JOIN page_titles t ON t.page_id = e.dst) AS n_dangling,
+  (SELECT count(*) FROM page_titles p ANTI JOIN touched ON touched.id = p.page_id) AS n_isolated
+"""
+
+DANGLING_PAGE_LINKS_SQL = f"""
+SELECT e.src, e.dst, count(*) AS n
+FROM {_EDGES} e ANTI JOIN page_titles t ON t.page_id = e.dst
+GROUP BY e.src, e.dst
+"""
+
+PAGES_WITH_NO_LINKS_SQL = """
+SELECT p.page_id, p.title
+FROM page_titles p ANTI JOIN (SELECT page_id FROM page_links WHERE len(neighbors) > 0) l
+  ON l.page_id = p.page_id
+"""
+
+WEIGHTS_ZERO_FILLED_SQL = """
+SELECT coalesce(t.page_id, w.page_id) AS page_id, coalesce(w.weight, 0.0) AS value
+FROM page_titles t
+FULL JOIN (SELECT page_id, weight FROM page_weights WHERE weight IS NOT NULL) w
+  ON t.page_id = w.page_id
+"""
+
+HEAVIEST_PAGES_SQL = """
+SELECT row_number() OVER (ORDER BY weight DESC, page_id)::INT AS rank, page_id, weight
+FROM page_weights WHERE weight IS NOT NULL
+ORDER BY rank LIMIT 10
+"""
+
+LINK_MATVEC_SQL = f"""
+SELECT e.src AS page_id, sum(w.weight) AS value
+FROM {_EDGES} e JOIN page_weights w ON w.page_id = e.dst
+WHERE w.weight IS NOT NULL
+GROUP BY e.src
+"""
+
+
+def power_iteration_sql(rounds: int, edges: str = _EDGES, normalise: bool = True) -> str:
+    """SQL CTEs ``x0 .. x<rounds>`` of the power iteration, each round materialised.
+
+    ``x0`` is ``1/N`` over page_titles. Each round joins the edge multiset on
+    the destination and sums per source; normalised rounds divide by the
+    Euclidean norm.
+    """
+    ctes = [
+        f"e AS MATERIALIZED {edges}",
+        "x0 AS MATERIALIZED (SELECT page_id AS id, 1.0 / (SELECT count(*) FROM page_titles) AS v FROM page_titles)",
+    ]
+    for r in range(1, rounds + 1):
+        ctes.append(
+            f"y{r} AS MATERIALIZED (SELECT e.src AS id, sum(x.v) AS v FROM e JOIN x{r - 1} x ON e.dst = x.id GROUP BY e.src)"
+        )
+        if normalise:
+            ctes.append(f"x{r} AS MATERIALIZED (SELECT id, v / (SELECT sqrt(sum(v * v)) FROM y{r}) AS v FROM y{r})")
+        else:
+            ctes.append(f"x{r} AS MATERIALIZED (SELECT id, v FROM y{r})")
+    return "WITH " + ",\n".join(ctes)
+
+
+_TEN_ROUNDS = power_iteration_sql(CENTRALITY_ROUNDS)
+
+EIGENVECTOR_CENTRALITY_SQL = _TEN_ROUNDS + "\nSELECT id AS page_id, v AS score FROM x10"
+
+IN_LINK_CENTRALITY_SQL = (
+    power_iteration_sql(CENTRALITY_ROUNDS, f"(SELECT dst AS src, src AS dst FROM {_EDGES})")
+    + "\nSELECT id AS page_id, v AS score FROM x10"
+)
+
+CENTRALITY_ZERO_FILLED_SQL = (
+    _TEN_ROUNDS
+    + "\nSELECT p.page_id, coalesce(x10.v, 0.0) AS score FROM page_titles p LEFT JOIN x10 ON x10.id = p.page_id"
+)
+
+TOP_CENTRAL_PAGES_SQL = _TEN_ROUNDS + """
+SELECT row_number() OVER (ORDER BY round(v, 12) DESC, id)::INT AS rank, id AS page_id, t.title, v AS score
+FROM x10 LEFT JOIN page_titles t ON t.page_id = x10.id
+ORDER BY rank LIMIT 10
+"""
+
+RANKED_PAGE_CENTRALITY_SQL = _TEN_ROUNDS + """
+SELECT id AS page_id, t.title, v AS score, row_number() OVER (ORDER BY round(v, 12) DESC, id) AS rank
+FROM x10 LEFT JOIN page_titles t ON t.page_id = x10.id
+"""
+
+MOST_CENTRAL_PAGE_SQL = _TEN_ROUNDS + """
+SELECT id AS page_id, t.title, v AS score
+FROM x10 LEFT JOIN page_titles t ON t.page_id = x10.id
+ORDER BY round(v, 12) DESC, id LIMIT 1
+"""
+
+LEADER_BY_ITERATION_SQL = power_iteration_sql(6) + "\n" + "\nUNION ALL\n".join(
+    f"(SELECT {r}::INT AS round, id AS page_id, v AS score FROM x{r} ORDER BY round(v, 12) DESC, id LIMIT 1)"
+    for r in range(1, 7)
+)
+
+CENTRALITY_CONVERGENCE_SQL = _TEN_ROUNDS + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT {r}::INT AS round, count(a.id) AS n_scored,
+  sqrt(sum((coalesce(a.v, 0.0) - coalesce(b.v, 0.0)) ^ 2)) AS delta
+FROM x{r} a FULL JOIN x{r - 1} b ON a.id = b.id"""
+    for r in range(1, CENTRALITY_ROUNDS + 1)
+)
+
+WALK_SCORES_JOB_SQL = (
+    power_iteration_sql(2, normalise=False) + "\nSELECT id AS page_id, v AS value FROM x2"
+)
+
+WALK_COUNTS_SQL = f"""
+WITH e AS MATERIALIZED {_EDGES},
+w1 AS MATERIALIZED (
+  SELECT e.src AS id, count(*)::HUGEINT AS n FROM e JOIN page_titles p ON p.page_id = e.dst GROUP BY e.src),
+w2 AS MATERIALIZED (SELECT e.src AS id, sum(w1.n) AS n FROM e JOIN w1 ON w1.id = e.dst GROUP BY e.src),
+w3 AS MATERIALIZED (SELECT e.src AS id, sum(w2.n) AS n FROM e JOIN w2 ON w2.id = e.dst GROUP BY e.src)
+SELECT id AS page_id, 1::INT AS k, n::DECIMAL(38,0) AS n_walks FROM w1
+UNION ALL SELECT id, 2, n::DECIMAL(38,0) FROM w2
+UNION ALL SELECT id, 3, n::DECIMAL(38,0) FROM w3
+"""

@@ -144,3 +144,66 @@ def matvec_two_pass(spark: SparkSession, data_dir: str, out_dir: str | None = No
     summed = linalg.zero_fill(parts, weights.select("id"), ["id"])
     write_vector_text(summed, f"{out_dir}/result", mode="overwrite")
     return read_vector_text(spark, f"{out_dir}/result").select(F.col("id").alias("page_id"), "value")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CELL_SUMS_SQL = """
+SELECT operand, i, j, sum(value) AS value
+FROM matrix_cells GROUP BY operand, i, j HAVING count(value) > 0
+"""
+
+NONZERO_CELLS_SQL = "SELECT operand, i, j, value FROM matrix_cells WHERE value IS NOT NULL AND value <> 0"
+
+MATRIX_PARTIAL_PRODUCTS_SQL = """
+SELECT m.i, n.j, m.value * n.value AS value
+FROM matrix_cells m JOIN matrix_cells n ON m.j = n.i
+WHERE m.operand = 'M' AND n.operand = 'N' AND m.value IS NOT NULL AND n.value IS NOT NULL
+"""
+
+_OPERAND_SUMS = """
+m AS (SELECT i, j, sum(value) AS v FROM matrix_cells WHERE operand = 'M' AND value IS NOT NULL GROUP BY i, j),
+n AS (SELECT i, j, sum(value) AS v FROM matrix_cells WHERE operand = 'N' AND value IS NOT NULL GROUP BY i, j),
+c AS (SELECT m.i, n.j, sum(m.v * n.v) AS value FROM m JOIN n ON m.j = n.i GROUP BY m.i, n.j)
+"""
+
+SPARSE_PRODUCT_SQL = "WITH " + _OPERAND_SUMS + "SELECT i, j, value FROM c WHERE abs(value) >= 1e-9"
+
+FILLED_PRODUCT_SQL = "WITH " + _OPERAND_SUMS + """
+SELECT coalesce(c.i, n.i) AS i, coalesce(c.j, n.j) AS j, coalesce(c.value, 0.0) AS value
+FROM c FULL JOIN n ON c.i = n.i AND c.j = n.j
+"""
+
+CELL_SUMMARY_SQL = """
+WITH k AS (
+  SELECT operand, i, j, count(*) AS r,
+         count(*) FILTER (WHERE value IS NULL) AS nn,
+         count(*) FILTER (WHERE value = 0) AS nz
+  FROM matrix_cells GROUP BY operand, i, j)
+SELECT operand, sum(r)::BIGINT AS n_rows, count(*) AS n_cells, sum(nn)::BIGINT AS n_null,
+       sum(nz)::BIGINT AS n_zero, count(*) FILTER (WHERE r > 1) AS n_repeated,
+       min(i) AS min_i, max(i) AS max_i, min(j) AS min_j, max(j) AS max_j
+FROM k GROUP BY operand
+"""
+
+MATRIX_TEXT_ROUND_TRIP_SQL = "SELECT operand, i, j, value FROM matrix_cells WHERE value IS NOT NULL"
+
+VECTOR_TEXT_ROUND_TRIP_SQL = "SELECT page_id, weight AS value FROM page_weights WHERE weight IS NOT NULL"
+
+_DISTINCT_LINKS = "(SELECT DISTINCT page_id AS s, d FROM (SELECT page_id, unnest(neighbors) AS d FROM page_links))"
+
+MATVEC_ONE_PASS_SQL = f"""
+SELECT a.s AS page_id, sum(w.weight) AS value
+FROM {_DISTINCT_LINKS} a JOIN page_weights w ON w.page_id = a.d
+WHERE w.weight IS NOT NULL
+GROUP BY a.s HAVING sum(w.weight) <> 0
+"""
+
+MATVEC_TWO_PASS_SQL = f"""
+WITH p AS (
+  SELECT a.s AS page_id, sum(w.weight) AS value
+  FROM {_DISTINCT_LINKS} a JOIN page_weights w ON w.page_id = a.d
+  WHERE w.weight IS NOT NULL GROUP BY a.s)
+SELECT coalesce(p.page_id, w.page_id) AS page_id, coalesce(p.value, 0.0) AS value
+FROM p FULL JOIN (SELECT page_id FROM page_weights WHERE weight IS NOT NULL) w ON w.page_id = p.page_id
+"""

@@ -161,3 +161,92 @@ def integer_stats_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
         exact_mean(F.col("_sum"), F.col("_n")).alias("mean_value"),
         "n_distinct", "bitmap",
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def rho_sql(v: str) -> str:
+    """SQL for the nine-bit Flajolet-Martin rank of the integer expression ``v``."""
+    return f"bit_count(~(({v}) & 511) & ((({v}) & 511) - 1) & 511)"
+
+
+def estimate_sql(bitmap: str) -> str:
+    """SQL for ``2^R / 0.77351``, R the lowest unset bit of ``bitmap`` capped at 9."""
+    b = f"(({bitmap}) & 511)"
+    return f"pow(2, bit_count({b} & ~({b} + 1))) / 0.77351"
+
+
+FEED_MAX_SQL = "SELECT max(value) AS max_value FROM number_feed"
+
+FEED_MEAN_SQL = "SELECT sum(value) / count(value) AS mean_value FROM number_feed"
+
+FEED_DISTINCT_VALUES_SQL = "SELECT DISTINCT value FROM number_feed WHERE value IS NOT NULL"
+
+FEED_COUNT_DISTINCT_SQL = "SELECT count(DISTINCT value) AS n_distinct FROM number_feed"
+
+INTEGER_RAW_DISTINCT_SQL = """
+SELECT count(DISTINCT line) AS n_distinct_raw, count(*) AS n_lines
+FROM text_lines WHERE starts_with(file, 'integers/')
+"""
+
+FEED_RANK_HISTOGRAM_SQL = f"""
+SELECT {rho_sql('value')}::INT AS rank, count(*) AS n
+FROM number_feed WHERE value IS NOT NULL GROUP BY 1
+"""
+
+FEED_SKETCH_BITMAP_SQL = f"SELECT coalesce(bit_or(1::BIGINT << {rho_sql('value')}), 0) AS bitmap FROM number_feed"
+
+FEED_FM_ESTIMATE_SQL = f"""
+SELECT {estimate_sql('b')} AS estimate
+FROM (SELECT coalesce(bit_or(1::BIGINT << {rho_sql('value')}), 0) AS b FROM number_feed)
+"""
+
+FEED_FM_ESTIMATE_ALT_SQL = f"""
+SELECT {estimate_sql('b')} AS estimate
+FROM (SELECT coalesce(bit_or(1::BIGINT << {rho_sql('~(value >> 1)')}), 0) AS b FROM number_feed)
+"""
+
+HOURLY_STATS_SQL = """
+SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour_start, count(value) AS n_values,
+       max(value) AS max_value, sum(value) / count(value) AS mean_value, count(DISTINCT value) AS n_distinct
+FROM number_feed WHERE value IS NOT NULL GROUP BY 1
+"""
+
+DAILY_SKETCH_SQL = f"""
+SELECT day, b AS bitmap, {estimate_sql('b')} AS fm_estimate
+FROM (SELECT DATE '1970-01-01' + floor(epoch(ts) / 86400)::INTEGER AS day,
+             bit_or(1::BIGINT << {rho_sql('value')}) AS b
+      FROM number_feed WHERE value IS NOT NULL GROUP BY 1)
+"""
+
+INTEGER_LINE_VALUES_SQL = r"""
+SELECT file, line_no, TRY_CAST(t AS BIGINT) AS value
+FROM (SELECT file, line_no, trim(line, ' ' || chr(9) || chr(13)) AS t
+      FROM text_lines WHERE starts_with(file, 'integers/'))
+WHERE regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL
+"""
+
+INTEGER_LINES_SQL = INTEGER_LINE_VALUES_SQL
+
+_INTEGER_PARSED = r"""
+(SELECT file, line_no,
+        CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN TRY_CAST(t AS BIGINT) END AS value
+ FROM (SELECT file, line_no, trim(line, ' ' || chr(9) || chr(13)) AS t
+       FROM text_lines WHERE starts_with(file, 'integers/')))
+"""
+
+INTEGER_FILE_STATS_SQL = f"""
+SELECT count(*) AS n_lines, count(*) - count(value) AS n_bad, max(value) AS max_value,
+       sum(value) / count(value) AS mean_value, count(DISTINCT value) AS n_distinct
+FROM {_INTEGER_PARSED}
+"""
+
+INTEGER_DISTINCT_VALUES_SQL = f"SELECT DISTINCT value FROM {_INTEGER_PARSED} WHERE value IS NOT NULL"
+
+INTEGER_STATS_BY_FILE_SQL = f"""
+SELECT file, count(*) AS n_lines, count(*) - count(value) AS n_bad, max(value) AS max_value,
+       sum(value) / count(value) AS mean_value, count(DISTINCT value) AS n_distinct,
+       coalesce(bit_or(1::BIGINT << {rho_sql('value')}), 0) AS bitmap
+FROM {_INTEGER_PARSED} GROUP BY file
+"""

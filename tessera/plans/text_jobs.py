@@ -118,3 +118,75 @@ def text_centrality_top(spark: SparkSession, data_dir: str, rounds: int = 10, ou
         scores = power_iteration(m, x0, rounds).withColumnRenamed("value", "score")
     best = top_k(scores, [score_key("score").desc(), F.col("id").asc()], 1)
     return F.broadcast(best).join(labels, "id", "left").select("id", "label", "score")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PAD = "' ' || chr(9) || chr(13)"
+_INT = "'[+-]?[0-9]+'"
+_DEC = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _int_ok(x: str) -> str:
+    return f"(regexp_full_match({x}, {_INT}) AND TRY_CAST({x} AS BIGINT) IS NOT NULL)"
+
+
+_ADJ_TOKENS = f"regexp_split_to_array(trim(line, {_PAD}), '[ \\t]+')"
+_ADJ_OK = f"list_bool_and(list_transform({_ADJ_TOKENS}, lambda x: {_int_ok('x')}))"
+_LABEL_ID = "split_part(line, ' ', 1)"
+_LABEL_OK = f"(strpos(line, ' ') > 0 AND {_int_ok(_LABEL_ID)})"
+_VEC_TOKENS = "regexp_extract_all(line, '[^ \\t\\r]+')"
+_VEC_OK = (
+    f"(len({_VEC_TOKENS}) = 2 AND regexp_full_match({_VEC_TOKENS}[1], '[+-]?[0-9]+(\\.0+)?')"
+    f" AND TRY_CAST(regexp_replace({_VEC_TOKENS}[1], '\\.0+$', '') AS BIGINT) IS NOT NULL"
+    f" AND regexp_full_match({_VEC_TOKENS}[2], {_DEC}))"
+)
+_MAT_TOKENS = "regexp_extract_all(line, '[^ \\t\\r,]+')"
+_MAT_OK = (
+    f"(len({_MAT_TOKENS}) = 3 AND {_int_ok(_MAT_TOKENS + '[1]')} AND {_int_ok(_MAT_TOKENS + '[2]')}"
+    f" AND regexp_full_match({_MAT_TOKENS}[3], {_DEC}))"
+)
+
+ADJACENCY_LINES_SQL = f"""
+SELECT file, line_no, CAST({_ADJ_TOKENS}[1] AS BIGINT) AS src,
+       list_transform({_ADJ_TOKENS}[2:], lambda x: CAST(x AS BIGINT)) AS neighbors
+FROM text_lines WHERE starts_with(file, 'graph/edgelist') AND {_ADJ_OK}
+"""
+
+TITLE_LINES_SQL = f"""
+SELECT file, line_no, CAST({_LABEL_ID} AS BIGINT) AS id, substr(line, strpos(line, ' ') + 1) AS label
+FROM text_lines WHERE starts_with(file, 'graph/idslabels') AND {_LABEL_OK}
+"""
+
+VECTOR_LINES_SQL = f"""
+SELECT file, line_no, CAST(regexp_replace({_VEC_TOKENS}[1], '\\.0+$', '') AS BIGINT) AS id,
+       CAST({_VEC_TOKENS}[2] AS DOUBLE) AS value
+FROM text_lines WHERE starts_with(file, 'graph/vector') AND {_VEC_OK}
+"""
+
+MATRIX_LINES_SQL = f"""
+SELECT file, line_no, CAST({_MAT_TOKENS}[1] AS BIGINT) AS i, CAST({_MAT_TOKENS}[2] AS BIGINT) AS j,
+       CAST({_MAT_TOKENS}[3] AS DOUBLE) AS value
+FROM text_lines WHERE starts_with(file, 'matrix/') AND {_MAT_OK}
+"""
+
+LINE_QUARANTINE_REPORT_SQL = f"""
+SELECT file, count(*) AS n_lines,
+       count(*) FILTER (WHERE NOT coalesce(CASE
+         WHEN starts_with(file, 'integers/') THEN {_int_ok(f'trim(line, {_PAD})')}
+         WHEN starts_with(file, 'graph/edgelist') THEN {_ADJ_OK}
+         WHEN starts_with(file, 'graph/idslabels') THEN {_LABEL_OK}
+         WHEN starts_with(file, 'graph/vector') THEN {_VEC_OK}
+         WHEN starts_with(file, 'matrix/') THEN {_MAT_OK}
+         ELSE false END, false)) AS n_bad
+FROM text_lines GROUP BY file
+"""
+
+TEXT_MATRIX_CELL_SUMS_SQL = f"SELECT i, j, sum(value) AS value FROM ({MATRIX_LINES_SQL}) GROUP BY i, j"
+
+TEXT_MATVEC_ONE_PASS_SQL = f"""
+WITH a AS (SELECT DISTINCT src AS s, unnest(neighbors) AS d FROM ({ADJACENCY_LINES_SQL})),
+v AS (SELECT id, sum(value) AS value FROM ({VECTOR_LINES_SQL}) GROUP BY id)
+SELECT a.s AS id, sum(v.value) AS value FROM a JOIN v ON v.id = a.d
+GROUP BY a.s HAVING sum(v.value) <> 0
+"""

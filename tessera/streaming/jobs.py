@@ -247,18 +247,20 @@ def hourly_partials(batch: DataFrame) -> DataFrame:
     )
 
 
-HOURLY_MERGE = [
-    F.sum("n_values").cast("bigint").alias("n_values"),
-    F.sum("sum_value").cast(EXACT_SUM_TYPE).alias("sum_value"),
-    F.max("max_value").alias("max_value"),
-    F.bit_or("bitmap").alias("bitmap"),
-]
+def hourly_merge() -> list[Column]:
+    """Aggregates that combine hourly partials of one hour."""
+    return [
+        F.sum("n_values").cast("bigint").alias("n_values"),
+        F.sum("sum_value").cast(EXACT_SUM_TYPE).alias("sum_value"),
+        F.max("max_value").alias("max_value"),
+        F.bit_or("bitmap").alias("bitmap"),
+    ]
 
 
 def start_hourly_stats(spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``<work_dir>/table`` up to date: each batch's hourly partials merged in by hour."""
     stream = deduplicated(read_feed_stream(spark, source, max_files_per_trigger))
-    writer = snapshot_merge_writer(f"{work_dir}/table", ["hour_start"], hourly_partials, HOURLY_MERGE)
+    writer = snapshot_merge_writer(f"{work_dir}/table", ["hour_start"], hourly_partials, hourly_merge())
     return (
         stream.writeStream.foreachBatch(writer)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
@@ -280,3 +282,57 @@ def integer_stats_incremental(spark: SparkSession, data_dir: str, work_dir: str
     start_hourly_stats(spark, table_path(data_dir, "number_feed"), work_dir).awaitTermination()
     return hourly_stats_table(spark, work_dir)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# Batch statements of what each stream's sink holds once the whole feed is
+# consumed. A row at second s falls in the windows starting at s - k for
+# k = 0..9, which the SQL spells out with range(10).
+
+_RHO = "bit_count(~(value & 511) & ((value & 511) - 1) & 511)"
+_EST = "pow(2, bit_count((b & 511) & ~((b & 511) + 1))) / 0.77351"
+_WINDOWS = """
+SELECT to_timestamp(floor(epoch(ts)) - k) AS window_start, to_timestamp(floor(epoch(ts)) - k + 10) AS window_end,
+       value, seq
+FROM number_feed, range(10) AS r(k)
+"""
+
+WINDOW_COUNTS_SQL = f"SELECT window_start, window_end, count(*) AS n_rows FROM ({_WINDOWS}) GROUP BY 1, 2"
+
+_WINDOW_VALUES = f"""
+SELECT window_start, window_end, max(value) AS max_value, sum(value) / count(value) AS mean_value,
+       bit_or(1::BIGINT << {_RHO}) AS b, count(DISTINCT value) AS n_distinct
+FROM ({_WINDOWS}) WHERE value IS NOT NULL GROUP BY 1, 2
+"""
+
+WINDOW_MAX_SQL = f"SELECT window_start, window_end, max_value FROM ({_WINDOW_VALUES})"
+
+WINDOW_MEAN_SQL = f"SELECT window_start, window_end, mean_value FROM ({_WINDOW_VALUES})"
+
+WINDOW_FM_SQL = f"SELECT window_start, window_end, b AS bitmap, {_EST} AS fm_estimate FROM ({_WINDOW_VALUES})"
+
+WINDOW_STATS_SQL = (
+    f"SELECT window_start, window_end, max_value, mean_value, {_EST} AS fm_estimate FROM ({_WINDOW_VALUES})"
+)
+
+FM_VS_EXACT_BY_WINDOW_SQL = f"""
+SELECT window_start, window_end, n_distinct, {_EST} AS fm_estimate, {_EST} / n_distinct AS ratio
+FROM ({_WINDOW_VALUES})
+"""
+
+DEDUP_WINDOW_STATS_SQL = f"""
+SELECT window_start, window_end, count(value) AS n_values, max(value) AS max_value,
+       sum(value) / count(value) AS mean_value
+FROM (SELECT DISTINCT window_start, window_end, seq, value FROM ({_WINDOWS}))
+WHERE value IS NOT NULL GROUP BY 1, 2
+"""
+
+INGEST_NUMBER_STREAM_SQL = "SELECT DISTINCT seq, ts, arrived_at, value FROM number_feed"
+
+INTEGER_STATS_INCREMENTAL_SQL = f"""
+SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour_start, count(value) AS n_values,
+       sum(value)::DECIMAL(38,0) AS sum_value, max(value) AS max_value,
+       bit_or(1::BIGINT << {_RHO}) AS bitmap
+FROM (SELECT DISTINCT seq, ts, value FROM number_feed) WHERE value IS NOT NULL GROUP BY 1
+"""
