@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import duckdb
 import numpy as np
 import pandas as pd
@@ -20,44 +18,32 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _normalise(df: pd.DataFrame) -> pd.DataFrame:
-    out = {}
-    for c in df.columns:
-        s = df[c]
-        if pd.api.types.is_datetime64_any_dtype(s):
-            if getattr(s.dt, "tz", None) is not None:
-                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            s = s.astype("datetime64[us]").astype("int64")
-        elif s.dtype == object:
-            def conv(v):
-                if v is None:
-                    return None
-                if isinstance(v, (list, tuple, np.ndarray)):
-                    return tuple(None if x is None else int(x) for x in v)
-                if hasattr(v, "as_tuple"):
-                    return float(v)
-                if hasattr(v, "isoformat") and not isinstance(v, str):
-                    return pd.Timestamp(v).value // 1000
-                return v
-            s = s.map(conv)
-        out[c] = s
-    return pd.DataFrame(out)
-
-
-def _sort_key(s: pd.Series) -> pd.Series:
-    if s.dtype == float:
-        return s.round(6)
-    return s.map(lambda v: (v is None or (isinstance(v, float) and math.isnan(v)), str(v) if not isinstance(v, (int, float)) else v))
-
-
-def _close(a, b, rel: float, abs_: float) -> bool:
-    a_na = a is None or (not isinstance(a, tuple) and pd.isna(a))
-    b_na = b is None or (not isinstance(b, tuple) and pd.isna(b))
-    if a_na or b_na:
-        return a_na and b_na
-    if isinstance(a, (float, np.floating)) or isinstance(b, (float, np.floating)):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    return a == b
+def _scalar(v):
+    if v is None or (not isinstance(v, (list, tuple, np.ndarray)) and pd.isna(v)):
+        return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(None if x is None else int(x) for x in v)
+    if hasattr(v, "as_tuple"):
+        return float(v)
+    if hasattr(v, "isoformat") and not isinstance(v, str):
+        return pd.Timestamp(v).value // 1000
+    return v
+
+
+def _normalise(s: pd.Series) -> pd.Series:
+    """Timestamps and dates to epoch microseconds, decimals to floats, arrays to tuples."""
+    if pd.api.types.is_datetime64_any_dtype(s):
+        if getattr(s.dt, "tz", None) is not None:
+            s = s.dt.tz_convert("UTC").dt.tz_localize(None)
+        return s.astype("datetime64[us]").astype("int64").astype("float64").where(s.notna())
+    if s.dtype == object or str(s.dtype).startswith(("Int", "Float", "boolean", "string")):
+        out = s.astype(object).map(_scalar)
+        if all(v is None or isinstance(v, (int, float, np.integer, np.floating)) for v in out):
+            return pd.to_numeric(out, errors="coerce").astype("float64")
+        return out.map(lambda v: None if v is None else repr(v))
+    if pd.api.types.is_numeric_dtype(s):
+        return s.astype("float64")
+    return s.astype(object)
 
 
 def compare(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-9, abs_: float = 1e-12) -> str | None:
@@ -66,17 +52,30 @@ def compare(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-9, abs_: floa
         return f"columns differ: {list(got.columns)} vs {list(want.columns)}"
     if len(got) != len(want):
         return f"row counts differ: {len(got)} vs {len(want)}"
-    g, w = _normalise(got), _normalise(want)
-    cols = list(g.columns)
-
-    def ordered(frame: pd.DataFrame) -> pd.DataFrame:
-        keys = pd.DataFrame({c: _sort_key(frame[c]) for c in cols})
-        idx = sorted(range(len(frame)), key=lambda i: tuple((k is None, k) if not isinstance(k, tuple) else k for k in keys.iloc[i]))
-        return frame.iloc[idx].reset_index(drop=True)
-
-    g, w = ordered(g), ordered(w)
-    for i in range(len(g)):
-        for c in cols:
-            if not _close(g.at[i, c], w.at[i, c], rel, abs_):
-                return f"row {i} column {c}: {g.at[i, c]!r} vs {w.at[i, c]!r}"
+    if len(got) == 0:
+        return None
+    cols = list(got.columns)
+    g = {c: _normalise(got[c].reset_index(drop=True)) for c in cols}
+    w = {c: _normalise(want[c].reset_index(drop=True)) for c in cols}
+
+    def order(frame):
+        keys = []
+        for c in reversed(cols):
+            s = frame[c]
+            if s.dtype == "float64":
+                keys.append(np.nan_to_num(s.round(6).to_numpy(), nan=-np.inf))
+            else:
+                keys.append(s.fillna("").astype(str).to_numpy())
+        return np.lexsort(keys)
+
+    go, wo = order(g), order(w)
+    for c in cols:
+        a, b = g[c].to_numpy()[go], w[c].to_numpy()[wo]
+        if g[c].dtype == "float64" and w[c].dtype == "float64":
+            ok = np.isclose(a, b, rtol=rel, atol=abs_, equal_nan=True)
+        else:
+            ok = np.array([x == y or (x is None and y is None) for x, y in zip(a, b)])
+        if not ok.all():
+            i = int(np.argmin(ok))
+            return f"row {i} column {c}: {a[i]!r} vs {b[i]!r}"
     return None
