@@ -52,31 +52,45 @@ _GROWTH_LIMIT_LOG10 = 250.0
 # Rounds per checkpoint when only the final vector matters.
 DEFAULT_CHUNK = 5
 
+# Vectors proven to have at most this many rows (about 16 MB of id and value)
+# are broadcast to the edge scan instead of being shuffled to its buckets.
+VECTOR_BROADCAST_ROWS = 1_000_000
+
 
 @dataclass
 class LinkMatrix:
-    """Edges ``(src, dst, salt, weight)`` stored bucketed by ``(dst, salt)``."""
+    """The collapsed edges ``(src, dst, salt, weight)`` of one graph, ready for rounds.
+
+    Two layouts exist. When the number of edge sources is within
+    :data:`VECTOR_BROADCAST_ROWS`, every vector after the first round is
+    small enough to broadcast, so the edges are simply checkpointed
+    (``table`` is None). Otherwise they are written as a table bucketed by
+    ``(dst, salt)`` with hot destinations salted.
+
+    ``n_sources`` bounds the size of every vector after the first round (only
+    edge sources can hold a score); ``max_row_sum`` bounds per-round growth.
+    """
 
     spark: SparkSession
-    table: str
     buckets: int
     hot: DataFrame  # (dst, n_salts), at most `buckets` rows
-    _max_row_sum: float | None = None
+    n_sources: int
+    max_row_sum: float
+    table: str | None = None
+    stored: DataFrame | None = None
 
     @property
-    def edges(self) -> DataFrame:
-        return self.spark.table(self.table)
+    def bucketed(self) -> bool:
+        return self.table is not None
 
-    def max_row_sum(self) -> float:
-        """Largest total edge weight leaving one node: the per-round growth bound."""
-        if self._max_row_sum is None:
-            sums = self.edges.groupBy("src").agg(F.sum("weight").alias("w"))
-            self._max_row_sum = float(scalar(sums.agg(F.max("w"))) or 0.0)
-        return self._max_row_sum
+    @property
+    def edges(self) -> DataFrame:
+        return self.spark.table(self.table) if self.bucketed else self.stored
 
     def close(self) -> None:
         """Forget the catalog entry; the files stay in the checkpoint folder."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+        if self.bucketed:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
     def __enter__(self) -> "LinkMatrix":
         return self
@@ -86,16 +100,30 @@ class LinkMatrix:
 
 
 def build_link_matrix(
-    spark: SparkSession, edges: DataFrame, buckets: int | None = None, min_hot_edges: int = MIN_HOT_EDGES
+    spark: SparkSession,
+    edges: DataFrame,
+    buckets: int | None = None,
+    min_hot_edges: int = MIN_HOT_EDGES,
+    broadcast_limit: int | None = None,
 ) -> LinkMatrix:
-    """Collapse ``(src, dst)`` edges, salt hot destinations and write the bucketed table."""
+    """Collapse ``(src, dst)`` edges and store them in the layout the rounds will need."""
     checkpoint_root(spark)
     buckets = buckets or shuffle_partitions(spark)
+    limit = VECTOR_BROADCAST_ROWS if broadcast_limit is None else broadcast_limit
     weighted = weighted_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        load = weighted.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
-        total = int(scalar(weighted.agg(F.count(F.lit(1)))) or 0)
+        per_source = weighted.groupBy("src").agg(F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n"))
+        stats = per_source.agg(
+            F.count(F.lit(1)).alias("n_sources"), F.max("w").alias("max_w"), F.sum("n").alias("total")
+        ).first()
+        n_sources, max_w = int(stats.n_sources or 0), float(stats.max_w or 0.0)
+        if n_sources <= limit:
+            stored = weighted.withColumn("salt", F.lit(0).cast("bigint")).checkpoint(eager=True)
+            no_hot = spark.createDataFrame([], "dst bigint, n_salts bigint")
+            return LinkMatrix(spark, buckets, no_hot, n_sources, max_w, stored=stored)
+        total = int(stats.total or 0)
         threshold = max(min_hot_edges, math.ceil(total / buckets))
+        load = weighted.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
         hot = (
             load.where(F.col("n") > threshold)
             .select("dst", F.least(F.ceil(F.col("n") / threshold), F.lit(buckets)).cast("bigint").alias("n_salts"))
@@ -119,30 +147,51 @@ def build_link_matrix(
         )
     finally:
         weighted.unpersist()
-    return LinkMatrix(spark, table, buckets, hot)
+    return LinkMatrix(spark, buckets, hot, n_sources, max_w, table=table)
 
 
-def propagate(m: LinkMatrix, x: DataFrame, exact: bool = False) -> DataFrame:
-    """One product ``y = A x`` over the bucketed edges: ``(id, value)``.
+def propagate(m: LinkMatrix, x: DataFrame, exact: bool = False, broadcast_vector: bool = False) -> DataFrame:
+    """One product ``y = A x``: ``(id, value)``.
 
-    With ``exact`` the values are ``decimal(38,0)`` integers (walk counts);
-    otherwise doubles.
+    With ``broadcast_vector`` (only for vectors whose row count is known to
+    be within :data:`VECTOR_BROADCAST_ROWS`) every task joins its edges with
+    a broadcast copy of ``x``, leaving one shuffle per round. On bucketed
+    edges the vector is instead hash-partitioned to the buckets, with hot
+    entries replicated per salt, so the edges never move. On checkpointed
+    edges a larger first vector falls back to a shuffle join, split by
+    adaptive skew handling. With ``exact`` the values are ``decimal(38,0)``
+    integers (walk counts); otherwise doubles.
     """
-    salts = F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.col("n_salts"), F.lit(1).cast("bigint")) - 1)
-    xs = (
-        x.join(F.broadcast(m.hot.withColumnRenamed("dst", "id")), "id", "left")
-        .select(F.col("id").alias("dst"), F.explode(salts).alias("salt"), F.col("value").alias("_x"))
-        .repartition(m.buckets, "dst", "salt")
-    )
+    if broadcast_vector:
+        xs = F.broadcast(x.select(F.col("id").alias("dst"), F.col("value").alias("_x")))
+        joined = m.edges.join(xs, "dst")
+    elif m.bucketed:
+        salts = F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.col("n_salts"), F.lit(1).cast("bigint")) - 1)
+        xs = (
+            x.join(F.broadcast(m.hot.withColumnRenamed("dst", "id")), "id", "left")
+            .select(F.col("id").alias("dst"), F.explode(salts).alias("salt"), F.col("value").alias("_x"))
+            .repartition(m.buckets, "dst", "salt")
+        )
+        joined = m.edges.join(xs, ["dst", "salt"])
+    else:
+        joined = m.edges.join(x.select(F.col("id").alias("dst"), F.col("value").alias("_x")), "dst")
     weight = F.col("weight").cast("decimal(38,0)") if exact else F.col("weight")
     product = weight * F.col("_x")
     if exact:
         product = product.cast("decimal(38,0)")
-    return (
-        m.edges.join(xs, ["dst", "salt"])
-        .groupBy(F.col("src").alias("id"))
-        .agg(F.sum(product).alias("value"))
-    )
+    return joined.groupBy(F.col("src").alias("id")).agg(F.sum(product).alias("value"))
+
+
+def broadcast_plan(m: LinkMatrix, x0: DataFrame, limit: int | None = None) -> tuple[bool, bool]:
+    """Whether the first round, and the later rounds, may broadcast the vector.
+
+    Later vectors hold only edge sources, so ``n_sources`` bounds them; the
+    start vector is counted once.
+    """
+    limit = VECTOR_BROADCAST_ROWS if limit is None else limit
+    later = m.n_sources <= limit and not m.bucketed
+    first = later and x0.count() <= limit
+    return first, later
 
 
 def _sum_of_squares(y: DataFrame) -> float | None:
@@ -159,14 +208,17 @@ def _empty_vector(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "id bigint, value double")
 
 
-def power_rounds(m: LinkMatrix, x0: DataFrame, rounds: int) -> Iterator[tuple[int, DataFrame]]:
+def power_rounds(
+    m: LinkMatrix, x0: DataFrame, rounds: int, broadcast_limit: int | None = None
+) -> Iterator[tuple[int, DataFrame]]:
     """Yield ``(r, x_r)`` after each normalised round, each x_r backed by a checkpoint.
 
     Stops early, after yielding an empty vector, once every node has dropped out.
     """
+    first, later = broadcast_plan(m, x0, broadcast_limit)
     x = x0
     for r in range(1, rounds + 1):
-        y = propagate(m, x).checkpoint(eager=True)
+        y = propagate(m, x, broadcast_vector=first if r == 1 else later).checkpoint(eager=True)
         x = _normalised(y, _sum_of_squares(y))
         if x is None:
             yield r, _empty_vector(m.spark)
@@ -175,33 +227,37 @@ def power_rounds(m: LinkMatrix, x0: DataFrame, rounds: int) -> Iterator[tuple[in
 
 
 def _chunk_size(m: LinkMatrix, requested: int) -> int:
-    growth = m.max_row_sum()
+    growth = m.max_row_sum
     if growth <= 1.0:
         return requested
     return max(1, min(requested, int(_GROWTH_LIMIT_LOG10 / math.log10(growth))))
 
 
-def power_iteration(m: LinkMatrix, x0: DataFrame, rounds: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def power_iteration(
+    m: LinkMatrix, x0: DataFrame, rounds: int, chunk: int = DEFAULT_CHUNK, broadcast_limit: int | None = None
+) -> DataFrame:
     """The normalised vector after exactly ``rounds`` rounds, ``(id, value)``.
 
     Normalising only rescales, so up to ``chunk`` rounds run as one plan and
     are normalised together; the chunk shrinks when the largest row sum
-    could otherwise push values out of the double range.
+    could otherwise push values out of the double range. ``broadcast_limit``
+    overrides :data:`VECTOR_BROADCAST_ROWS`.
     """
     if rounds <= 0:
         return x0
     if chunk <= 1:
         result = x0
-        for _, result in power_rounds(m, x0, rounds):
+        for _, result in power_rounds(m, x0, rounds, broadcast_limit):
             pass
         return result
     step = _chunk_size(m, chunk)
+    first, later = broadcast_plan(m, x0, broadcast_limit)
     x, done = x0, 0
     while done < rounds:
         k = min(step, rounds - done)
         y = x
-        for _ in range(k):
-            y = propagate(m, y)
+        for i in range(k):
+            y = propagate(m, y, broadcast_vector=first if done + i == 0 else later)
         y = y.checkpoint(eager=True)
         x = _normalised(y, _sum_of_squares(y))
         if x is None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators import graph, linalg
 from tessera.operators.ranking import global_rank, score_key, top_k
 from tessera.plans.centrality import (
+    broadcast_plan,
     build_link_matrix,
     distance,
     power_iteration,
@@ -259,8 +260,9 @@ def walk_counts(spark: SparkSession, data_dir: str, max_length: int = 3) -> Data
     x = pages.select(F.col("page_id").alias("id"), F.lit(1).cast("decimal(38,0)").alias("value"))
     parts = []
     with build_link_matrix(spark, _edges(spark, data_dir)) as m:
+        first, later = broadcast_plan(m, x)
         for k in range(1, max_length + 1):
-            x = propagate(m, x, exact=True).checkpoint(eager=True)
+            x = propagate(m, x, exact=True, broadcast_vector=first if k == 1 else later).checkpoint(eager=True)
             parts.append(
                 x.select(
                     F.col("id").alias("page_id"),
@@ -282,9 +284,10 @@ def walk_scores_job(spark: SparkSession, data_dir: str, steps: int = 2, out_dir:
     pages = tables.page_ids(spark, data_dir)
     x = _start_vector(pages)
     with build_link_matrix(spark, _edges(spark, data_dir)) as m:
+        first, later = broadcast_plan(m, x)
         for s in range(1, steps + 1):
             path = f"{out_dir}/step-{s}"
-            write_vector_text(propagate(m, x), path, mode="errorifexists")
+            write_vector_text(propagate(m, x, broadcast_vector=first if s == 1 else later), path, mode="errorifexists")
             x = read_vector_text(spark, path)
     return x.select(F.col("id").alias("page_id"), "value")
 

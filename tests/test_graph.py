@@ -112,13 +112,17 @@ def test_hot_destination_is_salted_without_changing_results(spark):
     dst = np.where(np.arange(n) % 3 == 0, 42, rng.integers(0, 500, n))
     edges = spark.createDataFrame([(int(s), int(d)) for s, d in zip(src, dst)], "src bigint, dst bigint")
     x0 = spark.range(0, 500).select(F.col("id"), F.lit(1 / 500).alias("value"))
-    with build_link_matrix(spark, edges, buckets=16, min_hot_edges=50) as m:
-        assert m.hot.count() == 1 and m.hot.first().n_salts > 1
-        salted = as_dict(power_iteration(m, x0, 5), "id", "value")
-    with build_link_matrix(spark, edges, buckets=4) as m:
+    with build_link_matrix(spark, edges, buckets=16, min_hot_edges=50, broadcast_limit=0) as m:
+        assert m.bucketed and m.hot.count() == 1 and m.hot.first().n_salts > 1
+        salted = as_dict(power_iteration(m, x0, 5, broadcast_limit=0), "id", "value")
+    with build_link_matrix(spark, edges, buckets=4, broadcast_limit=0) as m:
         assert m.hot.count() == 0
-        plain = as_dict(power_iteration(m, x0, 5), "id", "value")
-    assert salted == plain
+        plain = as_dict(power_iteration(m, x0, 5, broadcast_limit=0), "id", "value")
+    with build_link_matrix(spark, edges) as m:
+        assert not m.bucketed
+        broadcast = as_dict(power_iteration(m, x0, 5), "id", "value")
+        shuffled = as_dict(power_iteration(m, x0, 5, broadcast_limit=0), "id", "value")
+    assert salted == plain == broadcast == shuffled
     a = np.zeros((500, 500))
     np.add.at(a, (src, dst), 1.0)
     x = np.full(500, 1 / 500)
