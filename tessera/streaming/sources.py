@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.sources.tables import NUMBER_FEED_SCHEMA, table_path
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+def _is_single_file(spark: SparkSession, path: str, schema: str) -> bool:
+    """True when ``path`` names one Parquet file rather than a folder of them."""
+    name = path.rstrip("/").rpartition("/")[2]
+    try:
+        files = spark.read.schema(schema).parquet(path).inputFiles()
+    except Exception:  # a landing folder that does not exist yet
+        return False
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + name)
 
 
 def read_feed_stream(
@@ -26,7 +29,7 @@ def read_feed_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not _is_directory(spark, path):
+    if _is_single_file(spark, path, schema):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
