@@ -4,8 +4,9 @@ An edge is one element of one neighbors array: repeated elements, repeated
 rows and self-loops each add an edge, so edge tables are multisets. Node
 tables are ``(page_id, ...)`` DataFrames such as ``page_titles``.
 
-Joins against node or weight tables are shuffle joins: both sides grow with
-the data, so neither is broadcast. Hub pages that receive a large share of
+Joins against node or weight tables are shuffle joins by default: both sides
+grow with the data, so a side is broadcast only after its row count has been
+checked against a bound. Hub pages that receive a large share of
 all edges are handled by Spark's adaptive skew-join splitting, and every
 per-node count is aggregated partially before its shuffle.
 """
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.linalg import fits_broadcast
+
 
 def adjacency_to_edges(links: DataFrame) -> DataFrame:
     """One ``(src, dst)`` row per listed neighbour; an empty list gives no row."""
@@ -67,6 +70,18 @@ def neighbor_scores(edges: DataFrame, vector: DataFrame) -> DataFrame:
     return edges.join(v, "dst", "inner").select("src", "dst", "value")
 
 
+def neighbor_scores_broadcast(edges: DataFrame, vector: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Map-side form of :func:`neighbor_scores`: every task holds the whole vector.
+
+    The vector is broadcast only when its row count is within
+    ``max_broadcast_rows``; a larger vector falls back to the shuffle join.
+    """
+    v = vector.select(F.col("id").alias("dst"), "value")
+    if fits_broadcast(v, max_broadcast_rows):
+        v = F.broadcast(v)
+    return edges.join(v, "dst", "inner").select("src", "dst", "value")
+
+
 def neighbor_scores_strict(edges: DataFrame, vector: DataFrame) -> DataFrame:
     """Like :func:`neighbor_scores`, but any destination missing from ``vector`` fails the job.
 

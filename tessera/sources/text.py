@@ -277,3 +277,31 @@ def read_text_files(spark: SparkSession, path: str, base: str | None = None) ->
     else:
         file = F.col("path")
     return numbered.select(file.alias("file"), "line_no", "line")
+
+
+# ---------------------------------------------------------------- readers by format
+
+
+def read_integers(spark: SparkSession, path: str) -> ParsedLines:
+    """Integer text files at ``path``: ``valid()`` gives ``(file, line_no, value)``."""
+    return parse_integer_lines(read_text_files(spark, path, base=path))
+
+
+def read_adjacency(spark: SparkSession, path: str) -> ParsedLines:
+    """Edge-list text files at ``path``: ``valid()`` gives ``(file, line_no, src, neighbors)``."""
+    return parse_adjacency_lines(read_text_files(spark, path, base=path))
+
+
+def read_node_labels(spark: SparkSession, path: str) -> ParsedLines:
+    """Label text files at ``path``: ``valid()`` gives ``(file, line_no, id, label)``."""
+    return parse_label_lines(read_text_files(spark, path, base=path))
+
+
+def read_vector(spark: SparkSession, path: str) -> ParsedLines:
+    """Vector text files at ``path``: ``valid()`` gives ``(file, line_no, id, value)``."""
+    return parse_vector_lines(read_text_files(spark, path, base=path))
+
+
+def read_matrix(spark: SparkSession, path: str) -> ParsedLines:
+    """Matrix cell text files at ``path``: ``valid()`` gives ``(file, line_no, i, j, value)``."""
+    return parse_matrix_lines(read_text_files(spark, path, base=path))

@@ -81,3 +81,21 @@ def test_matvec_counts_repeated_edges(spark):
     weighted = spark.createDataFrame([(0, 1, 2.0), (0, 2, 1.0), (1, 1, 1.0)], "src bigint, dst bigint, weight double")
     x = spark.createDataFrame([(1, 0.5), (2, 4.0)], "id bigint, value double")
     assert rows(linalg.matvec(weighted, x).select("id", F.col("value"))) == [(0, 5.0), (1, 0.5)]
+
+
+def test_map_side_and_shuffled_neighbour_scores_agree(spark):
+    from tessera.operators import graph
+
+    edges = spark.range(0, 3000).select((F.col("id") % 97).alias("src"), (F.col("id") % 89).alias("dst"))
+    vec = spark.range(0, 60).select(F.col("id"), (F.col("id") / 7.0).alias("value"))
+    shuffled = rows(graph.neighbor_scores(edges, vec))
+    assert rows(graph.neighbor_scores_broadcast(edges, vec)) == shuffled
+    assert rows(graph.neighbor_scores_broadcast(edges, vec, max_broadcast_rows=10)) == shuffled
+
+
+def test_one_pass_and_two_stage_products_agree_without_zeros(spark):
+    left = spark.range(0, 400).select((F.col("id") % 23).alias("i"), (F.col("id") % 17).alias("j"), ((F.col("id") % 5) - 2.0).alias("value"))
+    right = spark.range(0, 200).select((F.col("id") % 17).alias("i"), (F.col("id") % 4).alias("j"), ((F.col("id") % 3) - 1.0).alias("value"))
+    sparse = rows(linalg.matmul_sparse(left, right))
+    filled = rows(linalg.matmul_filled(left, right, domain=left.limit(0)))
+    assert sparse == [r for r in filled if abs(r[2]) >= 1e-9]

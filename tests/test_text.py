@@ -121,3 +121,29 @@ def test_raw_reader_numbers_lines_across_splits(spark, scratch):
     assert a == [(i, str(i)) for i in range(1, 20001)]
     b = sorted((r.line_no, r.line) for r in rows if r.file == "b.txt")
     assert b == [(1, "x"), (2, "y")]
+
+
+def test_format_readers_over_raw_files(spark, scratch):
+    from tessera.sources.text import read_adjacency, read_integers, read_matrix, read_node_labels, read_vector
+
+    files = {
+        "ints": "1\r\n2\r\nx\r\n007",
+        "adj": "0 1 2 \n5\n1  x",
+        "labels": "5 a b c\n5\n",
+        "vec": "0\t0.5\n1.0\t1.5E-5\n2.0 3",
+        "cells": "0,0\t7.0\n\t1,0\t2.0\n1;0\t2.0",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.join(scratch, name))
+        with open(os.path.join(scratch, name, "part.txt"), "w") as fh:
+            fh.write(text)
+
+    def got(parsed, *cols):
+        return [tuple(r[c] for c in cols) for r in parsed.valid().orderBy("line_no").collect()]
+
+    assert got(read_integers(spark, os.path.join(scratch, "ints")), "line_no", "value") == [(1, 1), (2, 2), (4, 7)]
+    assert got(read_adjacency(spark, os.path.join(scratch, "adj")), "src", "neighbors") == [(0, [1, 2]), (5, [])]
+    labels = read_node_labels(spark, os.path.join(scratch, "labels"))
+    assert got(labels, "id", "label") == [(5, "a b c")] and labels.quarantine().count() == 1
+    assert got(read_vector(spark, os.path.join(scratch, "vec")), "id", "value") == [(0, 0.5), (1, 1.5e-5), (2, 3.0)]
+    assert got(read_matrix(spark, os.path.join(scratch, "cells")), "i", "j", "value") == [(0, 0, 7.0), (1, 0, 2.0)]
