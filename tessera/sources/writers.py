@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.text import parse_matrix_lines, parse_vector_lines, read_text_files
+from tessera.sources.text import parse_matrix_lines, parse_vector_lines
 
 
 def _num(col: str) -> Column:
@@ -59,14 +59,21 @@ def write_matrix_text(cells: DataFrame, path: str, mode: str = "overwrite") -> N
     )
 
 
+def _unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files at ``path`` without line numbers, which read-back does not need."""
+    return spark.read.text(path).select(
+        F.lit("").alias("file"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
+    )
+
+
 def read_vector_text(spark: SparkSession, path: str) -> DataFrame:
     """Read ``id<TAB>value`` text back as ``(id, value)``; unparsable lines are dropped."""
-    return parse_vector_lines(read_text_files(spark, path)).valid().select("id", "value")
+    return parse_vector_lines(_unnumbered_lines(spark, path)).valid().select("id", "value")
 
 
 def read_cells_text(spark: SparkSession, path: str) -> DataFrame:
     """Read ``i,j<TAB>value`` text back as ``(i, j, value)``."""
-    return parse_matrix_lines(read_text_files(spark, path)).valid().select("i", "j", "value")
+    return parse_matrix_lines(_unnumbered_lines(spark, path)).valid().select("i", "j", "value")
 
 
 def read_matrix_text(spark: SparkSession, path: str) -> DataFrame:
