@@ -90,7 +90,14 @@ def partial_products(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _product_sums(left: DataFrame, right: DataFrame, broadcast_right: bool) -> DataFrame:
-    l = sum_by_key(left, ["i", "j"]).select("i", F.col("j").alias("_s"), F.col("value").alias("_a"))
+    """Sum of ``left(i, s) * right(s, k)`` per ``(i, k)``.
+
+    Repeated cells must add up. Multiplication distributes over those sums, so
+    the left operand joins as stored (saving a shuffle of the larger side);
+    only the right operand, which is broadcast or joined by its row index, is
+    summed per cell first.
+    """
+    l = left.where(F.col("value").isNotNull()).select("i", F.col("j").alias("_s"), F.col("value").alias("_a"))
     r = sum_by_key(right, ["i", "j"]).select(
         F.col("i").alias("_s"), F.col("j").alias("_k"), F.col("value").alias("_b")
     )
@@ -108,7 +115,7 @@ def matmul_sparse(
 ) -> DataFrame:
     """One-pass product ``left x right`` that omits cells with ``|value| < tolerance``.
 
-    Repeated cells of an operand add up first. A right operand of at most
+    Repeated cells of an operand add up. A right operand of at most
     ``max_broadcast_rows`` cells is broadcast, so the left side is never
     shuffled for the join; a larger one is shuffle-joined.
     """
@@ -121,11 +128,12 @@ def matmul_filled(left: DataFrame, right: DataFrame, domain: DataFrame | None =
     """Two-stage product (join, then sum) that keeps zero and cancelled cells.
 
     Every ``(i, j)`` key of ``domain`` (default: the right operand's cell
-    keys) without a product gets a 0.0 row.
+    keys) without a product gets a 0.0 row. The fill's grouped sum collapses
+    repeated domain keys, so they need no separate ``distinct``.
     """
     product = _product_sums(left, right, broadcast_right=False)
     fill = right if domain is None else domain
-    return zero_fill(product, fill.select("i", "j").distinct(), ["i", "j"])
+    return zero_fill(product, fill.select("i", "j"), ["i", "j"])
 
 
 def matvec(weighted: DataFrame, vector: DataFrame) -> DataFrame:
