@@ -98,7 +98,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_records(tables.number_feed(spark, data_dir).select("seq", "ts", "arrived_at"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 LATE_ARRIVALS_SQL = """
 WITH r AS (SELECT DISTINCT seq, ts, arrived_at FROM number_feed),

@@ -292,7 +292,7 @@ def walk_scores_job(spark: SparkSession, data_dir: str, steps: int = 2, out_dir:
     return x.select(F.col("id").alias("page_id"), "value")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 #
 # Each constant states in plain SQL what the job of the same subject returns,
 # over the tables registered as views under their own names. Tests run them

@@ -146,7 +146,7 @@ def matvec_two_pass(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return read_vector_text(spark, f"{out_dir}/result").select(F.col("id").alias("page_id"), "value")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 CELL_SUMS_SQL = """
 SELECT operand, i, j, sum(value) AS value

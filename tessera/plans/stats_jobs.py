@@ -163,7 +163,7 @@ def integer_stats_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 
 def rho_sql(v: str) -> str:

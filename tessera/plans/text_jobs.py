@@ -120,7 +120,7 @@ def text_centrality_top(spark: SparkSession, data_dir: str, rounds: int = 10, ou
     return F.broadcast(best).join(labels, "id", "left").select("id", "label", "score")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _PAD = "' ' || chr(9) || chr(13)"
 _INT = "'[+-]?[0-9]+'"

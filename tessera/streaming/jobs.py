@@ -163,7 +163,7 @@ def window_max_append(
 
     Rows arriving later than the watermark are dropped, and windows still
     open when the input ends stay unwritten: this is the append-only
-    contract of a file sink. Returns ``(window_start, window_end, max_value)``.
+    behaviour of an append-only file sink. Returns ``(window_start, window_end, max_value)``.
     """
     work_dir = work_dir or new_work_dir(spark, "window_max_append")
     stream = number_feed_stream(spark, data_dir)
@@ -284,7 +284,7 @@ def integer_stats_incremental(spark: SparkSession, data_dir: str, work_dir: str
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 #
 # Batch statements of what each stream's sink holds once the whole feed is
 # consumed. A row at second s falls in the windows starting at s - k for

@@ -1,4 +1,4 @@
-"""Iterative jobs without reference SQL, checked against a NumPy brute force."""
+"""Iterative jobs without a SQL statement of their result, checked against a NumPy brute force."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL, compared with DuckDB over the same tables.
+"""Every job with a DuckDB statement of its result, compared over the same tables.
 
 Runs on the smallest scale and on the small copy of the tables that holds
 nulls, repeated rows and repeated keys.
