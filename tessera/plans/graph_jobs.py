@@ -192,6 +192,17 @@ def ranked_page_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return titled.select("page_id", "title", "score", F.col("rank").cast("bigint"))
 
 
+def in_link_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page scored on the reversed graph, with title and consecutive rank.
+
+    Ranks pages by the pages that link to them: ``(page_id, title, score, rank)``,
+    ties at 12 decimals going to the lower id.
+    """
+    ranked = global_rank(in_link_centrality(spark, data_dir), _ranking_order())
+    titled = ranked.join(tables.page_titles(spark, data_dir), "page_id", "left")
+    return titled.select("page_id", "title", "score", F.col("rank").cast("bigint"))
+
+
 def most_central_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top page after 10 rounds with its title: ``(page_id, title, score)``."""
     return top_central_pages(spark, data_dir, k=1).select("page_id", "title", "score")
@@ -411,6 +422,14 @@ IN_LINK_CENTRALITY_SQL = (
     + "\nSELECT id AS page_id, v AS score FROM x10"
 )
 
+IN_LINK_RANKING_SQL = (
+    power_iteration_sql(CENTRALITY_ROUNDS, f"(SELECT dst AS src, src AS dst FROM {_EDGES})")
+    + """
+SELECT id AS page_id, t.title, v AS score, row_number() OVER (ORDER BY round(v, 12) DESC, id) AS rank
+FROM x10 LEFT JOIN page_titles t ON t.page_id = x10.id
+"""
+)
+
 CENTRALITY_ZERO_FILLED_SQL = (
     _TEN_ROUNDS
     + "\nSELECT p.page_id, coalesce(x10.v, 0.0) AS score FROM page_titles p LEFT JOIN x10 ON x10.id = p.page_id"

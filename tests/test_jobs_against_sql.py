@@ -33,6 +33,7 @@ CASES = [
     (graph_jobs.link_matvec, graph_jobs.LINK_MATVEC_SQL),
     (graph_jobs.eigenvector_centrality, graph_jobs.EIGENVECTOR_CENTRALITY_SQL),
     (graph_jobs.in_link_centrality, graph_jobs.IN_LINK_CENTRALITY_SQL),
+    (graph_jobs.in_link_ranking, graph_jobs.IN_LINK_RANKING_SQL),
     (graph_jobs.centrality_zero_filled, graph_jobs.CENTRALITY_ZERO_FILLED_SQL),
     (graph_jobs.top_central_pages, graph_jobs.TOP_CENTRAL_PAGES_SQL),
     (graph_jobs.ranked_page_centrality, graph_jobs.RANKED_PAGE_CENTRALITY_SQL),
