@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
-
 from tessera.sources.text import (
     parse_adjacency_lines,
     parse_integer_lines,
