@@ -70,15 +70,21 @@ def _run_windows(spark: SparkSession, stream: DataFrame, aggregates: list[Column
 
 
 def start_window_stats(
-    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    max_files_per_trigger: int | None = None,
+    watermark: str | None = None,
 ) -> StreamingQuery:
     """Start the window statistics stream from feed files at ``source``.
 
     Restarting with the same ``work_dir`` resumes from the checkpoint, and
-    the sink keeps exactly one current row per window.
+    the sink keeps exactly one current row per window. A ``watermark``
+    (e.g. ``"6 hours"``) bounds the window state for long-running feeds at
+    the price of dropping rows later than it; by default every row counts.
     """
     stream = read_feed_stream(spark, source, max_files_per_trigger)
-    return start_window_aggregation(stream, value_aggregates(), work_dir)
+    return start_window_aggregation(stream, value_aggregates(), work_dir, watermark)
 
 
 def window_stats_table(spark: SparkSession, work_dir: str) -> DataFrame:
