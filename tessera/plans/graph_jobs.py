@@ -7,51 +7,29 @@ the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph, linalg
-from tessera.operators.ranking import global_rank, score_key, top_k
-from tessera.plans.centrality import (
-    broadcast_plan,
-    build_link_matrix,
-    distance,
-    power_iteration,
-    power_rounds,
-    propagate,
-    with_self_loops,
-)
+from tessera.operators.ranking import global_rank, top_k
+from tessera.plans import link_analysis as la
+from tessera.plans.centrality import broadcast_plan, build_link_matrix, propagate
 from tessera.sources import tables
 from tessera.sources.writers import read_vector_text, write_vector_text
 from tessera.session import new_work_dir
 
-CENTRALITY_ROUNDS = 10
+CENTRALITY_ROUNDS = la.CENTRALITY_ROUNDS
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.adjacency_to_edges(tables.page_links(spark, data_dir))
 
 
-def _start_vector(nodes: DataFrame) -> DataFrame:
-    return linalg.uniform_vector(nodes, "page_id").withColumnRenamed("page_id", "id")
-
-
-def _as_scores(vector: DataFrame) -> DataFrame:
-    return vector.select(F.col("id").alias("page_id"), F.col("value").alias("score"))
-
-
 def centrality_scores(
     spark: SparkSession, edges: DataFrame, nodes: DataFrame, rounds: int = CENTRALITY_ROUNDS
 ) -> DataFrame:
     """Normalised power iteration from ``1/N`` on ``nodes``: ``(page_id, score)``."""
-    with build_link_matrix(spark, edges) as m:
-        return _as_scores(power_iteration(m, _start_vector(nodes), rounds))
-
-
-def _ranking_order() -> list:
-    return [score_key("score").desc(), F.col("page_id").asc()]
+    return la.eigenvector_centrality(spark, edges, nodes, rounds)
 
 
 # ---------------------------------------------------------------- edge views
@@ -160,13 +138,13 @@ def link_matvec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eigenvector_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores after 10 normalised rounds over outgoing links: ``(page_id, score)``."""
-    return centrality_scores(spark, _edges(spark, data_dir), tables.page_ids(spark, data_dir))
+    return la.eigenvector_centrality(spark, _edges(spark, data_dir), tables.page_ids(spark, data_dir))
 
 
 def in_link_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores on the reversed graph, so pages score by the pages linking to them."""
     edges = graph.reverse_edges(_edges(spark, data_dir))
-    return centrality_scores(spark, edges, tables.page_ids(spark, data_dir))
+    return la.eigenvector_centrality(spark, edges, tables.page_ids(spark, data_dir))
 
 
 def centrality_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,27 +158,27 @@ def centrality_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_central_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best-scored pages with titles: ``(rank, page_id, title, score)``."""
-    best = top_k(eigenvector_centrality(spark, data_dir), _ranking_order(), k)
-    titled = F.broadcast(best).join(tables.page_titles(spark, data_dir), "page_id", "left")
-    return titled.select("rank", "page_id", "title", "score")
+    return la.most_central(spark, _edges(spark, data_dir), tables.page_titles(spark, data_dir), k=k)
 
 
-def ranked_page_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scored page with title and consecutive rank: ``(page_id, title, score, rank)``."""
-    ranked = global_rank(eigenvector_centrality(spark, data_dir), _ranking_order())
+def _labelled_ranking(spark: SparkSession, data_dir: str, scores: DataFrame) -> DataFrame:
+    ranked = global_rank(scores, la.ranking_order())
     titled = ranked.join(tables.page_titles(spark, data_dir), "page_id", "left")
     return titled.select("page_id", "title", "score", F.col("rank").cast("bigint"))
 
 
+def ranked_page_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored page with title and consecutive rank: ``(page_id, title, score, rank)``."""
+    return _labelled_ranking(spark, data_dir, eigenvector_centrality(spark, data_dir))
+
+
 def in_link_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page scored on the reversed graph, with title and consecutive rank.
 
     Ranks pages by the pages that link to them: ``(page_id, title, score, rank)``,
     ties at 12 decimals going to the lower id.
     """
-    ranked = global_rank(in_link_centrality(spark, data_dir), _ranking_order())
-    titled = ranked.join(tables.page_titles(spark, data_dir), "page_id", "left")
-    return titled.select("page_id", "title", "score", F.col("rank").cast("bigint"))
+    return _labelled_ranking(spark, data_dir, in_link_centrality(spark, data_dir))
 
 
 def most_central_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,25 +188,12 @@ def most_central_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leader_by_iteration(spark: SparkSession, data_dir: str, rounds: int = 6) -> DataFrame:
     """The top page after each of the first ``rounds`` rounds: ``(round, page_id, score)``."""
-    edges, pages = _edges(spark, data_dir), tables.page_ids(spark, data_dir)
-    leaders = []
-    with build_link_matrix(spark, edges) as m:
-        for r, x in power_rounds(m, _start_vector(pages), rounds):
-            best = top_k(_as_scores(x), _ranking_order(), 1)
-            leaders.append(best.select(F.lit(r).cast("int").alias("round"), "page_id", "score"))
-    return reduce(DataFrame.unionByName, leaders)
+    return la.leaders_by_round(spark, _edges(spark, data_dir), tables.page_ids(spark, data_dir), rounds)
 
 
 def centrality_convergence(spark: SparkSession, data_dir: str, rounds: int = CENTRALITY_ROUNDS) -> DataFrame:
     """Per round: nodes still scored and the distance moved: ``(round, n_scored, delta)``."""
-    edges, pages = _edges(spark, data_dir), tables.page_ids(spark, data_dir)
-    rows = []
-    with build_link_matrix(spark, edges) as m:
-        prev = _start_vector(pages).checkpoint(eager=True)
-        for r, x in power_rounds(m, prev, rounds):
-            rows.append(distance(x, prev).select(F.lit(r).cast("int").alias("round"), "n_scored", "delta"))
-            prev = x
-    return reduce(DataFrame.unionByName, rows).select("round", "n_scored", "delta")
+    return la.convergence_trace(spark, _edges(spark, data_dir), tables.page_ids(spark, data_dir), rounds)
 
 
 def centrality_until_converged(
@@ -239,49 +204,20 @@ def centrality_until_converged(
     Returns ``(page_id, score, n_rounds)``.
     """
     edges, pages = _edges(spark, data_dir), tables.page_ids(spark, data_dir)
-    with build_link_matrix(spark, edges) as m:
-        prev = _start_vector(pages).checkpoint(eager=True)
-        n_rounds, x = 0, prev
-        for r, x in power_rounds(m, prev, max_rounds):
-            n_rounds = r
-            delta = linalg.scalar(distance(x, prev).select("delta"))
-            if delta is not None and delta < tolerance:
-                break
-            prev = x
-    return _as_scores(x).withColumn("n_rounds", F.lit(n_rounds).cast("int"))
+    return la.iterate_until_converged(spark, edges, pages, tolerance, max_rounds)
 
 
 def shifted_centrality(spark: SparkSession, data_dir: str, rounds: int = 500) -> DataFrame:
     """Normalised iteration of ``A + I``: every page keeps its own score each round."""
-    pages = tables.page_ids(spark, data_dir)
-    edges = with_self_loops(_edges(spark, data_dir), pages)
-    scores = centrality_scores(spark, edges, pages, rounds)
-    return scores.where(F.col("score") != 0)
+    return la.shifted_centrality(spark, _edges(spark, data_dir), tables.page_ids(spark, data_dir), rounds)
 
 
 # ---------------------------------------------------------------- walks
 
 
 def walk_counts(spark: SparkSession, data_dir: str, max_length: int = 3) -> DataFrame:
-    """Walks of length 1..``max_length`` from each page ending at a page: ``(page_id, k, n_walks)``.
-
-    Counts are exact ``decimal(38,0)`` sums over the bucketed edges.
-    """
-    pages = tables.page_ids(spark, data_dir)
-    x = pages.select(F.col("page_id").alias("id"), F.lit(1).cast("decimal(38,0)").alias("value"))
-    parts = []
-    with build_link_matrix(spark, _edges(spark, data_dir)) as m:
-        first, later = broadcast_plan(m, x)
-        for k in range(1, max_length + 1):
-            x = propagate(m, x, exact=True, broadcast_vector=first if k == 1 else later).checkpoint(eager=True)
-            parts.append(
-                x.select(
-                    F.col("id").alias("page_id"),
-                    F.lit(k).cast("int").alias("k"),
-                    F.col("value").cast("decimal(38,0)").alias("n_walks"),
-                )
-            )
-    return reduce(DataFrame.unionByName, parts).where(F.col("n_walks") > 0)
+    """Walks of length 1..``max_length`` from each page ending at a page: ``(page_id, k, n_walks)``."""
+    return la.walk_counts(spark, _edges(spark, data_dir), tables.page_ids(spark, data_dir), max_length)
 
 
 def walk_scores_job(spark: SparkSession, data_dir: str, steps: int = 2, out_dir: str | None = None) -> DataFrame:
@@ -293,7 +229,7 @@ def walk_scores_job(spark: SparkSession, data_dir: str, steps: int = 2, out_dir:
     """
     out_dir = out_dir or new_work_dir(spark, "walk_scores")
     pages = tables.page_ids(spark, data_dir)
-    x = _start_vector(pages)
+    x = la.start_vector(pages)
     with build_link_matrix(spark, _edges(spark, data_dir)) as m:
         first, later = broadcast_plan(m, x)
         for s in range(1, steps + 1):

@@ -149,3 +149,18 @@ def test_strict_scores_fail_on_a_missing_destination(spark, links):
     full = vec.unionByName(spark.createDataFrame([(5, None)], "id bigint, value double"))
     assert graph.neighbor_scores_strict(edges, full).count() == 10
     assert graph.neighbor_scores(edges, vec).count() == 9
+
+
+def test_walks_and_labelled_leader(spark, links, pages):
+    from tessera.plans import link_analysis as la
+
+    edges = graph.adjacency_to_edges(links)
+    nodes = pages.select("page_id")
+    walks = {r.page_id: round(r.value * 7, 9) for r in la.walk_scores(spark, edges, nodes, 2).collect()}
+    assert walks == {0: 5.0, 1: 5.0, 2: 6.0, 3: 3.0}
+    counts = {(r.page_id, r.k): int(r.n_walks) for r in la.walk_counts(spark, edges, nodes, 2).collect()}
+    assert {p: n for (p, k), n in counts.items() if k == 2} == {0: 5, 1: 5, 2: 6, 3: 3}
+    best = la.most_central(spark, edges, pages).collect()
+    assert [(r["rank"], r.page_id, r.title) for r in best] == [(1, 0, "Page number 0")]
+    leaders = [r.page_id for r in la.leaders_by_round(spark, edges, nodes, 6).orderBy("round").collect()]
+    assert leaders == [2, 2, 0, 0, 2, 0]
