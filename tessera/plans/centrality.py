@@ -213,7 +213,8 @@ def power_rounds(
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield ``(r, x_r)`` after each normalised round, each x_r backed by a checkpoint.
 
-    Stops early, after yielding an empty vector, once every node has dropped out.
+    Once every node has dropped out, the remaining rounds yield an empty
+    vector without running any Spark job.
     """
     first, later = broadcast_plan(m, x0, broadcast_limit)
     x = x0
@@ -221,7 +222,9 @@ def power_rounds(
         y = propagate(m, x, broadcast_vector=first if r == 1 else later).checkpoint(eager=True)
         x = _normalised(y, _sum_of_squares(y))
         if x is None:
-            yield r, _empty_vector(m.spark)
+            empty = _empty_vector(m.spark)
+            for rest in range(r, rounds + 1):
+                yield rest, empty
             return
         yield r, x
 

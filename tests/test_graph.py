@@ -164,3 +164,13 @@ def test_walks_and_labelled_leader(spark, links, pages):
     assert [(r["rank"], r.page_id, r.title) for r in best] == [(1, 0, "Page number 0")]
     leaders = [r.page_id for r in la.leaders_by_round(spark, edges, nodes, 6).orderBy("round").collect()]
     assert leaders == [2, 2, 0, 0, 2, 0]
+
+
+def test_convergence_trace_reports_every_round_after_dropout(spark, pages):
+    from tessera.plans import link_analysis as la
+
+    chain = spark.createDataFrame([(0, 1), (1, 2)], "src bigint, dst bigint")
+    trace = {r["round"]: (r.n_scored, round(r.delta, 9)) for r in la.convergence_trace(spark, chain, pages.select("page_id"), 5).collect()}
+    assert trace[1][0] == 2 and trace[2][0] == 1 and trace[3] == (0, 1.0)
+    assert trace[4] == (0, 0.0) and trace[5] == (0, 0.0)
+    assert la.leaders_by_round(spark, chain, pages.select("page_id"), 5).count() == 2
