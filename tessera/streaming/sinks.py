@@ -37,18 +37,55 @@ def upsert_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+_COMPACTED = "_compacted"
+
+
+def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    newest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_row")
+    )
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values], F.col("_row.batch_id").alias("batch_id"))
+
+
+def _log_with_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest compacted snapshot (if any) and of every later batch."""
+    batches = spark.read.parquet(path)
+    try:
+        snapshots = spark.read.parquet(f"{path}/{_COMPACTED}")
+    except Exception:  # no compaction has run yet
+        return batches
+    through = snapshots.agg(F.max("through")).first()[0]
+    base = snapshots.where(F.col("through") == through).drop("through")
+    return base.unionByName(batches.where(F.col("batch_id") > through))
+
+
 def read_upsert_log(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest row of every key in an upsert log.
 
     One aggregation with ``max_by`` over ``batch_id``; a key has one row per
-    batch that updated it, so no group is large.
+    batch that updated it, so no group is large. After a compaction only the
+    snapshot and the batches written since are read (the older batch folders
+    are pruned by their ``batch_id`` partition value).
     """
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
-    )
-    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    return _newest(_log_with_snapshot(spark, path), keys).drop("batch_id")
+
+
+def compact_upsert_log(spark: SparkSession, path: str, keys: list[str]) -> int:
+    """Write the newest row of every key as a snapshot; return the last batch it covers.
+
+    Long-running streams append one folder per batch, so reading the log
+    would grow with the stream's age. The snapshot goes to a new folder
+    ``_compacted/through=<batch>``; nothing is deleted, and readers combine
+    the newest snapshot with later batches only. Run it between batches or
+    from a separate job; it never changes what readers see.
+    """
+    log = _log_with_snapshot(spark, path)
+    through = log.agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return -1
+    _newest(log, keys).write.mode("errorifexists").parquet(f"{path}/{_COMPACTED}/through={through}")
+    return int(through)
 
 
 def start_update_stream(
@@ -86,13 +123,10 @@ def snapshot_merge_writer(
     snapshot ``b - 1``, merges, and writes snapshot ``b``; a replay of ``b``
     rewrites the same snapshot from the same inputs.
     """
-    spark_holder: dict = {}
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = spark_holder.setdefault("spark", batch.sparkSession)
         fresh = partials(batch)
         if batch_id > 0:
-            previous = spark.read.parquet(_version_path(path, batch_id - 1))
+            previous = batch.sparkSession.read.parquet(_version_path(path, batch_id - 1))
             fresh = previous.select(*fresh.columns).unionByName(fresh)
         merged = fresh.groupBy(*keys).agg(*merge)
         merged.write.mode("overwrite").parquet(_version_path(path, batch_id))

@@ -115,3 +115,22 @@ def test_hour_and_day_buckets_are_utc(spark, tz):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert r.h == 3600 and r.d == dt.date(1970, 1, 1)
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    from tessera.streaming.sinks import compact_upsert_log, read_upsert_log, upsert_log_writer
+
+    path = os.path.join(scratch, "log")
+    write = upsert_log_writer(path)
+    schema = "k bigint, v bigint"
+    write(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    write(spark.createDataFrame([(2, 21), (3, 30)], schema), 1)
+    before = sorted(tuple(r) for r in read_upsert_log(spark, path, ["k"]).collect())
+    assert before == [(1, 10), (2, 21), (3, 30)]
+    assert compact_upsert_log(spark, path, ["k"]) == 1
+    write(spark.createDataFrame([(1, 11)], schema), 2)
+    write(spark.createDataFrame([(1, 11)], schema), 2)  # a replayed batch overwrites its own folder
+    after = sorted(tuple(r) for r in read_upsert_log(spark, path, ["k"]).collect())
+    assert after == [(1, 11), (2, 21), (3, 30)]
+    assert compact_upsert_log(spark, path, ["k"]) == 2
+    assert sorted(tuple(r) for r in read_upsert_log(spark, path, ["k"]).collect()) == after
