@@ -125,8 +125,10 @@ def pages_without_links(pages: DataFrame, links: DataFrame) -> DataFrame:
 def graph_summary(links: DataFrame, pages: DataFrame) -> DataFrame:
     """One-row profile: pages, link rows, edges, distinct edges, self-loops, dangling, isolated.
 
-    Each figure is a global aggregate of its own; they are combined by a
-    union and a final one-row aggregate, with no cross join.
+    Rows, edges and self-loops come from one pass over the adjacency rows
+    (array sizes, no explode); the other figures need a join or a distinct
+    of their own. The parts are combined by a union and a final one-row
+    aggregate, with no cross join.
     """
     edges = adjacency_to_edges(links)
     page_keys = pages.select("page_id")
@@ -140,18 +142,17 @@ def graph_summary(links: DataFrame, pages: DataFrame) -> DataFrame:
         .unionByName(edges.select(F.col("dst").alias("page_id")))
         .distinct()
     )
+    per_row = links.agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_link_rows"),
+        F.coalesce(F.sum(F.size("neighbors")), F.lit(0)).cast("bigint").alias("n_edges"),
+        F.coalesce(F.sum(F.size(F.filter("neighbors", lambda d: d == F.col("page_id")))), F.lit(0))
+        .cast("bigint")
+        .alias("n_self_loops"),
+    ).select(F.expr("stack(3, 'n_link_rows', n_link_rows, 'n_edges', n_edges, 'n_self_loops', n_self_loops)").alias("metric", "value"))
     parts = [
         metric("n_pages", pages, F.count(F.lit(1))),
-        metric("n_link_rows", links, F.count(F.lit(1))),
-        metric("n_edges", links, F.coalesce(F.sum(F.size("neighbors")), F.lit(0))),
+        per_row,
         metric("n_distinct_edges", edges.select("src", "dst").distinct(), F.count(F.lit(1))),
-        metric(
-            "n_self_loops",
-            links,
-            F.coalesce(
-                F.sum(F.size(F.filter("neighbors", lambda d: d == F.col("page_id")))), F.lit(0)
-            ),
-        ),
         metric(
             "n_dangling",
             edges.join(page_keys.withColumnRenamed("page_id", "dst"), "dst", "left_anti"),
