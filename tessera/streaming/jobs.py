@@ -32,10 +32,12 @@ from tessera.streaming.sinks import (
 )
 from tessera.streaming.sources import number_feed_stream, read_feed_stream
 from tessera.streaming.windows import (
+    PANE,
     approx_distinct_state,
     count_rows,
     finish_value_stats,
     flatten_window,
+    pane_windows,
     value_aggregates,
     windowed,
 )
@@ -94,9 +96,19 @@ def window_stats_table(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def window_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rows per sliding window, nulls and repeats included: ``(window_start, window_end, n_rows)``."""
+    """Rows per sliding window, nulls and repeats included: ``(window_start, window_end, n_rows)``.
+
+    The stream keeps one-second pane counts; windows are summed from panes.
+    """
     work_dir = work_dir or new_work_dir(spark, "window_counts")
-    return _run_windows(spark, number_feed_stream(spark, data_dir), [count_rows()], work_dir)
+    panes = _run_panes(spark, number_feed_stream(spark, data_dir), [count_rows()], work_dir)
+    return pane_windows(panes).groupBy("window_start", "window_end").agg(F.sum("n_rows").alias("n_rows"))
+
+
+def _run_panes(spark: SparkSession, stream: DataFrame, aggregates: list[Column], work_dir: str, keys: tuple = ()) -> DataFrame:
+    agg = stream.groupBy(F.window("ts", PANE).alias("pane"), *keys).agg(*aggregates)
+    start_update_stream(agg, f"{work_dir}/sink", f"{work_dir}/checkpoint").awaitTermination()
+    return read_upsert_log(spark, f"{work_dir}/sink", ["pane", *keys])
 
 
 def _value_windows(spark: SparkSession, data_dir: str, job: str, work_dir: str | None) -> DataFrame:
@@ -129,12 +141,19 @@ def window_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 def window_approx_distinct(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """HyperLogLog distinct count per window: ``(window_start, window_end, n_distinct_approx)``."""
+    """HyperLogLog distinct count per window: ``(window_start, window_end, n_distinct_approx)``.
+
+    The stream keeps one HLL sketch per one-second pane; window estimates
+    come from the union of their ten panes' sketches.
+    """
     work_dir = work_dir or new_work_dir(spark, "window_approx_distinct")
     aggs = [F.count("value").alias("n_values"), approx_distinct_state()]
-    rows = _run_windows(spark, number_feed_stream(spark, data_dir), aggs, work_dir)
+    panes = _run_panes(spark, number_feed_stream(spark, data_dir), aggs, work_dir)
+    windows = pane_windows(panes).groupBy("window_start", "window_end").agg(
+        F.sum("n_values").alias("n_values"), F.hll_union_agg("hll").alias("hll")
+    )
     estimate = F.round(F.hll_sketch_estimate("hll")).cast("double")
-    return rows.where(F.col("n_values") > 0).select(
+    return windows.where(F.col("n_values") > 0).select(
         "window_start", "window_end", estimate.alias("n_distinct_approx")
     )
 
@@ -142,19 +161,15 @@ def window_approx_distinct(spark: SparkSession, data_dir: str, work_dir: str | N
 def fm_vs_exact_by_window(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per window: exact distinct count, FM estimate and their ratio.
 
-    The stream keeps one state row per (window, value); the exact count and
-    the sketch are then aggregated per window from the sink. OR-ing a bit
-    once per distinct value gives the same bitmap as once per row.
+    The stream keeps one state row per (one-second pane, value); windows
+    then count their distinct values over their ten panes. OR-ing a bit once
+    per distinct value gives the same bitmap as once per row.
     """
     work_dir = work_dir or new_work_dir(spark, "fm_vs_exact")
     stream = number_feed_stream(spark, data_dir).where(F.col("value").isNotNull())
-    agg = stream.groupBy(F.window("ts", "10 seconds", "1 second").alias("window"), "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    start_update_stream(agg, f"{work_dir}/sink", f"{work_dir}/checkpoint").awaitTermination()
-    pairs = read_upsert_log(spark, f"{work_dir}/sink", ["window", "value"])
-    per_window = flatten_window(
-        pairs.groupBy("window").agg(F.count(F.lit(1)).alias("n_distinct"), fm_bitmap(F.col("value")).alias("bitmap"))
+    pairs = _run_panes(spark, stream, [F.count(F.lit(1)).alias("n")], work_dir, keys=("value",))
+    per_window = pane_windows(pairs).groupBy("window_start", "window_end").agg(
+        F.count_distinct("value").alias("n_distinct"), fm_bitmap(F.col("value")).alias("bitmap")
     )
     est = fm_estimate_from_bitmap(F.col("bitmap"))
     return per_window.select(

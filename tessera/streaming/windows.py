@@ -71,3 +71,29 @@ def finish_value_stats(df: DataFrame) -> DataFrame:
         .withColumn("mean_value", exact_mean(F.col("sum_value"), F.col("n_values")))
         .withColumn("fm_estimate", fm_estimate_from_bitmap(F.col("bitmap")))
     )
+
+
+# Panes: one-slide tumbling windows. A stream that keeps pane state updates
+# one state row per input row instead of size / slide rows; sliding windows
+# are rolled up from the panes when the sink is read. Every aggregate used
+# here merges exactly (sums, maxima, bitwise ORs, HLL unions, value sets).
+
+PANE = "1 second"
+
+
+def pane_windows(panes: DataFrame, size_seconds: int = 10, slide_seconds: int = 1) -> DataFrame:
+    """Each pane row repeated once per sliding window that contains it.
+
+    Adds ``window_start`` and ``window_end``; the ``pane`` column is dropped.
+    A pane starting at ``p`` lies in the windows starting at
+    ``p - k * slide`` for ``k = 0 .. size / slide - 1``.
+    """
+    n = size_seconds // slide_seconds
+    start = F.unix_seconds(F.col("pane.start"))
+    shifted = panes.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    window_start = start - F.col("_k") * F.lit(slide_seconds)
+    return shifted.select(
+        F.timestamp_seconds(window_start).alias("window_start"),
+        F.timestamp_seconds(window_start + F.lit(size_seconds)).alias("window_end"),
+        *[c for c in panes.columns if c != "pane"],
+    )
