@@ -1,4 +1,8 @@
-"""Text-line parsers, quarantine, writers and the raw-file reader."""
+"""Text-line parsers, quarantine, writers and the raw-file reader.
+
+Every line here is made up for the test, including the deliberately malformed
+ones (junk tokens, non-ASCII digits, numbers beyond 64 bits, stray separators).
+"""
 
 from __future__ import annotations
 
