@@ -113,3 +113,16 @@ def test_estimate_of_saturated_bitmap(spark):
     df = spark.createDataFrame([(1023,), (511,), (0,), (1,)], "bitmap bigint")
     got = [round(r.e, 6) for r in df.select(fm_estimate_from_bitmap(F.col("bitmap")).alias("e")).collect()]
     assert got == [661.917752, 661.917752, 1.292808, 2.585616]
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.integers(-(2**62), 2**62)), min_size=1, max_size=60),
+    st.integers(1, 7),
+)
+def test_statistics_do_not_depend_on_partitioning(spark, xs, parts):
+    df = values(spark, xs)
+    again = df.repartition(parts)
+    for stat in (stats.max_value, stats.mean_value, stats.count_distinct):
+        assert one(stat(df)) == one(stat(again))
+    assert one(sketch.fm_sketch(df)) == one(sketch.fm_sketch(again))
