@@ -52,6 +52,9 @@ _GROWTH_LIMIT_LOG10 = 250.0
 # Rounds per checkpoint when only the final vector matters.
 DEFAULT_CHUNK = 5
 
+# Target size of one partition of stored edges, in rows.
+EDGES_PER_PARTITION = 2_000_000
+
 # Vectors proven to have at most this many rows (about 16 MB of id and value)
 # are broadcast to the edge scan instead of being shuffled to its buckets.
 VECTOR_BROADCAST_ROWS = 1_000_000
@@ -118,7 +121,10 @@ def build_link_matrix(
         ).first()
         n_sources, max_w = int(stats.n_sources or 0), float(stats.max_w or 0.0)
         if n_sources <= limit:
-            stored = weighted.withColumn("salt", F.lit(0).cast("bigint")).checkpoint(eager=True)
+            # Sized by row count: coalescing never shuffles, and a cached
+            # aggregate otherwise keeps every shuffle partition, however empty.
+            parts = max(1, math.ceil(int(stats.total or 0) / EDGES_PER_PARTITION))
+            stored = weighted.coalesce(parts).withColumn("salt", F.lit(0).cast("bigint")).checkpoint(eager=True)
             no_hot = spark.createDataFrame([], "dst bigint, n_salts bigint")
             return LinkMatrix(spark, buckets, no_hot, n_sources, max_w, stored=stored)
         total = int(stats.total or 0)
