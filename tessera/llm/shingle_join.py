@@ -13,7 +13,8 @@ ever needed:
   first links its documents to the first one and to their neighbour. After the
   components are known, only pairs that would join two components are left.
 
-The exact overlap of the remaining pairs is counted on whole sets.
+Overlaps are first counted on the rarest shingles, which bounds the whole
+overlap; the few pairs within the bound are counted on whole sets.
 """
 
 from __future__ import annotations
@@ -42,21 +43,16 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 def shingle_sets(texts: pd.Series) -> Iterator[np.ndarray]:
     """Sorted distinct 64-bit shingle hashes of each text, A-Z taken as a-z."""
-    words = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
-    sizes = np.array([len(w) for w in words], dtype=np.int64)
-    flat = np.fromiter((w for own in words for w in own), dtype=object, count=int(sizes.sum()))
-    codes = pd.util.hash_array(flat, categorize=False) if len(flat) else np.empty(0, np.uint64)
-    end = 0
-    for size in sizes:
-        own = codes[end : end + size]
-        end += size
-        width = min(int(size), SHINGLE_WORDS)
+    for text in texts:
+        words = (text or "").encode("utf-8", "replace").lower().split()
+        width = min(len(words), SHINGLE_WORDS)
         if not width:
             yield np.empty(0, np.uint64)
             continue
-        hashes = np.full(len(own) - width + 1, width, dtype=np.uint64)
+        codes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+        hashes = np.full(len(words) - width + 1, width, dtype=np.uint64)
         for i in range(width):
-            hashes = hashes * _FACTOR + own[i : i + len(hashes)]
+            hashes = hashes * _FACTOR + codes[i : i + len(hashes)]
         yield np.unique(mixed(hashes))
 
 
@@ -118,6 +114,22 @@ def _id_table(ids: DataFrame) -> np.ndarray:
     return bit_table.build(ids.select("doc_id").mapInPandas(hashed, "hash long"), "hash", ID_BITS)
 
 
+def promising(pairs: DataFrame, cells: DataFrame, similarity: int) -> DataFrame:
+    """Those of ``pairs (a, b)`` that share enough of their rarest shingles.
+
+    What two sets share lies among the rarest shingles of both, or else among
+    the other shingles of the set whose rarest ones end first. So the overlap of
+    the ``cells`` and the size of the rest bound the whole overlap.
+    """
+    rows = cells.groupBy(F.col("doc_id").alias("id")).agg(F.first("n").alias("n"), F.collect_list("shingle").alias("own"))
+    rest = F.ceil(F.col("n") * similarity / 100) - 1
+    a = rows.select(F.col("id").alias("a"), F.col("n").alias("_m"), rest.alias("_r"), F.col("own").alias("_a"))
+    b = rows.select(F.col("id").alias("b"), F.col("n").alias("_n"), rest.alias("_s"), F.col("own").alias("_b"))
+    most = F.size(F.array_intersect("_a", "_b")) + F.greatest("_r", "_s")
+    enough = (100 + similarity) * most >= similarity * (F.col("_m") + F.col("_n"))
+    return pairs.join(a, "a").join(b, "b").where(enough).select("a", "b")
+
+
 def overlapping(pairs: DataFrame, documents: DataFrame, similarity: int) -> DataFrame:
     """Those of ``pairs (a, b)`` whose whole sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
@@ -129,7 +141,6 @@ def overlapping(pairs: DataFrame, documents: DataFrame, similarity: int) -> Data
             yield pd.DataFrame({"id": batch["doc_id"].to_numpy(), "own": own})
 
     rows = documents.select("doc_id", "text").where("doc_id is not null").mapInPandas(sets, "id long, own array<long>")
-    rows = rows.join(ids.select(F.col("doc_id").alias("id")).distinct(), "id", "left_semi")
     left, right = (rows.select(F.col("id").alias(side), F.col("own").alias(f"_{side}")) for side in "ab")
 
     @F.pandas_udf("long")
@@ -199,12 +210,13 @@ def similar_documents(documents: DataFrame, similarity: int = SIMILARITY) -> Dat
     order = ["shingle", "doc_id"]
     dealt = cells.repartition("shingle").sortWithinPartitions(*order)
     cells = dealt.mapInPandas(_shared_columns, "shingle long, doc_id long, n int").checkpoint()
-    links = overlapping(first_pairs(cells, similarity).checkpoint(), documents, similarity).checkpoint()
+    pairs = promising(first_pairs(cells, similarity), cells, similarity).checkpoint()
+    links = overlapping(pairs, documents, similarity).checkpoint()
     groups = connected_components(links)
 
     placed = cells.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    rest = pairs_between(placed, similarity).checkpoint()
+    rest = promising(pairs_between(placed, similarity), cells, similarity).checkpoint()
     if not rest.isEmpty():
         groups = connected_components(links.union(overlapping(rest, documents, similarity)))
 
