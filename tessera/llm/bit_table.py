@@ -7,6 +7,7 @@ member; a few others pass, more as the table fills up, so callers check again.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +15,24 @@ from pyspark.sql import functions as F
 def build(hashes: DataFrame, column: str, bits: int) -> np.ndarray:
     """A table of ``2 ** bits`` bits for the values of ``column``, a 64-bit hash.
 
-    Tasks combine bits before the shuffle, and at most ``2 ** (bits - 6)`` rows
-    reach the driver, however many hashes there are.
+    Tasks combine bits before the shuffle, and the driver receives the bytes of
+    the table, however many hashes there are.
     """
-    bit = F.col(column).bitwiseAND((1 << bits) - 1)
+    words_in_part = min(1 << 13, 1 << (bits - 6))
+    word = F.shiftright(F.col(column).bitwiseAND((1 << bits) - 1), 6)
     mark = F.expr(f"shiftleft(1L, int(`{column}` & 63))")
-    words = hashes.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(mark).alias("marks")).toPandas()
-    table = np.zeros(1 << (bits - 6), dtype=np.int64)
-    table[words["word"].to_numpy("int64")] = words["marks"].to_numpy("int64")
-    return table.view(np.uint64)
+    words = hashes.groupBy(word.alias("word")).agg(F.bit_or(mark).alias("marks"))
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        part = np.zeros(words_in_part, dtype=np.int64)
+        part[rows["word"].to_numpy() % words_in_part] = rows["marks"].to_numpy()
+        return pd.DataFrame({"part": [rows["word"].iloc[0] // words_in_part], "marks": [part.tobytes()]})
+
+    parts = words.groupBy(F.floor(F.col("word") / words_in_part)).applyInPandas(pack, "part long, marks binary")
+    table = np.zeros((1 << (bits - 6)) // words_in_part * words_in_part, dtype=np.uint64)
+    for row in parts.collect():
+        table[row["part"] * words_in_part :][:words_in_part] = np.frombuffer(row["marks"], dtype=np.uint64)
+    return table
 
 
 def marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:

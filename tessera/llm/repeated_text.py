@@ -34,7 +34,7 @@ from tessera.sources.tables import read_table
 LENGTH = 100
 ANCHOR = 32
 CHOICES = LENGTH - ANCHOR + 1
-TABLE_BITS = 27
+TABLE_BITS = 26
 Place = tuple[int, int, int]
 
 

@@ -8,7 +8,8 @@ ever needed:
 * Two sets can only be similar enough if they share one of their rarest
   shingles; how many must be looked at follows from the set's size. These few
   cells are grouped into columns, and columns with one document fall away.
-* Pairs whose sizes differ too much are skipped.
+* A pair is skipped in a column if so little of either set follows there that it
+  could not be similar, were this its first common column.
 * The result asks for connected documents, not for all pairs. So each column
   first links its documents to the first one and to their neighbour. After the
   components are known, only pairs that would join two components are left.
@@ -37,7 +38,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 FREQUENCY_BITS = 20
 ID_BITS = 24
-PAIR_BATCH = 200_000
+CELL = ("shingle", "doc_id", "n", "place")
+CELL_SCHEMA = "shingle long, doc_id long, n int, place int"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,11 +81,11 @@ def summaries(documents: DataFrame) -> DataFrame:
 
 
 def rare_cells(documents: DataFrame, keep: np.ndarray, common: np.ndarray, similarity: int) -> DataFrame:
-    """The cells ``(shingle, doc_id, n)`` of each kept document's rarest shingles."""
+    """The cells ``(shingle, doc_id, n, place)`` of each kept document's rarest shingles, the rarest at place 0."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _kept(batches, keep):
-            shingles, ids, sizes = [], [], []
+            shingles, ids, sizes, places = [], [], [], []
             for doc_id, own in zip(batch["doc_id"], shingle_sets(batch["text"])):
                 n = len(own)
                 needed = -(-n * similarity // 100)
@@ -92,11 +94,12 @@ def rare_cells(documents: DataFrame, keep: np.ndarray, common: np.ndarray, simil
                 shingles.append(rarest)
                 ids.append(np.full(len(rarest), doc_id))
                 sizes.append(np.full(len(rarest), n))
+                places.append(np.arange(len(rarest)))
             if ids:
-                columns = {"shingle": np.concatenate(shingles).astype(np.int64), "doc_id": np.concatenate(ids), "n": np.concatenate(sizes)}
-                yield pd.DataFrame(columns)
+                columns = dict(zip(CELL, map(np.concatenate, (shingles, ids, sizes, places))))
+                yield pd.DataFrame(columns).astype({"shingle": "uint64"}).astype({"shingle": "int64"})
 
-    return documents.select("doc_id", "text").where("doc_id is not null").mapInPandas(cut, "shingle long, doc_id long, n int")
+    return documents.select("doc_id", "text").where("doc_id is not null").mapInPandas(cut, CELL_SCHEMA)
 
 
 def _kept(batches: Iterator[pd.DataFrame], keep: np.ndarray) -> Iterator[pd.DataFrame]:
@@ -153,39 +156,33 @@ def overlapping(pairs: DataFrame, documents: DataFrame, similarity: int) -> Data
 
 
 def first_pairs(cells: DataFrame, similarity: int) -> DataFrame:
-    """In each column, every document with the first one and with the one before it."""
+    """In each column of sorted cells, every document with the first one and with the one before it."""
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        column, first, before = None, None, None
+        first = before = None
         for batch in batches:
-            shingle, ids, sizes = (batch[c].to_numpy() for c in ("shingle", "doc_id", "n"))
-            if not len(ids):
-                continue
-            if column is not None:
-                shingle, ids, sizes = np.append(column, shingle), np.append(before[0], ids), np.append(before[1], sizes)
-            starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
-            head = np.repeat(starts, np.diff(np.append(starts, len(ids))))
-            head_id, head_n = ids[head], sizes[head]
-            if column is not None:
-                own = shingle == column
-                head_id[own], head_n[own] = first
-            a = np.concatenate((head_id[1:], ids[:-1]))
-            b, m, n = np.tile(ids[1:], 2), np.concatenate((head_n[1:], sizes[:-1])), np.tile(sizes[1:], 2)
-            same = np.concatenate((np.full(len(ids) - 1, True), shingle[1:] == shingle[:-1]))
-            good = same & (a != b) & (100 * np.minimum(m, n) >= similarity * np.maximum(m, n))
-            yield pd.DataFrame({"a": a[good], "b": b[good]}).drop_duplicates()
-            column, before, first = shingle[-1], (ids[-1], sizes[-1]), (head_id[-1], head_n[-1])
+            found = set()
+            for cell in zip(*(batch[c].tolist() for c in CELL)):
+                if first is None or first[0] != cell[0]:
+                    first = before = cell
+                    continue
+                for other in {first, before}:
+                    (_, a, m, i), (_, b, n, j) = other, cell
+                    if a != b and (100 + similarity) * min(m - i, n - j) >= similarity * (m + n):
+                        found.add((a, b))
+                before = cell
+            yield pd.DataFrame(list(found), columns=["a", "b"])
 
     return cells.mapInPandas(link, "a long, b long").distinct()
 
 
 def pairs_between(cells: DataFrame, similarity: int) -> DataFrame:
-    """In each column, every pair of documents that lie in different components and are of similar size."""
-    mixed_columns = cells.groupBy("shingle").agg(F.min("component").alias("_x"), F.max("component").alias("_y")).where("_x != _y")
-    left = cells.join(mixed_columns.select("shingle"), "shingle", "left_semi")
-    a = left.select("shingle", F.col("doc_id").alias("a"), F.col("n").alias("m"), F.col("component").alias("_p"))
-    b = left.select("shingle", F.col("doc_id").alias("b"), "n", F.col("component").alias("_q"))
-    similar = 100 * F.least("m", "n") >= similarity * F.greatest("m", "n")
+    """In each column, every pair of documents that lie in different components and could be similar."""
+    several = cells.groupBy("shingle").agg(F.min("component").alias("_x"), F.max("component").alias("_y")).where("_x != _y")
+    left = cells.join(several.select("shingle"), "shingle", "left_semi").withColumn("rest", F.col("n") - F.col("place"))
+    a = left.select("shingle", F.col("doc_id").alias("a"), F.col("n").alias("m"), F.col("rest").alias("r"), F.col("component").alias("_p"))
+    b = left.select("shingle", F.col("doc_id").alias("b"), "n", "rest", F.col("component").alias("_q"))
+    similar = (100 + similarity) * F.least("r", "rest") >= similarity * (F.col("m") + F.col("n"))
     return a.join(b, "shingle").where((F.col("a") < F.col("b")) & (F.col("_p") != F.col("_q")) & similar).select("a", "b").distinct()
 
 
@@ -209,7 +206,7 @@ def similar_documents(documents: DataFrame, similarity: int = SIMILARITY) -> Dat
     cells = rare_cells(documents, _id_table(kinds.select(F.col("first").alias("doc_id"))), common, similarity)
     order = ["shingle", "doc_id"]
     dealt = cells.repartition("shingle").sortWithinPartitions(*order)
-    cells = dealt.mapInPandas(_shared_columns, "shingle long, doc_id long, n int").checkpoint()
+    cells = dealt.mapInPandas(_shared_columns, CELL_SCHEMA).checkpoint()
     pairs = promising(first_pairs(cells, similarity), cells, similarity).checkpoint()
     links = overlapping(pairs, documents, similarity).checkpoint()
     groups = connected_components(links)
