@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits only. Java regex classes are ASCII
 # unless asked otherwise, so Arabic-Indic or full-width digits do not match.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # Characters stripped from both ends of a line before it is parsed.
 LINE_PADDING = " \t\r"
@@ -50,12 +50,18 @@ def exact_mean(sum_col: Column, count_col: Column) -> Column:
     sums pass 2^53. Here the integer sum is exact. When it is at most 2^53 in
     magnitude, one IEEE division of two exactly represented numbers rounds
     once. Larger sums are split into an exact integer quotient and remainder
-    first, so the result stays within one unit in the last place.
+    first, and the remainder gives 54 more bits and a last one that tells
+    whether anything is left, so that the cast to double rounds once.
     """
     count_d = count_col.cast("double")
     small = F.abs(sum_col) <= F.lit(_DOUBLE_EXACT_LIMIT)
     count_dec = count_col.cast(EXACT_SUM_TYPE)
     remainder = F.pmod(sum_col, count_dec)
     quotient = ((sum_col - remainder) / count_dec).cast(EXACT_SUM_TYPE)
-    large = quotient.cast("double") + remainder.cast("double") / count_d
+    bits = F.lit(2**54).cast("decimal(17,0)")
+    scaled = remainder * bits
+    left = F.pmod(scaled, count_dec)
+    fraction = ((scaled - left) / count_dec).cast(EXACT_SUM_TYPE)
+    last = F.when((left != 0) & (F.pmod(fraction, F.lit(2).cast(EXACT_SUM_TYPE)) == 0), 1).otherwise(0)
+    large = (quotient * bits + fraction + last.cast(EXACT_SUM_TYPE)).cast("double") / F.lit(float(2**54))
     return F.when(count_col > 0, F.when(small, sum_col.cast("double") / count_d).otherwise(large))

@@ -19,11 +19,8 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so checking a huge input stops early.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; each task sends only its count."""
+    return df.count() <= max_rows
 
 
 def scalar(df: DataFrame):

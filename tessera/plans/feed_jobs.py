@@ -44,6 +44,8 @@ def _late_in_partition(lag_us: int):
                 keep[0] = seq[0] != last_seq
             last_seq = seq[-1]
             pdf = pdf[keep]
+            if pdf.empty:
+                continue
             ts = pdf["ts_us"].to_numpy(dtype=np.int64)
             before = np.empty_like(ts)
             before[0] = running

@@ -52,9 +52,17 @@ def eigenvector_centrality(
 
 
 def shifted_centrality(spark: SparkSession, edges: DataFrame, nodes: DataFrame, iterations: int = 500) -> DataFrame:
-    """Power iteration of ``A + I``: each node also keeps its own score; nonzero scores only."""
-    scores = eigenvector_centrality(spark, with_self_loops(edges, nodes), nodes, iterations)
-    return scores.where(F.col("score") != 0)
+    """Power iteration of ``A + I``: each node also keeps its own score, however small."""
+    return eigenvector_centrality(spark, with_self_loops(edges, nodes), nodes, iterations)
+
+
+def with_labels(best: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """The few rows of ``best`` with their labels, null if there is none.
+
+    Their keys go to the label table, which is filtered in place and never shuffled.
+    """
+    named = labels.join(F.broadcast(best.select(key)), key, "left_semi")
+    return best.join(F.broadcast(named), key, "left")
 
 
 def most_central(
@@ -66,7 +74,7 @@ def most_central(
     """
     scores = eigenvector_centrality(spark, edges, labels.select("page_id"), iterations)
     best = top_k(scores, ranking_order(), k)
-    return F.broadcast(best).join(labels, "page_id", "left").select("rank", "page_id", "title", "score")
+    return with_labels(best, labels, "page_id").select("rank", "page_id", "title", "score")
 
 
 def leaders_by_round(spark: SparkSession, edges: DataFrame, nodes: DataFrame, iterations: int = 6) -> DataFrame:

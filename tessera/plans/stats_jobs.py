@@ -103,9 +103,15 @@ def _quarantined(spark: SparkSession, parsed, job: str, quarantine_dir: str | No
 
 
 def integer_lines(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Valid integer lines ``(file, line_no, value)``; bad lines are written to a quarantine."""
+    """Valid integer lines ``(file, line_no, value)``.
+
+    Bad lines are written to a quarantine, and their number per file beside it
+    (``<quarantine_dir>_counts``).
+    """
     parsed = _integer_lines(spark, data_dir)
-    _quarantined(spark, parsed, "integer_lines", quarantine_dir)
+    quarantine_dir = quarantine_dir or new_work_dir(spark, "integer_lines/quarantine")
+    write_quarantine(parsed, quarantine_dir)
+    parsed.bad_counts().write.mode("overwrite").parquet(f"{quarantine_dir}_counts")
     return parsed.valid()
 
 

@@ -29,6 +29,7 @@ from tessera.sources.text import (
     write_quarantine,
 )
 from tessera.sources.writers import read_cells_text, write_cells_text
+from tessera.plans.link_analysis import with_labels
 from tessera.session import new_work_dir
 
 
@@ -111,13 +112,14 @@ def text_centrality_top(spark: SparkSession, data_dir: str, rounds: int = 10, ou
         title_lines(spark, data_dir, f"{out_dir}/quarantine/labels")
         .groupBy("id")
         .agg(F.min("label").alias("label"))
+        .checkpoint()
     )
     nodes = labels.select(F.col("id").alias("page_id"))
     x0 = linalg.uniform_vector(nodes, "page_id").withColumnRenamed("page_id", "id")
     with build_link_matrix(spark, edges) as m:
         scores = power_iteration(m, x0, rounds).withColumnRenamed("value", "score")
     best = top_k(scores, [score_key("score").desc(), F.col("id").asc()], 1)
-    return F.broadcast(best).join(labels, "id", "left").select("id", "label", "score")
+    return with_labels(best, labels, "id").select("id", "label", "score")
 
 
 # ---------------------------------------------------------------- the same results in DuckDB SQL

@@ -36,10 +36,10 @@ MATRIX_PREFIX = "matrix/"
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent. NaN and Infinity are not numbers here.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A vector id: an integer optionally written with a point and zeros ('7.0').
-VECTOR_ID_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+VECTOR_ID_PATTERN = r"\A[+-]?[0-9]+(\.0+)?\z"
 
 _LINE_KEY = ["file", "line_no"]
 
@@ -65,8 +65,8 @@ class ParsedLines:
 
 
 def write_quarantine(parsed: ParsedLines, path: str) -> None:
-    """Write the quarantined lines to ``path`` as Parquet, for later inspection."""
-    parsed.quarantine().write.mode("errorifexists").parquet(path)
+    """Write the quarantined lines to ``path`` as Parquet, in place of those of an earlier run."""
+    parsed.quarantine().write.mode("overwrite").parquet(path)
 
 
 def _is_int64(token: Column) -> Column:
@@ -74,7 +74,7 @@ def _is_int64(token: Column) -> Column:
 
 
 def _is_decimal(token: Column) -> Column:
-    return token.rlike(DECIMAL_PATTERN)
+    return token.rlike(DECIMAL_PATTERN) & token.try_cast("double").isNotNull()
 
 
 def _token(tokens: Column, position: int) -> Column:

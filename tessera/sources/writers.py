@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.text import parse_matrix_lines, parse_vector_lines
-
 
 def _num(col: str) -> Column:
     return F.col(col).cast("string")
@@ -59,29 +57,26 @@ def write_matrix_text(cells: DataFrame, path: str, mode: str = "overwrite") -> N
     )
 
 
-def _unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files at ``path`` without line numbers, which read-back does not need."""
-    return spark.read.text(path).select(
-        F.lit("").alias("file"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
-    )
+def _fields(separators: str, *kinds: str) -> list[Column]:
+    """The fields of a written line. A line that the writers can't have written makes the job fail."""
+    parts = F.split("value", separators)
+    return [F.element_at(parts, i + 1).cast(kind) for i, kind in enumerate(kinds)]
 
 
 def read_vector_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``id<TAB>value`` text back as ``(id, value)``; unparsable lines are dropped."""
-    return parse_vector_lines(_unnumbered_lines(spark, path)).valid().select("id", "value")
+    """Read ``id<TAB>value`` text back as ``(id, value)``, NaN and infinities included."""
+    node, value = _fields("\t", "bigint", "double")
+    return spark.read.text(path).select(node.alias("id"), value.alias("value"))
 
 
 def read_cells_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``i,j<TAB>value`` text back as ``(i, j, value)``."""
-    return parse_matrix_lines(_unnumbered_lines(spark, path)).valid().select("i", "j", "value")
+    """Read ``i,j<TAB>value`` text back as ``(i, j, value)``, NaN and infinities included."""
+    i, j, value = _fields("[,\t]", "bigint", "bigint", "double")
+    return spark.read.text(path).select(i.alias("i"), j.alias("j"), value.alias("value"))
 
 
 def read_matrix_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder written by :func:`write_matrix_text` back as ``(operand, i, j, value)``."""
-    lines = spark.read.text(path).select(
-        F.col("operand").cast("string").alias("operand"),
-        F.lit("").alias("file"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    return parse_matrix_lines(lines).rows.where(F.col("ok")).select("operand", "i", "j", "value")
+    i, j, value = _fields("[,\t]", "bigint", "bigint", "double")
+    operand = F.col("operand").cast("string").alias("operand")
+    return spark.read.text(path).select(operand, i.alias("i"), j.alias("j"), value.alias("value"))

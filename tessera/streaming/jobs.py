@@ -23,10 +23,12 @@ from tessera.functions.integers import EXACT_SUM_TYPE
 from tessera.functions.sketch import fm_bitmap, fm_estimate_from_bitmap
 from tessera.plans.stats_jobs import utc_hour
 from tessera.session import new_work_dir
-from tessera.sources.tables import table_path
+from tessera.sources.tables import NUMBER_FEED_SCHEMA, table_path
 from tessera.streaming.sinks import (
     read_latest_snapshot,
     read_upsert_log,
+    new_records_writer,
+    read_batch,
     snapshot_merge_writer,
     start_update_stream,
 )
@@ -42,12 +44,9 @@ from tessera.streaming.windows import (
     windowed,
 )
 
-# How long after a record's first delivery a repeated delivery may still
-# arrive; bounds the de-duplication state by arrival time.
-REDELIVERY_WINDOW = "1 hour"
-
-# Lateness allowed before an append-mode window is closed and emitted.
-APPEND_WATERMARK = "1 minute"
+# Lateness allowed before an append-mode window is closed and emitted; the feed
+# runs up to six hours late.
+APPEND_WATERMARK = "7 hours"
 
 
 # ---------------------------------------------------------------- window statistics
@@ -205,24 +204,14 @@ def window_max_append(
 # ---------------------------------------------------------------- de-duplicated ingest
 
 
-def deduplicated(stream: DataFrame, redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Drop repeated deliveries of a record (equal ``seq``), across batches and restarts.
+def start_ingest(spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Stream feed files from ``source`` into the Parquet table ``<work_dir>/table``, once per seq.
 
-    De-duplication state is bounded by arrival time: a seq is remembered for
-    ``redelivery_window`` after it arrived. Event time plays no part, so late
-    records are kept.
+    Repeats are found across batches and restarts, and no record is too late.
     """
-    return stream.withWatermark("arrived_at", redelivery_window).dropDuplicatesWithinWatermark(["seq"])
-
-
-def start_ingest(spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream feed files from ``source`` into the Parquet table ``<work_dir>/table``, once per seq."""
-    stream = deduplicated(read_feed_stream(spark, source, max_files_per_trigger))
     return (
-        stream.select("seq", "ts", "arrived_at", "value")
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{work_dir}/table")
+        read_feed_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(new_records_writer(f"{work_dir}/table", "seq", "arrived_at"))
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -233,7 +222,7 @@ def ingest_number_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Ingest the feed into a table with one row per seq: ``(seq, ts, arrived_at, value)``."""
     work_dir = work_dir or new_work_dir(spark, "ingest")
     start_ingest(spark, table_path(data_dir, "number_feed"), work_dir).awaitTermination()
-    return spark.read.parquet(f"{work_dir}/table")
+    return spark.read.parquet(f"{work_dir}/table").select("seq", "ts", "arrived_at", "value")
 
 
 def dedup_window_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -245,7 +234,8 @@ def dedup_window_stats(spark: SparkSession, data_dir: str, work_dir: str | None
     """
     work_dir = work_dir or new_work_dir(spark, "dedup_window_stats")
     start_ingest(spark, table_path(data_dir, "number_feed"), f"{work_dir}/clean").awaitTermination()
-    clean = read_feed_stream(spark, f"{work_dir}/clean/table")
+    table = spark.readStream.schema(NUMBER_FEED_SCHEMA).option("recursiveFileLookup", True)
+    clean = table.parquet(f"{work_dir}/clean/table")
     rows = _run_windows(spark, clean, value_aggregates(), f"{work_dir}/windows")
     return finish_value_stats(rows).select("window_start", "window_end", "n_values", "max_value", "mean_value")
 
@@ -279,11 +269,18 @@ def hourly_merge() -> list[Column]:
 
 
 def start_hourly_stats(spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep ``<work_dir>/table`` up to date: each batch's hourly partials merged in by hour."""
-    stream = deduplicated(read_feed_stream(spark, source, max_files_per_trigger))
-    writer = snapshot_merge_writer(f"{work_dir}/table", ["hour_start"], hourly_partials, hourly_merge())
+    """Keep ``<work_dir>/table`` up to date: the hourly partials of each batch's new records merged in by hour."""
+    records = f"{work_dir}/records"
+    store = new_records_writer(records, "seq", "arrived_at")
+    merge = snapshot_merge_writer(f"{work_dir}/table", ["hour_start"], hourly_partials, hourly_merge())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        merge(read_batch(batch.sparkSession, records, batch_id, NUMBER_FEED_SCHEMA), batch_id)
+
     return (
-        stream.writeStream.foreachBatch(writer)
+        read_feed_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def _batch_path(path: str, batch_id: int) -> str:
@@ -37,6 +38,33 @@ def upsert_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def new_records_writer(path: str, key: str, arrived: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores each record once, however often and late it is delivered.
+
+    Copies of a record share their ``arrived`` time, so a batch is compared only
+    with the stored records of the days it touches (``day`` counts from 1970, in
+    UTC). A replayed batch ignores and replaces what its first attempt wrote.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(F.floor(F.unix_seconds(arrived) / 86400).cast("int"), F.lit(0))
+        fresh = batch.dropDuplicates([key]).withColumn("day", day)
+        if batch_id > 0:
+            days = [r["day"] for r in fresh.select("day").distinct().collect()]
+            schema = StructType([*fresh.schema.fields, StructField("batch_id", LongType())])
+            stored = batch.sparkSession.read.schema(schema).parquet(path)
+            earlier = stored.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+            fresh = fresh.join(earlier.select(key, "day"), [key, "day"], "left_anti").select(fresh.columns)
+        fresh.write.mode("overwrite").partitionBy("day").parquet(_batch_path(path, batch_id))
+
+    return write
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """What one batch wrote, perhaps nothing."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(_batch_path(path, batch_id))
+
+
 _COMPACTED = "_compacted"
 
 

@@ -134,3 +134,18 @@ def test_compacted_log_reads_the_same(spark, scratch):
     assert after == [(1, 11), (2, 21), (3, 30)]
     assert compact_upsert_log(spark, path, ["k"]) == 2
     assert sorted(tuple(r) for r in read_upsert_log(spark, path, ["k"]).collect()) == after
+
+
+def test_ingest_keeps_records_that_arrived_days_earlier(spark, scratch):
+    source, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    day = 86400
+    batches = [
+        [(10, stamp(3 * day), stamp(3 * day), 1), (10, stamp(3 * day), stamp(3 * day), 1)],
+        [(1, stamp(0), stamp(5), 2), (10, stamp(3 * day), stamp(3 * day), 1)],
+        [(5, stamp(day), stamp(day), None), (1, stamp(0), stamp(5), 2)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, FEED).coalesce(1).write.mode("append").parquet(source)
+        start_ingest(spark, source, work).awaitTermination()
+    table = spark.read.parquet(os.path.join(work, "table"))
+    assert sorted(r.seq for r in table.collect()) == [1, 5, 10]
