@@ -8,10 +8,11 @@ or group holding a large share of the rows adds no skew to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.integers import EXACT_SUM_TYPE, exact_mean, exact_sum
+from tessera.session import checkpoint_root
 
 
 def _group(df: DataFrame, by: list[str] | None):
@@ -39,6 +40,24 @@ def count_distinct(df: DataFrame, col: str = "value", by: list[str] | None = Non
     return _group(df, by).agg(F.count_distinct(col).alias("n_distinct"))
 
 
+def distribution(df: DataFrame, col: str = "value") -> DataFrame:
+    """Rows per distinct value with running totals: ``(<col>, n_rows, n_up_to, share_up_to)``.
+
+    Values are range-partitioned, and each task adds up its own range. Only one
+    total per range is gathered, to tell each range how many rows lie before it.
+    """
+    checkpoint_root(df.sparkSession)
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("n_rows"))
+    ranged = counts.repartitionByRange(col).withColumn("_range", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy("_range").agg(F.sum("n_rows").alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    everything = F.sum("_n").over(Window.partitionBy())
+    offsets = totals.select("_range", before.alias("_before"), everything.alias("_all"))
+    up_to = F.col("_before") + F.sum("n_rows").over(Window.partitionBy("_range").orderBy(col))
+    running = ranged.join(F.broadcast(offsets), "_range").withColumn("n_up_to", up_to)
+    return running.select(col, "n_rows", "n_up_to", (F.col("n_up_to") / F.col("_all")).alias("share_up_to"))
+
+
 def integer_aggregates(col: Column) -> list[Column]:
     """Aggregates shared by the summary jobs: count, max, exact sum, distinct count."""
     return [

@@ -45,6 +45,11 @@ def feed_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.count_distinct(tables.feed_values(spark, data_dir))
 
 
+def feed_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed value with its rows and running totals, to read percentiles from."""
+    return stats.distribution(tables.feed_values(spark, data_dir))
+
+
 def feed_rank_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows per Flajolet-Martin rank: ``(rank, n)``."""
     return sketch.fm_rank_histogram(tables.feed_values(spark, data_dir))
@@ -191,6 +196,12 @@ FEED_DISTINCT_VALUES_SQL = "SELECT DISTINCT value FROM number_feed WHERE value I
 
 FEED_COUNT_DISTINCT_SQL = "SELECT count(DISTINCT value) AS n_distinct FROM number_feed"
 
+FEED_DISTRIBUTION_SQL = """
+SELECT value, count(*) AS n_rows, sum(count(*)) OVER (ORDER BY value)::BIGINT AS n_up_to,
+       sum(count(*)) OVER (ORDER BY value) / sum(count(*)) OVER () AS share_up_to
+FROM number_feed WHERE value IS NOT NULL GROUP BY value
+"""
+
 INTEGER_RAW_DISTINCT_SQL = """
 SELECT count(DISTINCT line) AS n_distinct_raw, count(*) AS n_lines
 FROM text_lines WHERE starts_with(file, 'integers/')

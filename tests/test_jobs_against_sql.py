@@ -10,8 +10,9 @@ import os
 
 import pytest
 
-from tessera.plans import feed_jobs, graph_jobs, matrix_jobs, stats_jobs, text_jobs
+from tessera.plans import feed_jobs, graph_jobs, matrix_jobs, page_insight_jobs, stats_jobs, text_jobs
 from tessera.streaming import jobs as stream_jobs
+from tessera.streaming import text_jobs as text_stream_jobs
 from tests.support import compare, duck
 
 CASES = [
@@ -57,6 +58,7 @@ CASES = [
     (stats_jobs.feed_distinct_values, stats_jobs.FEED_DISTINCT_VALUES_SQL),
     (stats_jobs.feed_count_distinct, stats_jobs.FEED_COUNT_DISTINCT_SQL),
     (stats_jobs.integer_raw_distinct, stats_jobs.INTEGER_RAW_DISTINCT_SQL),
+    (stats_jobs.feed_distribution, stats_jobs.FEED_DISTRIBUTION_SQL),
     (stats_jobs.feed_rank_histogram, stats_jobs.FEED_RANK_HISTOGRAM_SQL),
     (stats_jobs.feed_sketch_bitmap, stats_jobs.FEED_SKETCH_BITMAP_SQL),
     (stats_jobs.feed_fm_estimate, stats_jobs.FEED_FM_ESTIMATE_SQL),
@@ -74,6 +76,8 @@ CASES = [
     (text_jobs.line_quarantine_report, text_jobs.LINE_QUARANTINE_REPORT_SQL),
     (text_jobs.text_matrix_cell_sums, text_jobs.TEXT_MATRIX_CELL_SUMS_SQL),
     (text_jobs.text_matvec_one_pass, text_jobs.TEXT_MATVEC_ONE_PASS_SQL),
+    (text_stream_jobs.text_tick_stats, text_stream_jobs.TEXT_TICK_STATS_SQL),
+    (page_insight_jobs.related_pages, page_insight_jobs.RELATED_PAGES_SQL),
     (feed_jobs.late_arrivals, feed_jobs.LATE_ARRIVALS_SQL),
     (stream_jobs.window_counts, stream_jobs.WINDOW_COUNTS_SQL),
     (stream_jobs.window_max, stream_jobs.WINDOW_MAX_SQL),
