@@ -99,6 +99,11 @@ def edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.neighbor_scores(_edges(spark, data_dir), tables.weight_vector(spark, data_dir))
 
 
+def edge_weights_map_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`edge_weights`, but edges stay where they are read while the weights are few enough to broadcast."""
+    return graph.neighbor_scores_broadcast(_edges(spark, data_dir), tables.weight_vector(spark, data_dir))
+
+
 def edge_weights_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edge with its destination's weight, failing on a destination with no weight row."""
     stored = tables.page_weights(spark, data_dir).select(

@@ -23,6 +23,7 @@ CASES = [
     (graph_jobs.normalized_weights, graph_jobs.NORMALIZED_WEIGHTS_SQL),
     (graph_jobs.weight_norm, graph_jobs.WEIGHT_NORM_SQL),
     (graph_jobs.edge_weights, graph_jobs.EDGE_WEIGHTS_SQL),
+    (graph_jobs.edge_weights_map_side, graph_jobs.EDGE_WEIGHTS_SQL),
     (graph_jobs.titled_weights, graph_jobs.TITLED_WEIGHTS_SQL),
     (graph_jobs.out_degrees, graph_jobs.OUT_DEGREES_SQL),
     (graph_jobs.in_degrees, graph_jobs.IN_DEGREES_SQL),
