@@ -44,7 +44,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their places in training sequences."""
+    """The token ids of all documents, in pieces with their places in training sequences."""
     return packing.pack_documents(docs, packing.vocabulary_path())
 
 

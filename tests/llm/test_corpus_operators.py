@@ -104,8 +104,7 @@ def test_packing_keeps_every_token(documents, corpus):
 
     path = packing.vocabulary_path()
     tokenizer = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
-    pieces = packing.tokenized_pieces(documents, path, 64, keep_ids=True).checkpoint()
-    packed = packing.pack(pieces, 64).toPandas().sort_values(["sequence_id", "offset"])
+    packed = packing.pack_documents(documents, path, 64).toPandas().sort_values(["sequence_id", "offset"])
     assert (packed.groupby("sequence_id").length.sum() <= 64).all()
     ends = packed.groupby("sequence_id").length.cumsum() - packed.length
     assert (ends == packed.offset).all()
@@ -116,6 +115,13 @@ def test_packing_keeps_every_token(documents, corpus):
         assert np.concatenate(own.ids.to_list()).tolist() == expected
 
 
+def test_pipeline_ends_with_token_ids(spark, small_dir):
+    rows = spark.createDataFrame([(1, "some words"), (2, "and more of them")], "doc_id long, text string")
+    tokenizer = packing.load_tokenizer(packing.vocabulary_path())
+    found = {r.doc_id: tokenizer.decode(r.ids[:-1]) for r in corpus_pipeline.packed(spark, rows, small_dir).collect()}
+    assert found == {1: "some words", 2: "and more of them"}
+
+
 def test_bin_completion_finds_exact_fill():
     left = np.zeros(11, dtype=np.int64)
     left[[7, 6, 4]] = 1
