@@ -1,12 +1,14 @@
 """Personal data in texts, and the words that give it away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-their form. A word that stands next to the same address or number again and
-again, and seldom anywhere else, reveals it even when the number is gone. The
-whole corpus tells which words these are: a word is revealing if it was seen
-beside one entity in at least ``MIN_CONTEXTS`` different contexts, and if at
-least the share ``MIN_DISCLOSURE`` of all its uses are beside that entity.
-Such words are marked where they stand beside it, too.
+their form. A word that shares its documents with one address or number, and is
+seldom found without it, reveals it even when the number is gone. The whole
+corpus tells which words these are: a word is revealing if at least the share
+``MIN_DISCLOSURE`` of the documents that hold it hold the entity too, if two or
+more of them are no copies of each other, and if so many joint documents are not
+to be expected by chance. Two documents are enough for an entity that is rare;
+one that stands in most documents reveals nothing by standing beside a word.
+Revealing words are marked at every place, also where the entity is absent.
 
 Positions count code points. They come from the lengths of what lies between
 matches, so that everything stays a column expression.
@@ -14,6 +16,8 @@ matches, so that everything stays a column expression.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,16 +34,20 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-WORD = r"[\p{L}\p{N}]{3,}"
-REACH = 40
-MIN_CONTEXTS = 3
+NO_WORD = r"[^\p{L}\p{N}]+"
 MIN_DISCLOSURE = 0.5
+#: Documents of which a band of ``BAND_ROWS`` smallest shingle hashes agrees are copies: at 80% common
+#: shingles all but one pair in a thousand are told, at 10% one in a hundred is taken for copies.
+SHINGLE, BANDS, BAND_ROWS = 5, 10, 3
+#: More revealing words than this are not sent to every task.
+MAX_BROADCAST_WORDS = 200_000
 SPAN = "struct<start:int,kind_no:int,end:int,value:string>"
 
 
-def find_all(text: Column, pattern: str, kind_no: int = 0) -> Column:
+def find_all(text: Column, pattern: str | Column, kind_no: int = 0) -> Column:
     """All matches, left to right, as an array of ``(start, kind_no, end, value)``."""
-    values = F.regexp_extract_all(text, F.lit(pattern), 0)
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    values = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.split(text, pattern, -1)
     before = F.transform(F.arrays_zip(between.alias("b"), values.alias("v")), lambda x: F.length(x["b"]))
 
@@ -50,7 +58,7 @@ def find_all(text: Column, pattern: str, kind_no: int = 0) -> Column:
             (end - F.length(value)).alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"), value.alias("value")
         )
 
-    return F.when(text.rlike(pattern), F.transform(values, place)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(F.rlike(text, pattern), F.transform(values, place)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def passes_luhn(value: Column) -> Column:
@@ -83,37 +91,49 @@ def spans_by_form(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def words_beside(documents: DataFrame) -> DataFrame:
-    """Words within ``REACH`` characters of a span: ``(_row, entity, start, end, word, context)``."""
-    each = documents.select("_row", "text", F.explode("spans").alias("s"))
-    first = F.greatest(F.col("s.start") - REACH, F.lit(0))
-    near = each.select(
-        "_row",
-        F.xxhash64("s.kind_no", F.lower("s.value")).alias("entity"),
-        first.alias("_first"),
-        F.substring("text", first + 1, F.col("s.end") - first + REACH).alias("_near"),
-        F.col("s.start").alias("_start"),
-        F.col("s.end").alias("_end"),
-    )
-    words = near.select("*", F.explode(find_all(F.col("_near"), WORD)).alias("w"))
-    # Words at the edge may be cut off, and words inside the span are part of it.
-    inside = (F.col("w.start") > 0) | (F.col("_first") == 0)
-    inside &= F.col("w.end") < F.length("_near")
-    start, end = F.col("_first") + F.col("w.start"), F.col("_first") + F.col("w.end")
-    apart = (end <= F.col("_start")) | (start >= F.col("_end"))
-    return words.where(inside & apart).select(
-        "_row", "entity", start.alias("start"), end.alias("end"), F.lower("w.value").alias("word"), F.xxhash64("_near").alias("context")
-    )
-
-
-def revealing_words(documents: DataFrame, beside: DataFrame) -> DataFrame:
-    """Pairs ``(entity, word)`` where the word gives the entity away."""
-    pairs = beside.groupBy("entity", "word").agg(
-        F.countDistinct("context").alias("contexts"), F.countDistinct("_row", "start").alias("together")
+def shingles_of(words: Column) -> Column:
+    """Hashes of all ``SHINGLE`` words in a row, or of all words if there are fewer."""
+    places = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE, F.lit(0)))
+    return F.transform(places, lambda i: F.xxhash64(F.slice(words, i + 1, SHINGLE)))
+
+
+def copy_bands(shingles: str) -> Column:
+    """Hashes of which copies and near copies share at least one."""
+    least = lambda seed: F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, F.lit(seed))))
+    return F.array(*(F.xxhash64(F.lit(b), *(least(b * BAND_ROWS + r) for r in range(BAND_ROWS))) for b in range(BANDS)))
+
+
+def documents_with_entities(marked: DataFrame) -> DataFrame:
+    """``(_row, entities, words, bands)`` of documents with spans; words inside spans don't count."""
+    held = marked.where(F.size("base_spans") > 0)
+    entities = F.array_distinct(F.transform("base_spans", lambda s: F.xxhash64(s["kind_no"], F.lower(s["value"]))))
+    outside = F.split(F.lower(redact(F.col("text"), F.col("base_spans"), named=False)), NO_WORD, -1)
+    held = held.select("_row", entities.alias("entities"), F.filter(outside, lambda w: w != "").alias("_words"))
+    held = held.withColumn("_shingles", shingles_of(F.col("_words"))).dropDuplicates(["_row"])
+    return held.select("_row", "entities", F.array_distinct("_words").alias("words"), copy_bands("_shingles").alias("bands"))
+
+
+def revealing_words(documents: DataFrame, held: DataFrame) -> DataFrame:
+    """Every ``word`` that gives an entity away; ``held`` comes from ``documents_with_entities``."""
+    n = max(documents.count(), 1)
+    bands = held.select("_row", F.explode("bands").alias("band"))
+    first = bands.groupBy("band").agg(F.min("_row").alias("family"))
+    families = bands.join(first, "band").groupBy("_row").agg(F.min("family").alias("family"))
+    each = held.select("_row", F.explode("entities").alias("entity")).join(families, "_row")
+    known = each.groupBy("entity").agg(F.count("*").alias("held"), F.min("family").alias("_a"), F.max("family").alias("_b"))
+    each = each.join(known.where("_a != _b").select("entity", "held"), "entity")
+    uses = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), NO_WORD, -1))).alias("word")).groupBy("word")
+    uses = uses.agg(F.count("*").alias("uses")).where("uses > 1")
+    words = held.join(each.select("_row").distinct(), "_row", "left_semi").select("_row", F.explode("words").alias("word"))
+    # Words too common for an entity go before they are paired with it.
+    rare = F.col("uses") * MIN_DISCLOSURE <= F.col("held")
+    pairs = words.join(uses, "word").join(each.withColumnRenamed("_row", "_own"), (F.col("_row") == F.col("_own")) & rare)
+    pairs = pairs.groupBy("entity", "word", "held", "uses").agg(
+        F.count("*").alias("together"), F.countDistinct("family").alias("apart")
     )
-    uses = documents.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("word")).groupBy("word").count()
-    likely = pairs.where(F.col("contexts") >= MIN_CONTEXTS).join(uses, "word")
-    return likely.where(F.col("together") >= MIN_DISCLOSURE * F.col("count")).select("entity", "word")
+    by_chance = F.col("apart") * F.log(F.lit(float(n)) / F.col("held")) < math.log(n)
+    enough = (F.col("apart") > 1) & (F.col("together") >= MIN_DISCLOSURE * F.col("uses"))
+    return pairs.where(enough & ~by_chance).select("word").distinct()
 
 
 def mark_personal_data(documents: DataFrame) -> DataFrame:
@@ -125,18 +145,29 @@ def mark_personal_data(documents: DataFrame) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     marked = documents.withColumn("base_spans", spans_by_form(F.col("text")))
     marked = marked.withColumn("_row", F.xxhash64("doc_id", "text"))
-    beside = words_beside(marked.where(F.size("base_spans") > 0).select("_row", "text", F.col("base_spans").alias("spans")))
-    beside = beside.checkpoint()
-    found = beside.join(revealing_words(documents, beside), ["entity", "word"])
-    span = F.struct("start", F.lit(len(KINDS)).alias("kind_no"), "end", F.col("word").alias("value"))
-    added = found.groupBy("_row").agg(F.collect_set(span).alias("_added"))
-    spans = F.array_sort(F.concat("base_spans", F.coalesce("_added", F.array().cast(f"array<{SPAN}>"))))
-    return marked.join(added, "_row", "left").withColumn("spans", spans).drop("_row", "_added")
-
-
-def redact(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets; overlapping spans become one."""
-    names = F.array(*map(F.lit, (*(k.upper() for k in KINDS), "REDACTED")))
+    words = revealing_words(documents, documents_with_entities(marked.select("_row", "text", "base_spans")).checkpoint()).checkpoint()
+    few = words.count() <= MAX_BROADCAST_WORDS
+    # Words as they are written, since lower case can change a word's length.
+    written_as = F.explode(F.array_distinct(F.split("text", NO_WORD, -1))).alias("_form")
+    forms = documents.select(F.xxhash64("doc_id", "text").alias("_row"), written_as)
+    forms = forms.join(F.broadcast(words) if few else words, F.lower("_form") == F.col("word"))
+    forms = forms.groupBy("_row").agg(F.array_join(F.array_sort(F.collect_set("_form")), "|").alias("_forms"))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.col("_forms"), F.lit(r")(?![\p{L}\p{N}])"))
+    apart = lambda w: ~F.exists("base_spans", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))
+    added = F.transform(
+        F.filter(find_all(F.col("text"), pattern, len(KINDS)), apart),
+        lambda w: w.withField("value", F.lower(w["value"])),
+    )
+    spans = F.when(F.col("_forms").isNull(), F.col("base_spans")).otherwise(F.array_sort(F.concat("base_spans", added)))
+    return marked.join(forms, "_row", "left").withColumn("spans", spans).drop("_row", "_forms")
+
+
+def redact(text: Column, spans: Column, named: bool = True) -> Column:
+    """``text`` with each span replaced by its kind in brackets; overlapping spans become one.
+
+    Without ``named`` the brackets stay empty.
+    """
+    names = F.array(*(F.lit(k.upper() if named else "") for k in (*KINDS, "redacted")))
 
     def step(done: Column, s: Column) -> Column:
         kept = F.concat(done["text"], F.substring(text, done["upto"] + 1, s["start"] - done["upto"]), F.lit("["))

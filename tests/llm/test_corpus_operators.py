@@ -99,6 +99,20 @@ def test_words_beside_one_entity_reveal_it(spark):
     assert {r.doc_id: r.s for r in spans}[0] == "term:10:15,email:19:37"
 
 
+def test_revealing_words_are_marked_everywhere(spark):
+    """The names and addresses are made up for the test."""
+    rng = random.Random(8)
+    common = sentence(rng, 40).split()
+    filler = lambda n: " ".join(rng.choices(common, k=n))
+    texts = [f"Xu {filler(60)} xu9@example.org {filler(20)}" for _ in range(2)]
+    copied = f"{filler(60)} solitary words near ann@example.org {filler(60)}"
+    texts += [f"{filler(30)} XU, again xu", copied, copied + " end", *(filler(50) for _ in range(40))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in personal_data.mark_personal_data(rows).collect()}
+    terms = {i: [texts[i][s.start : s.end] for s in r.spans if s.kind_no == len(personal_data.KINDS)] for i, r in found.items()}
+    assert {i: t for i, t in terms.items() if t} == {0: ["Xu"], 1: ["Xu"], 2: ["XU", "xu"]}
+
+
 def test_packing_keeps_every_token(documents, corpus):
     from tokenizers import Tokenizer
 
