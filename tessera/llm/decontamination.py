@@ -2,9 +2,10 @@
 
 Texts become templates: numbers, names and units of measure turn into typed
 placeholders. Windows of template words are hashed and joined with those of the
-benchmark items. A window counts if the values behind its placeholders can be
-translated one to one: where the item repeats a value, the document must repeat
-its own. A document holds an item if it has a large enough share of the item's
+benchmark items. Matched windows that follow each other as in the item form a passage. Its
+windows count if the values behind all their placeholders can be translated one
+to one: where the item repeats a value, the passage must repeat its own. A
+document holds an item if such passages have a large enough share of the item's
 windows.
 
 Windows of documents are first tested against a bit table of the benchmark's
@@ -15,6 +16,8 @@ are shuffled for the join.
 from __future__ import annotations
 
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,9 +59,10 @@ def template(text: str | None) -> tuple[list[str], dict[str, list[str]]]:
 
 
 def windows(rows: DataFrame, key: str, table: np.ndarray | None = None) -> DataFrame:
-    """Distinct windows ``(key, hash, slots)`` of the texts in ``rows``.
+    """Windows ``(key, hash, place, slots)`` of the texts in ``rows``, each at every place.
 
-    ``slots`` holds the values of the window's placeholders. Windows with more
+    ``place`` counts words from a start that differs between texts, and ``slots``
+    holds the values of the window's placeholders. Windows with more
     placeholders than words are left out, as are those absent from the bit ``table``.
     """
 
@@ -80,15 +84,45 @@ def windows(rows: DataFrame, key: str, table: np.ndarray | None = None) -> DataF
                     continue
                 held = {kind: iter(v) for kind, v in values.items()}
                 slots = [next(held[t]).lower() if t in held else None for t in tokens]
-                at = at[np.unique(hashes[at], return_index=True)[1]]
+                start = zlib.crc32(text.encode("utf-8", "replace")) << 30
                 for i in at:
                     own_slots = [s for s in slots[i : i + WINDOW] if s is not None]
                     if 2 * len(own_slots) <= WINDOW:
-                        found.append((own, hashes[i].astype(np.int64), own_slots))
-            yield pd.DataFrame(found, columns=[key, "hash", "slots"])
+                        found.append((own, hashes[i].astype(np.int64), start + int(i), own_slots))
+            yield pd.DataFrame(found, columns=[key, "hash", "place", "slots"])
 
     kept = rows.select(key, "text").where(F.col(key).isNotNull())
-    return kept.mapInPandas(cut, f"{key} long, hash long, slots array<string>")
+    return kept.mapInPandas(cut, f"{key} long, hash long, place long, slots array<string>")
+
+
+def translates(pairs: set[tuple[str, str]]) -> bool:
+    """Whether pairs of values map one to one. A name that runs on beyond the copied part is the same name."""
+    pairs = {(a, a if f"{b} ".startswith(f"{a} ") or f"{a} ".startswith(f"{b} ") else b) for a, b in pairs}
+    return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+
+
+def consistent_windows(matches: list[tuple[int, int, int, list[str], list[str]]], item_windows: int) -> int:
+    """How many different windows of an item stand in passages whose values translate one to one.
+
+    ``matches`` holds ``(place, item_place, hash, slots, item_slots)``. A window
+    that the item repeats is taken where most of its neighbours match, and a
+    passage ends where the text leaves the item's order by half its length.
+    """
+    common = Counter(place - there for place, there, *_ in matches)
+    best: dict[int, tuple] = {}
+    for match in matches:
+        rank = (common[match[0] - match[1]], match[1])
+        if match[0] not in best or rank > best[match[0]][0]:
+            best[match[0]] = (rank, match)
+    passages, last = [], None
+    for place in sorted(best):
+        _, there, code, slots, item_slots = best[place][1]
+        if last is None or abs(place - there - last) > max(WINDOW, item_windows // 2):
+            passages.append((set(), set()))
+        last = place - there
+        passages[-1][0].add(code)
+        passages[-1][1].update(zip(item_slots, slots))
+    return len(set().union(*(codes for codes, pairs in passages if translates(pairs))))
 
 
 def find_items(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -99,17 +133,23 @@ def find_items(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
     Rows that repeat an id add to the same windows.
     """
     checkpoint_root(documents.sparkSession)
-    items = windows(benchmark, "item_id").dropDuplicates(["item_id", "hash"]).checkpoint()
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("_all"))
+    items = windows(benchmark, "item_id").dropDuplicates(["item_id", "place"]).checkpoint()
+    sizes = items.groupBy("item_id").agg(F.countDistinct("hash").alias("_all"))
     found = windows(documents, "doc_id", bit_table.build(items, "hash", TABLE_BITS))
-    pairs = F.arrays_zip(F.col("slots"), F.col("_values"))
-    one_to_one = (F.size(F.array_distinct(pairs)) == F.size(F.array_distinct("slots"))) & (
-        F.size(F.array_distinct(pairs)) == F.size(F.array_distinct("_values"))
-    )
-    matched = found.join(items.withColumnRenamed("slots", "_values"), "hash").where(one_to_one)
-    counts = matched.groupBy("doc_id", "item_id").agg(F.countDistinct("hash").alias("n_windows"))
-    share = F.col("n_windows") / F.col("_all")
-    return counts.join(sizes, "item_id").where(share >= min_share).select("doc_id", "item_id", "n_windows", share.alias("share"))
+    there = items.select("item_id", "hash", F.col("place").alias("_there"), F.col("slots").alias("_values"))
+    match = F.struct("place", "_there", "hash", "slots", "_values")
+    pairs = found.join(there, "hash").groupBy("doc_id", "item_id").agg(F.collect_list(match).alias("_matches")).join(sizes, "item_id")
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            matches = [[(m["place"], m["_there"], m["hash"], m["slots"], m["_values"]) for m in own] for own in batch["_matches"]]
+            n = [consistent_windows(own, size) for own, size in zip(matches, batch["_all"])]
+            yield batch[["doc_id", "item_id"]].assign(n_windows=n, share=np.array(n, dtype=float) / batch["_all"])
+
+    # Only items with enough matched windows, consistent or not, are looked at more closely.
+    likely = pairs.where(F.size(F.array_distinct("_matches.hash")) / F.col("_all") >= min_share)
+    judged = likely.mapInPandas(judge, "doc_id long, item_id long, n_windows long, share double")
+    return judged.where(F.col("share") >= min_share)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

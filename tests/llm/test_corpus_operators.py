@@ -203,10 +203,11 @@ def test_reworded_benchmark_items(spark):
         None,
         "",
     ]
+    texts.append(f"{texts[1]} Next. {texts[0]}")
     rows = spark.createDataFrame([(i, f"Before. {t} After." if t else t, 1) for i, t in enumerate(texts)], "doc_id long, text string, hash int")
     found = decontamination.find_items(rows, spark.createDataFrame([(5, item), (6, None)], "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id) for r in found if r.share > 0.9} == {(0, 5)}
-    assert 2 not in {r.doc_id for r in found}
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 5), (5, 5)}
+    assert all(r.share > 0.9 for r in found)
 
 
 def test_url_rules_and_hosts(spark):
