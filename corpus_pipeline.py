@@ -17,10 +17,12 @@ from tessera.sources.tables import read_table
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
-    profiles = language_id.fit_profiles(docs)
+    """Documents whose language can be told; those without a letter or unlike every known language go."""
+    profiles = language_id.fit_profiles(docs).cache()
     language = language_id.language_of(F.col("text"), profiles)
-    return docs.where(language["lang"] != language_id.UNDETERMINED)
+    fits = language["score"] >= language_id.least_score(docs, profiles)
+    profiles.unpersist()
+    return docs.where((language["lang"] != language_id.UNDETERMINED) & fits)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ from tessera.sources.tables import read_table
 
 PROFILE_SIZE = 300
 UNDETERMINED = "und"
+#: A text fits no profile if it scores less than this share of what labelled texts usually score.
+MIN_FIT = 1 / 3
 _CODE_BITS = 21  # every Unicode code point fits
 
 
@@ -115,6 +117,13 @@ def language_of(text: Column, profiles: DataFrame, size: int = PROFILE_SIZE) ->
     return identify(text)
 
 
+def least_score(labelled: DataFrame, profiles: DataFrame) -> float:
+    """The score below which a text fits none of ``profiles``, from the scores of ``labelled (text, lang)``."""
+    scores = labelled.where("lang is not null").select(language_of(F.col("text"), profiles).alias("found"))
+    usual = scores.where(F.col("found.lang") != UNDETERMINED).agg(F.percentile_approx("found.score", 0.5)).first()[0]
+    return MIN_FIT * (usual or 0.0)
+
+
 def identify_languages(documents: DataFrame, profiles: DataFrame) -> DataFrame:
     """``documents`` with the column ``language``, a struct ``(lang, score)``."""
     return documents.withColumn("language", language_of(F.col("text"), profiles))

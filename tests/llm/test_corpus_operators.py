@@ -151,6 +151,16 @@ def test_language_profiles(spark):
     assert [r.language.lang for r in found] == ["aa", "bb", "und", "und", "und"]
 
 
+def test_pipeline_rejects_unknown_languages(spark, small_dir):
+    known = spark.read.parquet(f"{small_dir}/documents.parquet")
+    # Made up for the test: scripts and letters that no labelled document uses.
+    odd = [(-1, "Привет, как дела сегодня"), (-2, "这是一个测试文本"), (-3, "xkq zzvw qqpl mnbv")]
+    rows = known.unionByName(spark.createDataFrame(odd, "doc_id long, text string"), allowMissingColumns=True)
+    kept = corpus_pipeline.with_known_language(spark, rows, small_dir)
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() == known.count()
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(6)
     bad = lambda i: i % 5 == 0
