@@ -126,13 +126,13 @@ def test_packing_keeps_every_token(documents, corpus):
     texts = {r[0]: r[1] for r in corpus}
     for doc_id, own in packed.drop_duplicates(["doc_id", "piece"]).sort_values("piece").groupby("doc_id"):
         expected = [*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 0]
-        assert np.concatenate(own.ids.to_list()).tolist() == expected
+        assert np.frombuffer(b"".join(own.ids), "<u4").tolist() == expected
 
 
 def test_pipeline_ends_with_token_ids(spark, small_dir):
     rows = spark.createDataFrame([(1, "some words"), (2, "and more of them")], "doc_id long, text string")
     tokenizer = packing.load_tokenizer(packing.vocabulary_path())
-    found = {r.doc_id: tokenizer.decode(r.ids[:-1]) for r in corpus_pipeline.packed(spark, rows, small_dir).collect()}
+    found = {r.doc_id: tokenizer.decode(np.frombuffer(r.ids, "<u4")[:-1].tolist()) for r in corpus_pipeline.packed(spark, rows, small_dir).collect()}
     assert found == {1: "some words", 2: "and more of them"}
 
 
