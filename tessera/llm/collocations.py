@@ -1,6 +1,6 @@
 """Phrases whose words stand together far more often than their frequencies explain.
 
-Tasks count phrases in buffers of some million words. A buffer ranks its words by
+Tasks count phrases in buffers of half a million words. A buffer ranks its words by
 frequency, which splits the table of all pairs into square tiles: the tiles of
 frequent words fill up and are counted by address in a dense array; in the rest
 few cells are used, and those are sorted and run-length coded. For longer
@@ -36,7 +36,7 @@ SHARE_OF_LONGER = 50
 BEST = 2000
 UNKNOWN_LANGUAGE = "und"
 
-BUFFER_WORDS = 2_000_000
+BUFFER_WORDS = 500_000
 #: Side of a tile, and how many pairs for each of its cells make it worth a dense array.
 TILE, DENSE = 1024, 1 / 8
 #: Bits for each frequent phrase, up to the largest table that goes to every task. A fuller table costs work, no result.
