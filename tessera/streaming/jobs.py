@@ -6,11 +6,9 @@ data present and stops, and starting the same job again on the same work
 folder resumes from its checkpoint. Each ``(spark, data_dir)`` job runs to
 completion and returns the sink table as a DataFrame.
 
-Window results cover every row: no watermark is set on event time, so late
-rows still update their windows (the window state grows with the time span
-of the feed, not with its volume). :func:`window_max_append` is the
-exception by design: it holds windows back until a watermark closes them
-and then appends them once.
+Window results cover every row: late rows are merged into the stored windows,
+however late they are. :func:`window_max_append` is the exception by design: it
+holds windows back until a watermark closes them and then appends them once.
 """
 
 from __future__ import annotations
@@ -19,28 +17,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions.integers import EXACT_SUM_TYPE
+from tessera.functions.integers import EXACT_SUM_TYPE, exact_mean
 from tessera.functions.sketch import fm_bitmap, fm_estimate_from_bitmap
 from tessera.plans.stats_jobs import utc_hour
 from tessera.session import new_work_dir
 from tessera.sources.tables import NUMBER_FEED_SCHEMA, table_path
-from tessera.streaming.sinks import (
-    read_latest_snapshot,
-    read_upsert_log,
-    new_records_writer,
-    read_batch,
-    snapshot_merge_writer,
-    start_update_stream,
-)
+from tessera.streaming.keyed_table import day_part, merge_writer, read_keyed_table
+from tessera.streaming.sinks import new_records_writer, read_batch, read_upsert_log, start_update_stream
 from tessera.streaming.sources import number_feed_stream, read_feed_stream
 from tessera.streaming.windows import (
+    MERGES,
     PANE,
     approx_distinct_state,
     count_rows,
     finish_value_stats,
     flatten_window,
+    merged_values,
     pane_windows,
-    value_aggregates,
+    value_windows,
     windowed,
 )
 
@@ -51,47 +45,42 @@ APPEND_WATERMARK = "7 hours"
 
 # ---------------------------------------------------------------- window statistics
 
+WINDOW = ["window_start", "window_end"]
 
-def start_window_aggregation(
-    stream: DataFrame, aggregates: list[Column], work_dir: str, watermark: str | None = None
-) -> StreamingQuery:
-    """Aggregate ``stream`` per sliding window into the upsert log under ``work_dir``."""
-    agg = windowed(stream, watermark=watermark).agg(*aggregates)
-    return start_update_stream(agg, f"{work_dir}/sink", f"{work_dir}/checkpoint")
 
+def start_window_table(stream: DataFrame, names: tuple[str, ...], work_dir: str) -> StreamingQuery:
+    """Keep the named aggregates of every sliding window in the keyed table ``<work_dir>/windows``.
 
-def read_window_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The current window rows of a window sink, ``window_start`` and ``window_end`` flattened."""
-    return flatten_window(read_upsert_log(spark, f"{work_dir}/sink", ["window"]))
+    The table is split by day. A batch rewrites the days it touches and no other
+    state is kept, so rows of any age correct their windows and a long-running
+    stream stays as light as a new one.
+    """
+    write = merge_writer(
+        f"{work_dir}/windows", WINDOW, day_part(F.col("window_start")),
+        lambda batch: value_windows(batch, *names), merged_values(*names),
+    )
+    query = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint")
+    return query.trigger(availableNow=True).start()
 
 
-def _run_windows(spark: SparkSession, stream: DataFrame, aggregates: list[Column], work_dir: str) -> DataFrame:
-    start_window_aggregation(stream, aggregates, work_dir).awaitTermination()
-    return read_window_table(spark, work_dir)
+def _run_windows(spark: SparkSession, stream: DataFrame, names: tuple[str, ...], work_dir: str) -> DataFrame:
+    start_window_table(stream, names, work_dir).awaitTermination()
+    return read_keyed_table(spark, f"{work_dir}/windows")
 
 
-def start_window_stats(
-    spark: SparkSession,
-    source: str,
-    work_dir: str,
-    max_files_per_trigger: int | None = None,
-    watermark: str | None = None,
-) -> StreamingQuery:
+def start_window_stats(spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the window statistics stream from feed files at ``source``.
 
-    Restarting with the same ``work_dir`` resumes from the checkpoint, and
-    the sink keeps exactly one current row per window. A ``watermark``
-    (e.g. ``"6 hours"``) bounds the window state for long-running feeds at
-    the price of dropping rows later than it; by default every row counts.
+    Restarting with the same ``work_dir`` resumes from the checkpoint, and the
+    table keeps exactly one row per window. Every row counts, however late.
     """
-    stream = read_feed_stream(spark, source, max_files_per_trigger)
-    return start_window_aggregation(stream, value_aggregates(), work_dir, watermark)
+    return start_window_table(read_feed_stream(spark, source, max_files_per_trigger), tuple(MERGES), work_dir)
 
 
 def window_stats_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    """``(window_start, window_end, max_value, mean_value, fm_estimate)`` from a stats sink."""
-    stats = finish_value_stats(read_window_table(spark, work_dir))
-    return stats.select("window_start", "window_end", "max_value", "mean_value", "fm_estimate")
+    """``(window_start, window_end, max_value, mean_value, fm_estimate)`` from a stats table."""
+    stats = finish_value_stats(read_keyed_table(spark, f"{work_dir}/windows"))
+    return stats.select(*WINDOW, "max_value", "mean_value", "fm_estimate")
 
 
 def window_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -110,26 +99,25 @@ def _run_panes(spark: SparkSession, stream: DataFrame, aggregates: list[Column],
     return read_upsert_log(spark, f"{work_dir}/sink", ["pane", *keys])
 
 
-def _value_windows(spark: SparkSession, data_dir: str, job: str, work_dir: str | None) -> DataFrame:
-    work_dir = work_dir or new_work_dir(spark, job)
-    rows = _run_windows(spark, number_feed_stream(spark, data_dir), value_aggregates(), work_dir)
-    return finish_value_stats(rows)
+def _feed_windows(spark: SparkSession, data_dir: str, names: tuple[str, ...], job: str, work_dir: str | None) -> DataFrame:
+    return _run_windows(spark, number_feed_stream(spark, data_dir), names, work_dir or new_work_dir(spark, job))
 
 
 def window_max(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Largest value per window: ``(window_start, window_end, max_value)``."""
-    return _value_windows(spark, data_dir, "window_max", work_dir).select("window_start", "window_end", "max_value")
+    return _feed_windows(spark, data_dir, ("max_value",), "window_max", work_dir)
 
 
 def window_mean(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Exact mean per window: ``(window_start, window_end, mean_value)``."""
-    return _value_windows(spark, data_dir, "window_mean", work_dir).select("window_start", "window_end", "mean_value")
+    sums = _feed_windows(spark, data_dir, ("n_values", "sum_value"), "window_mean", work_dir)
+    return sums.select(*WINDOW, exact_mean(F.col("sum_value"), F.col("n_values")).alias("mean_value"))
 
 
 def window_fm(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Sketch and estimate per window: ``(window_start, window_end, bitmap, fm_estimate)``."""
-    stats = _value_windows(spark, data_dir, "window_fm", work_dir)
-    return stats.select("window_start", "window_end", "bitmap", "fm_estimate")
+    sketches = _feed_windows(spark, data_dir, ("bitmap",), "window_fm", work_dir)
+    return sketches.withColumn("fm_estimate", fm_estimate_from_bitmap(F.col("bitmap")))
 
 
 def window_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -236,8 +224,9 @@ def dedup_window_stats(spark: SparkSession, data_dir: str, work_dir: str | None
     start_ingest(spark, table_path(data_dir, "number_feed"), f"{work_dir}/clean").awaitTermination()
     table = spark.readStream.schema(NUMBER_FEED_SCHEMA).option("recursiveFileLookup", True)
     clean = table.parquet(f"{work_dir}/clean/table")
-    rows = _run_windows(spark, clean, value_aggregates(), f"{work_dir}/windows")
-    return finish_value_stats(rows).select("window_start", "window_end", "n_values", "max_value", "mean_value")
+    rows = _run_windows(spark, clean, ("n_values", "max_value", "sum_value"), f"{work_dir}/windows")
+    mean = exact_mean(F.col("sum_value"), F.col("n_values"))
+    return rows.select(*WINDOW, "n_values", "max_value", mean.alias("mean_value"))
 
 
 # ---------------------------------------------------------------- incremental hourly table
@@ -258,21 +247,12 @@ def hourly_partials(batch: DataFrame) -> DataFrame:
     )
 
 
-def hourly_merge() -> list[Column]:
-    """Aggregates that combine hourly partials of one hour."""
-    return [
-        F.sum("n_values").cast("bigint").alias("n_values"),
-        F.sum("sum_value").cast(EXACT_SUM_TYPE).alias("sum_value"),
-        F.max("max_value").alias("max_value"),
-        F.bit_or("bitmap").alias("bitmap"),
-    ]
-
-
 def start_hourly_stats(spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``<work_dir>/table`` up to date: the hourly partials of each batch's new records merged in by hour."""
     records = f"{work_dir}/records"
     store = new_records_writer(records, "seq", "arrived_at")
-    merge = snapshot_merge_writer(f"{work_dir}/table", ["hour_start"], hourly_partials, hourly_merge())
+    day = day_part(F.col("hour_start"))
+    merge = merge_writer(f"{work_dir}/table", ["hour_start"], day, hourly_partials, merged_values(*MERGES))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store(batch, batch_id)
@@ -289,9 +269,8 @@ def start_hourly_stats(spark: SparkSession, source: str, work_dir: str, max_file
 
 def hourly_stats_table(spark: SparkSession, work_dir: str) -> DataFrame:
     """The stored hourly table: ``(hour_start, n_values, sum_value, max_value, bitmap)``."""
-    return read_latest_snapshot(spark, f"{work_dir}/table").select(
-        "hour_start", "n_values", "sum_value", "max_value", "bitmap"
-    )
+    columns = ["hour_start", "n_values", "sum_value", "max_value", "bitmap"]
+    return read_keyed_table(spark, f"{work_dir}/table").select(columns)
 
 
 def integer_stats_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -9,17 +9,17 @@ earlier attempt and no batch is ever counted twice.
                  ``batch_id=<id>``; a reader keeps the newest version of
                  every key. Suits update-mode aggregations, whose rows carry
                  the full current value of their key.
-``snapshots``    each batch folds its partial aggregates into the previous
-                 snapshot and writes ``version=<id>``; a reader takes the
-                 newest version. Suits small keyed tables merged from
-                 per-batch partial results.
+``records``      each batch stores the records that no earlier one stored.
+
+Results merged from the partial results of batches are kept in keyed tables,
+see ``keyed_table``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -48,7 +48,8 @@ def new_records_writer(path: str, key: str, arrived: str) -> Callable[[DataFrame
 
     def write(batch: DataFrame, batch_id: int) -> None:
         day = F.coalesce(F.floor(F.unix_seconds(arrived) / 86400).cast("int"), F.lit(0))
-        fresh = batch.dropDuplicates([key]).withColumn("day", day)
+        # Read once; the days and the records themselves are both taken from it.
+        fresh = delivered = batch.dropDuplicates([key]).withColumn("day", day).persist()
         if batch_id > 0:
             days = [r["day"] for r in fresh.select("day").distinct().collect()]
             schema = StructType([*fresh.schema.fields, StructField("batch_id", LongType())])
@@ -56,6 +57,7 @@ def new_records_writer(path: str, key: str, arrived: str) -> Callable[[DataFrame
             earlier = stored.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
             fresh = fresh.join(earlier.select(key, "day"), [key, "day"], "left_anti").select(fresh.columns)
         fresh.write.mode("overwrite").partitionBy("day").parquet(_batch_path(path, batch_id))
+        delivered.unpersist()
 
     return write
 
@@ -134,36 +136,3 @@ def start_update_stream(
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def _version_path(path: str, version: int) -> str:
-    return f"{path}/version={version}"
-
-
-def snapshot_merge_writer(
-    path: str, keys: list[str], partials: Callable[[DataFrame], DataFrame], merge: list[Column]
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging each batch into a versioned snapshot table.
-
-    ``partials`` turns a batch into per-key partial aggregates; ``merge``
-    lists the aggregates that combine partials of one key (sums, maxima, ORs)
-    and must name their outputs like the partial columns. Batch ``b`` reads
-    snapshot ``b - 1``, merges, and writes snapshot ``b``; a replay of ``b``
-    rewrites the same snapshot from the same inputs.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = partials(batch)
-        if batch_id > 0:
-            previous = batch.sparkSession.read.parquet(_version_path(path, batch_id - 1))
-            fresh = previous.select(*fresh.columns).unionByName(fresh)
-        merged = fresh.groupBy(*keys).agg(*merge)
-        merged.write.mode("overwrite").parquet(_version_path(path, batch_id))
-
-    return write
-
-
-def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a snapshot table written by :func:`snapshot_merge_writer`."""
-    versions = spark.read.parquet(path)
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == latest).drop("version")

@@ -59,6 +59,31 @@ def value_aggregates(value: str = "value") -> list[Column]:
     ]
 
 
+#: Aggregates that combine partial results of one window, hour or other key.
+MERGES = {
+    "n_values": lambda c: F.sum(c).cast("bigint"),
+    "max_value": F.max,
+    "sum_value": lambda c: F.sum(c).cast(EXACT_SUM_TYPE),
+    "bitmap": F.bit_or,
+}
+
+
+def merged_values(*names: str) -> list[Column]:
+    """Aggregates that merge the named columns of :func:`value_aggregates`."""
+    return [MERGES[name](F.col(name)).alias(name) for name in names]
+
+
+def value_windows(batch: DataFrame, *names: str) -> DataFrame:
+    """The named aggregates of a batch's non-null values in each sliding window that holds one.
+
+    Rows are added up by second first, so only one row a second is repeated for
+    the windows it lies in.
+    """
+    own = [a for name, a in zip(MERGES, value_aggregates()) if name in names]
+    panes = batch.where("value is not null").groupBy(F.window("ts", PANE).alias("pane")).agg(*own)
+    return pane_windows(panes).groupBy("window_start", "window_end").agg(*merged_values(*names))
+
+
 def approx_distinct_state(value: str = "value", lg_k: int = DEFAULT_HLL_LG_K) -> Column:
     """A mergeable HyperLogLog sketch of the window's values."""
     return F.hll_sketch_agg(F.col(value), lg_k).alias("hll")
