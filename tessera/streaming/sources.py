@@ -1,8 +1,9 @@
-"""Streaming sources for the integer feed."""
+"""Streaming sources: the integer feed, and text files that land in a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.sources.tables import NUMBER_FEED_SCHEMA, table_path
 
@@ -38,3 +39,23 @@ def read_feed_stream(
 def number_feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The ``number_feed`` table of ``data_dir`` read as a stream."""
     return read_feed_stream(spark, table_path(data_dir, "number_feed"), max_files_per_trigger)
+
+
+def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of text files that land in ``folder``, as a stream ``(file, arrived_at, line)``.
+
+    ``file`` is the path within ``folder``, and ``arrived_at`` the time the file
+    was written. A file may be delivered in pieces: those in a folder
+    ``file=<name>``, as Spark's partitioned writers lay them out, all belong to
+    the file ``<name>``. Only a line feed ends a line.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True).option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    within = F.substring_index(path, folder.rstrip("/").rpartition("/")[2] + "/", -1)
+    # A folder's name is escaped once more than its path.
+    delivered = F.regexp_extract(path, "/file=([^/]*)/[^/]*$", 1)
+    file = F.when(delivered != "", F.url_decode(F.replace(delivered, F.lit("+"), F.lit("%2B")))).otherwise(within)
+    lines = reader.text(folder)
+    return lines.select(file.alias("file"), F.col("_metadata.file_modification_time").alias("arrived_at"), F.col("value").alias("line"))
