@@ -14,6 +14,8 @@ for large data.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,3 +77,17 @@ def lowest_unset_bit(bitmap: Column, bits: int = DEFAULT_BITS) -> Column:
 def fm_estimate_from_bitmap(bitmap: Column, bits: int = DEFAULT_BITS) -> Column:
     """The Flajolet-Martin estimate ``2^R / PHI`` of a sketch bitmap."""
     return F.pow(F.lit(2.0), lowest_unset_bit(bitmap, bits)) / F.lit(PHI)
+
+
+def averaged_fm_estimate(rank_sum: Column, used: Column, buckets: int) -> Column:
+    """Distinct count from ``buckets`` bitmaps among which the values are dealt by hash.
+
+    ``rank_sum`` adds up the bitmaps' lowest unset bits and ``used`` counts the
+    bitmaps with any bit. The mean rank gives ``buckets / PHI * 2^mean``, with the
+    correction of Scheuermann and Mauve (2007) for small counts. Below three
+    values for each bitmap, the number of empty ones tells the count better.
+    """
+    mean = rank_sum / F.lit(buckets)
+    by_rank = F.lit(buckets / PHI) * (F.pow(F.lit(2.0), mean) - F.pow(F.lit(2.0), mean * F.lit(-1.75)))
+    by_empty = F.lit(float(buckets)) * F.log(F.lit(float(buckets)) / (F.lit(buckets) - used))
+    return F.when(used < buckets * (1 - math.exp(-3)), by_empty).otherwise(by_rank)

@@ -6,7 +6,10 @@ grouped sum: Spark aggregates partially on the map side, so a hot shared
 index costs one partial row per task and output cell, not one per product.
 
 A side is broadcast only after its row count has been checked against a
-bound; beyond the bound the same product runs as a shuffle join.
+bound; beyond the bound the same product runs as a shuffle join. There, an index
+that holds a large share of all cells would keep one task busy long after the
+others. The cells of such an index are dealt over a grid: its left cells to the
+rows, its right cells to the columns, so that each pair still meets in one place.
 """
 
 from __future__ import annotations
@@ -14,9 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import shuffle_partitions
+
 # Right operands up to this many cells are broadcast in the one-pass product.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# An index is heavy if one side holds more cells of it than this share of what a
+# task gets on average, and no fewer than the second number.
+HEAVY_SHARE = 1 / 8
+LEAST_HEAVY_CELLS = 100_000
+
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; each task sends only its count."""
@@ -79,11 +89,43 @@ def zero_fill(vector: DataFrame, domain: DataFrame, keys: list[str], value_col:
     )
 
 
+def deal_heavy_keys(left: DataFrame, right: DataFrame, key: str, least: int = LEAST_HEAVY_CELLS) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join on ``key`` with columns that spread heavy keys over several tasks.
+
+    Returns the sides and the columns to join them on, which match the same pairs
+    of rows as ``key`` alone. A heavy key gets a grid with enough rows and columns
+    for either side's cells; each left row is repeated for the columns and each
+    right row for the rows of its grid. The list of heavy keys is short, as each
+    holds a fixed share of a task's cells.
+    """
+    spark = left.sparkSession
+    total = left.count() + right.count()
+    limit = max(least, int(total / shuffle_partitions(spark) * HEAVY_SHARE))
+    if total <= limit:
+        return left, right, [key]
+    sides = left.select(key, F.lit(1).alias("l"), F.lit(0).alias("r")).union(right.select(key, F.lit(0), F.lit(1)))
+    counts = sides.groupBy(key).agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+    heavy = counts.where((F.greatest("l", "r") > limit) & (F.least("l", "r") > 0))
+    grid = {row[key]: (-(-row["l"] // limit), -(-row["r"] // limit)) for row in heavy.collect()}
+    if not grid:
+        return left, right, [key]
+    sizes = spark.createDataFrame([(k, *size) for k, size in grid.items()], f"`{key}` {dict(left.dtypes)[key]}, _rows int, _columns int")
+
+    def dealt(side: DataFrame, own: str, own_size: str, other: str, other_size: str) -> DataFrame:
+        place = F.pmod(F.xxhash64(*side.columns), F.coalesce(own_size, F.lit(1)))
+        repeats = F.explode(F.sequence(F.lit(0), F.coalesce(other_size, F.lit(1)) - 1))
+        placed = side.join(F.broadcast(sizes), key, "left").withColumn(own, place.cast("int")).withColumn(other, repeats)
+        return placed.drop("_rows", "_columns")
+
+    return dealt(left, "_row", "_rows", "_column", "_columns"), dealt(right, "_column", "_columns", "_row", "_rows"), [key, "_row", "_column"]
+
+
 def partial_products(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every product ``left(i, j) * right(j, k)`` as ``(i, j=k, value)`` before summing."""
     l = left.select(F.col("i"), F.col("j").alias("_s"), F.col("value").alias("_a"))
     r = right.select(F.col("i").alias("_s"), F.col("j").alias("_k"), F.col("value").alias("_b"))
-    return l.join(r, "_s").select("i", F.col("_k").alias("j"), (F.col("_a") * F.col("_b")).alias("value"))
+    l, r, on = deal_heavy_keys(l, r, "_s")
+    return l.join(r, on).select("i", F.col("_k").alias("j"), (F.col("_a") * F.col("_b")).alias("value"))
 
 
 def _product_sums(left: DataFrame, right: DataFrame, broadcast_right: bool) -> DataFrame:
@@ -98,10 +140,13 @@ def _product_sums(left: DataFrame, right: DataFrame, broadcast_right: bool) -> D
     r = sum_by_key(right, ["i", "j"]).select(
         F.col("i").alias("_s"), F.col("j").alias("_k"), F.col("value").alias("_b")
     )
+    on = ["_s"]
     if broadcast_right:
         r = F.broadcast(r)
+    else:
+        l, r, on = deal_heavy_keys(l, r, "_s")
     return (
-        l.join(r, "_s")
+        l.join(r, on)
         .groupBy("i", F.col("_k").alias("j"))
         .agg(F.sum(F.col("_a") * F.col("_b")).alias("value"))
     )

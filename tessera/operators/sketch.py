@@ -8,6 +8,10 @@
 
 The bitmap of a union of inputs is the OR of their bitmaps, so per-group
 sketches roll up with ``bit_or``.
+
+One bitmap can be off by a factor of two. For close estimates, values are dealt
+among many bitmaps by hash, and their ranks are averaged; such a sketch is a table
+with one row for each bitmap in use, and it merges in the same way.
 """
 
 from __future__ import annotations
@@ -19,9 +23,11 @@ from tessera.functions.sketch import (
     DEFAULT_BITS,
     MAX_HASHED_BITS,
     alternative_hash,
+    averaged_fm_estimate,
     fm_bitmap,
     fm_estimate_from_bitmap,
     hash64,
+    lowest_unset_bit,
     rho,
 )
 
@@ -29,6 +35,11 @@ from tessera.functions.sketch import (
 # 2^14 registers give a relative standard error near 0.8%.
 DEFAULT_HLL_LG_K = 14
 
+# Bitmaps of an averaged sketch, as a power of two: 2^14 give a standard error of
+# 1 percent at most. The hash bits left are enough for 2^54 distinct values.
+LG_BUCKETS = 14
+BUCKET_BITS = 40
+
 
 def hashed(col: Column, hash: str = "identity") -> Column:
     """Sketch input for ``col`` under the named hash."""
@@ -84,6 +95,31 @@ def hashed_fm_estimate(
     return fm_estimate(df, col, by, bits, "xxhash64")
 
 
+def averaged_sketch(df: DataFrame, col: str = "value", by: list[str] | None = None, lg_buckets: int = LG_BUCKETS) -> DataFrame:
+    """``(*by, bucket, bitmap)``: the bitmaps of the non-null values dealt among ``2 ** lg_buckets`` buckets.
+
+    Buckets without values have no row, so a group has a limited number of rows
+    however many values it holds.
+    """
+    h = hash64(F.col(col))
+    dealt = df.where(F.col(col).isNotNull())
+    bucket = h.bitwiseAND(F.lit((1 << lg_buckets) - 1)).cast("int").alias("bucket")
+    return dealt.groupBy(*(by or []), bucket).agg(fm_bitmap(F.shiftrightunsigned(h, lg_buckets), BUCKET_BITS).alias("bitmap"))
+
+
+def merged_sketches(sketches: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Sketches of :func:`averaged_sketch` joined into one for each group of ``by``."""
+    return sketches.groupBy(*(by or []), "bucket").agg(F.bit_or("bitmap").alias("bitmap"))
+
+
+def averaged_estimate(sketches: DataFrame, by: list[str] | None = None, lg_buckets: int = LG_BUCKETS) -> DataFrame:
+    """``(*by, n_distinct_approx)``, a whole number, from merged sketches of :func:`averaged_sketch`."""
+    ranks = F.sum(lowest_unset_bit(F.col("bitmap"), BUCKET_BITS))
+    found = _group(sketches, by).agg(ranks.alias("_ranks"), F.count("*").alias("_used"))
+    estimate = F.round(averaged_fm_estimate(F.coalesce("_ranks", F.lit(0)), F.col("_used"), 1 << lg_buckets))
+    return found.select(*(by or []), estimate.alias("n_distinct_approx"))
+
+
 def approx_distinct_aggregate(col: Column, lg_k: int = DEFAULT_HLL_LG_K) -> Column:
     """Aggregate: HyperLogLog distinct-count estimate of ``col``, rounded to a whole number.
 

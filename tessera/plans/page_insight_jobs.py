@@ -106,9 +106,13 @@ def listed_together(edges: DataFrame, k: int = 10) -> DataFrame:
     """For each listed node the ``k`` others that most sources list with it: ``(page_id, rank, related_id, n_shared)``.
 
     Each pair is counted once, with the smaller id first, and mirrored afterwards.
+    The pairs of a source with a very long list are dealt over several tasks.
     """
-    cells = edges.select("src", "dst").distinct()
-    pairs = cells.select("src", F.col("dst").alias("a")).join(cells.select("src", F.col("dst").alias("b")), "src").where("a < b")
+    checkpoint_root(edges.sparkSession)
+    cells = edges.select("src", "dst").distinct().checkpoint()
+    smaller, larger = (cells.select("src", F.col("dst").alias(c)) for c in "ab")
+    smaller, larger, on = linalg.deal_heavy_keys(smaller, larger, "src")
+    pairs = smaller.join(larger, on).where("a < b")
     shared = pairs.groupBy("a", "b").agg(F.count("*").alias("n_shared"))
     each = shared.select(F.expr("stack(2, a, b, b, a)").alias("page_id", "related_id"), "n_shared")
     rank = F.row_number().over(Window.partitionBy("page_id").orderBy(F.desc("n_shared"), "related_id"))

@@ -99,3 +99,31 @@ def test_one_pass_and_two_stage_products_agree_without_zeros(spark):
     sparse = rows(linalg.matmul_sparse(left, right))
     filled = rows(linalg.matmul_filled(left, right, domain=left.limit(0)))
     assert sparse == [r for r in filled if abs(r[2]) >= 1e-9]
+
+
+def test_heavy_index_is_dealt_over_tasks(spark):
+    """One shared index holds a tenth of the left cells and many right ones; all others hold few."""
+    rng = np.random.default_rng(5)
+    left = [(int(i), 7 if i % 10 == 0 else int(rng.integers(100, 4000)), 1.0 + i % 3) for i in range(20_000)]
+    right = [(7, k, 2.0) for k in range(300)] + [(int(s), 0, 1.0) for s in range(100, 4000, 2)]
+    l = spark.createDataFrame(left, CELLS).select("i", F.col("j").alias("s"), "value")
+    r = spark.createDataFrame(right, CELLS).select(F.col("i").alias("s"), F.col("j").alias("k"))
+    tasks = 8
+    apart = lambda side, on: side.repartition(tasks, *on).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    whole = apart(l, ["s"])
+    assert whole.max() > 1.5 * whole.median()
+    dealt_l, dealt_r, on = linalg.deal_heavy_keys(l, r, "s", least=100)
+    assert on != ["s"]
+    spread = apart(dealt_l.select(*on).union(dealt_r.select(*on)), on)
+    assert len(spread) == tasks and spread.max() <= 2 * spread.median()
+    pairs = lambda a, b, on: sorted(map(tuple, a.join(b, on).groupBy("s").agg(F.count("*"), F.sum("value"), F.sum(F.col("i") * F.col("k"))).collect()))
+    assert pairs(dealt_l, dealt_r, on) == pairs(l, r, ["s"])
+
+
+def test_products_with_heavy_indexes_are_the_same(spark, monkeypatch):
+    left = spark.createDataFrame([(i, i % 3, 1.0) for i in range(60)] + LEFT, CELLS)
+    right = spark.createDataFrame([(i % 3, i, 2.0) for i in range(30)] + RIGHT, CELLS)
+    expected = rows(linalg.partial_products(left, right)), rows(linalg.matmul_filled(left, right))
+    monkeypatch.setattr(linalg.deal_heavy_keys, "__defaults__", (5,))
+    assert linalg.deal_heavy_keys(left.withColumnRenamed("j", "s"), right.withColumnRenamed("i", "s"), "s")[2] != ["s"]
+    assert (rows(linalg.partial_products(left, right)), rows(linalg.matmul_filled(left, right))) == expected
