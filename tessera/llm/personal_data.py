@@ -17,6 +17,7 @@ matches, so that everything stays a column expression.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,24 +42,47 @@ MIN_DISCLOSURE = 0.5
 SHINGLE, BANDS, BAND_ROWS = 5, 10, 3
 #: More revealing words than this are not sent to every task.
 MAX_BROADCAST_WORDS = 200_000
+#: Numbers merged at a time, and characters of a text cut off at a time.
+BLOCK, CHUNK = 128, 1000
 SPAN = "struct<start:int,kind_no:int,end:int,value:string>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often and within whatever lambda ``use`` needs it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(numbers: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``numbers`` (none negative), it and all before it merged.
+
+    Whole blocks are merged first, so the work stays close to the array's length.
+    """
+    merged = lambda part: F.aggregate(part, F.lit(0), merge)
+
+    def by_block(n: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(n), F.lit(1)), F.lit(BLOCK))
+        blocks = F.transform(starts, lambda start: merged(F.slice(n, start, F.lit(BLOCK))))
+        earlier = bound(blocks, lambda own: F.transform(own, lambda _, i: merged(F.slice(own, F.lit(1), i))))
+        within = lambda i: merged(F.slice(n, i - i % BLOCK + 1, i % BLOCK + 1))
+        return bound(earlier, lambda e: F.transform(n, lambda _, i: merge(F.get(e, F.floor(i / BLOCK).cast("int")), within(i))))
+
+    return bound(numbers, by_block)
+
+
 def find_all(text: Column, pattern: str | Column, kind_no: int = 0) -> Column:
     """All matches, left to right, as an array of ``(start, kind_no, end, value)``."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    values = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.split(text, pattern, -1)
-    before = F.transform(F.arrays_zip(between.alias("b"), values.alias("v")), lambda x: F.length(x["b"]))
-
-    def place(value: Column, i: Column) -> Column:
-        end = F.aggregate(F.slice(F.transform(values, F.length), 1, i + 1), F.lit(0), lambda a, x: a + x)
-        end += F.aggregate(F.slice(before, 1, i + 1), F.lit(0), lambda a, x: a + x)
-        return F.struct(
-            (end - F.length(value)).alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"), value.alias("value")
+    found = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("between"))
+
+    def places(m: Column) -> Column:
+        lengths = F.transform(m["values"], lambda v, i: F.length(v) + F.length(F.get(m["between"], i)))
+        span = lambda v, end: F.struct(
+            (end - F.length(v)).alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"), v.alias("value")
         )
+        ends = running(lengths, lambda a, b: a + b)
+        return bound(ends, lambda e: F.transform(m["values"], lambda v, i: span(v, F.get(e, i))))
 
-    return F.when(F.rlike(text, pattern), F.transform(values, place)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(F.rlike(text, pattern), bound(found, places)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def passes_luhn(value: Column) -> Column:
@@ -165,21 +189,34 @@ def mark_personal_data(documents: DataFrame) -> DataFrame:
 def redact(text: Column, spans: Column, named: bool = True) -> Column:
     """``text`` with each span replaced by its kind in brackets; overlapping spans become one.
 
-    Without ``named`` the brackets stay empty.
+    Without ``named`` the brackets stay empty. ``spans`` are sorted by start. The
+    text is cut into chunks first, since counting characters from its beginning
+    for every span would take too long in a text with many.
     """
     names = F.array(*(F.lit(k.upper() if named else "") for k in (*KINDS, "redacted")))
 
-    def step(done: Column, s: Column) -> Column:
-        kept = F.concat(done["text"], F.substring(text, done["upto"] + 1, s["start"] - done["upto"]), F.lit("["))
-        new = F.concat(kept, F.element_at(names, s["kind_no"] + 1), F.lit("]"))
-        return F.struct(
-            F.when(s["start"] >= done["upto"], new).otherwise(done["text"]).alias("text"),
-            F.greatest(done["upto"], s["end"]).alias("upto"),
-        )
+    def whole(given: Column) -> Column:
+        own, chunks, upto = given["spans"], given["chunks"], given["upto"]
+
+        def between(start: Column, end: Column) -> Column:
+            first, last = F.floor(start / CHUNK).cast("int"), F.floor(end / CHUNK).cast("int")
+            return F.substring(F.array_join(F.slice(chunks, first + 1, last - first + 1), ""), start % CHUNK + 1, end - start)
 
-    begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("upto"))
-    whole = F.aggregate(spans, begin, step, lambda d: F.concat(d["text"], F.substring(text, d["upto"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+        def piece(span: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.get(upto, i - 1)).otherwise(0)
+            new = F.concat(between(before, span["start"]), F.lit("["), F.element_at(names, span["kind_no"] + 1), F.lit("]"))
+            return F.when(span["start"] >= before, new).otherwise("")
+
+        rest = between(F.element_at(upto, -1), given["length"])
+        return F.concat(F.array_join(F.transform(own, piece), ""), rest)
+
+    given = F.struct(
+        spans.alias("spans"),
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0)).alias("chunks"),
+        running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b)).alias("upto"),
+        F.length(text).alias("length"),
+    )
+    return F.when(F.size(spans) > 0, bound(given, whole)).otherwise(text)
 
 
 def written(spans: Column) -> Column:

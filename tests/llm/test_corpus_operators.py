@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -91,6 +92,54 @@ def test_personal_data_by_form(documents, corpus):
     assert found.count() == len(corpus)
 
 
+def expected_spans(text: str) -> list[tuple[int, int, int]]:
+    """``(start, kind_no, end)`` by Python's own patterns."""
+
+    def luhn(digits: list[int]) -> bool:
+        return (sum(digits[-1::-2]) + sum(d * 2 - 9 * (d > 4) for d in digits[-2::-2])) % 10 == 0
+
+    digits = lambda m: [int(d) for d in re.sub("[^0-9]", "", m[0])]
+    rules = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    ]
+    return sorted((m.start(), i, m.end()) for i, (rule, valid) in enumerate(rules) for m in re.finditer(rule, text) if valid(m))
+
+
+def test_all_kinds_match_python_on_odd_texts(spark):
+    """The addresses and numbers are random and made up for the test."""
+    rng = random.Random(12)
+    parts = ["a.b@c-d.org", "@x.y", "+1 (415) 555-0134", "10.0.0.1", "999.1.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "é", "😀", " ", "\n", "-", ".", "+", "7", "00", "a"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(300)] + [None, ""]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    spans = personal_data.spans_by_form(F.col("text"))
+    found = rows.withColumn("spans", spans).withColumn("clean", personal_data.redact(F.col("text"), F.col("spans"))).collect()
+    for row in found:
+        text = row.text or ""
+        own = [(s.start, s.kind_no, s.end) for s in row.spans]
+        assert own == expected_spans(text), text
+        clean, upto = "", 0
+        for start, kind_no, end in own:
+            if start >= upto:
+                clean += text[upto:start] + f"[{personal_data.KINDS[kind_no].upper()}]"
+            upto = max(upto, end)
+        assert row.clean == (clean + text[upto:] if row.text is not None else None)
+
+
+def test_texts_with_very_many_addresses(spark):
+    """The addresses are made up for the test."""
+    n = 40_000
+    text = " é ".join(f"user{i}@example.org" for i in range(n))
+    rows = spark.createDataFrame([(text,)], "text string").withColumn("spans", personal_data.spans_by_form(F.col("text")))
+    begun = time.monotonic()
+    found = rows.select(F.size("spans").alias("n"), F.col("spans")[n - 1].alias("last"), personal_data.redact(F.col("text"), F.col("spans")).alias("clean")).first()
+    assert time.monotonic() - begun < 60
+    assert found.n == n and (found.last.start, found.last.end) == (len(text) - 21, len(text))
+    assert found.clean == " é ".join(["[EMAIL]"] * n)
+
+
 def test_words_beside_one_entity_reveal_it(spark):
     texts = [f"{a} call zorro at zorro9@example.org {b}" for a, b in zip("kind late soon".split(), "today maybe never".split())]
     texts += ["call at noon", "call at night", "call at dawn", "call at dusk"]
