@@ -164,7 +164,8 @@ def mark_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with ``base_spans`` and ``spans``, both sorted arrays of ``(start, kind_no, end, value)``.
 
     ``spans`` adds revealing words, whose ``kind_no`` is ``len(KINDS)``. Null
-    and empty texts have no spans. Rows that repeat get the same spans.
+    and empty texts have no spans. Rows that repeat get the same spans. Columns of
+    ``documents`` that are called ``base_spans``, ``spans``, ``_row`` or ``_forms`` are not kept.
     """
     checkpoint_root(documents.sparkSession)
     marked = documents.withColumn("base_spans", spans_by_form(F.col("text")))

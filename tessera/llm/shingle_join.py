@@ -141,7 +141,7 @@ def overlapping(pairs: DataFrame, documents: DataFrame, similarity: int) -> Data
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _kept(batches, keep):
             own = [s.astype(np.int64) for s in shingle_sets(batch["text"])]
-            yield pd.DataFrame({"id": batch["doc_id"].to_numpy(), "own": own})
+            yield pd.DataFrame({"id": batch["doc_id"].to_numpy(), "own": pd.Series(own, dtype=object)})
 
     rows = documents.select("doc_id", "text").where("doc_id is not null").mapInPandas(sets, "id long, own array<long>")
     left, right = (rows.select(F.col("id").alias(side), F.col("own").alias(f"_{side}")) for side in "ab")

@@ -56,26 +56,29 @@ def argument_problem(tool: Column, arguments: Column, tools: Tools) -> Column:
 
 
 def order_calls(calls: DataFrame) -> DataFrame:
-    """``calls (conv_id, call_id, turn, arguments)`` in dependency order.
+    """``calls (conv_id, call_id, turn, arguments, result_turn)`` in dependency order.
 
     Returns ``(conv_id, call_id, after_turn, step)``: ``step`` is 0 for calls
     that use no result and otherwise one more than the largest of the calls
-    used, and ``after_turn`` is the latest turn among the call and those. Calls
+    used, and ``after_turn`` is the latest turn among the call, those and their
+    results (``result_turn``, null if there is none). Calls
     in a cycle, or that use an unknown call, have a null step. Each round settles
     one step, so there are as many rounds as the longest chain has calls.
     """
     uses = F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))
-    open_ = calls.select("conv_id", "call_id", "turn", F.coalesce(uses, F.array().cast("array<string>")).alias("uses"))
-    done = open_.where(F.size("uses") == 0).select("conv_id", "call_id", F.col("turn").alias("after_turn"), F.lit(0).alias("step"))
+    own = ["conv_id", "call_id", "turn", "result_turn"]
+    open_ = calls.select(*own, F.coalesce(uses, F.array().cast("array<string>")).alias("uses"))
+    placed = ["conv_id", "call_id", "after_turn", "result_turn", "step"]
+    done = open_.where(F.size("uses") == 0).withColumn("after_turn", F.col("turn")).withColumn("step", F.lit(0)).select(placed)
     last, step = done, 0
     open_ = open_.where(F.size("uses") > 0).checkpoint()
-    needs = open_.select("conv_id", "call_id", "turn", F.size("uses").alias("n"), F.explode("uses").alias("used"))
+    needs = open_.select(*own, F.size("uses").alias("n"), F.explode("uses").alias("used"))
     while not open_.isEmpty():
         step += 1
-        known = done.select("conv_id", F.col("call_id").alias("used"), "after_turn")
-        ready = needs.join(known, ["conv_id", "used"]).groupBy("conv_id", "call_id", "turn", "n")
-        ready = ready.agg(F.count("*").alias("_found"), F.max("after_turn").alias("_after")).where("_found = n")
-        last = ready.select("conv_id", "call_id", F.greatest("turn", "_after").alias("after_turn"), F.lit(step).alias("step"))
+        known = done.select("conv_id", F.col("call_id").alias("used"), F.greatest("after_turn", "result_turn").alias("_known"))
+        ready = needs.join(known, ["conv_id", "used"]).groupBy(*own, "n")
+        ready = ready.agg(F.count("*").alias("_found"), F.max("_known").alias("_after")).where("_found = n")
+        last = ready.withColumn("after_turn", F.greatest("turn", "_after")).withColumn("step", F.lit(step)).select(placed)
         last = last.join(done, ["conv_id", "call_id"], "left_anti").checkpoint()
         if last.isEmpty():
             break
@@ -83,7 +86,7 @@ def order_calls(calls: DataFrame) -> DataFrame:
         open_ = open_.join(last, ["conv_id", "call_id"], "left_anti").checkpoint()
         needs = needs.join(last, ["conv_id", "call_id"], "left_anti")
     rest = open_.select("conv_id", "call_id", F.col("turn").alias("after_turn"), F.lit(None).cast("int").alias("step"))
-    return done.union(rest)
+    return done.drop("result_turn").union(rest)
 
 
 def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
@@ -102,11 +105,10 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
     calls = rows.where(is_call).groupBy("conv_id", "call_id").agg(
         F.min_by(F.struct("turn", "arguments"), F.struct("turn", "arguments")).alias("c"), F.count("*").alias("_calls")
     )
-    calls = calls.select("conv_id", "call_id", "c.turn", "c.arguments", "_calls").checkpoint()
     results = rows.where((F.col("role") == "tool") & F.col("call_id").isNotNull()).groupBy("conv_id", "call_id")
-    results = results.agg(F.count("*").alias("_results"))
-    links = calls.select("conv_id", "call_id", "_calls").join(order_calls(calls), ["conv_id", "call_id"])
-    links = links.join(results, ["conv_id", "call_id"], "left")
+    results = results.agg(F.count("*").alias("_results"), F.max("turn").alias("result_turn"))
+    calls = calls.select("conv_id", "call_id", "c.turn", "c.arguments", "_calls").join(results, ["conv_id", "call_id"], "left").checkpoint()
+    links = calls.select("conv_id", "call_id", "_calls", "_results").join(order_calls(calls), ["conv_id", "call_id"])
     linked = rows.join(links, ["conv_id", "call_id"], "left")
     is_result = F.col("role") == "tool"
     problem = (

@@ -303,6 +303,31 @@ def test_tool_calls_are_linked_in_order(spark):
     assert message == '{"arguments":{"a":{"$result":"early"},"b":2},"call_id":"late","role":"assistant","text":"","tool":"add"}'
 
 
+def test_a_call_comes_after_the_result_it_uses(spark):
+    """Both results arrive after both calls; the messages are made up for the test."""
+    tools = {"add": {"a": ("number", True)}}
+    rows = [
+        (1, 0, "assistant", None, "a", "add", '{"a": 1}'), (1, 1, "assistant", None, "b", "add", '{"a": {"$result": "a"}}'),
+        (1, 2, "tool", "1", "a", None, None), (1, 3, "tool", "2", "b", None, None),
+    ]
+    fields = "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string"
+    found = tool_calls.link_tool_calls(spark.createDataFrame(rows, fields), tools).orderBy("conv_id", "after_turn", "step", "turn").collect()
+    assert [(r.role, r.call_id, r.problem) for r in found] == [("assistant", "a", None), ("tool", "a", None), ("assistant", "b", None), ("tool", "b", None)]
+
+
+def test_pipeline_on_repeated_rows_and_clashing_columns(spark, corpus, documents, small_dir, scratch):
+    import shutil
+
+    extra = "hash long, ids string, language string, entities int, _row int, number int"
+    wide = documents.select("*", *(F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in extra.split(", ")))
+    wide.union(wide).write.parquet(f"{scratch}/documents.parquet")
+    shutil.copy(f"{small_dir}/benchmark.parquet", f"{scratch}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, scratch).toPandas()
+    assert not packed.duplicated(["doc_id", "piece"]).any()
+    known = {r[0] for r in corpus if r[1] and any(c.isalpha() for c in r[1])}
+    assert set(packed.doc_id) <= known and len(set(packed.doc_id)) > len(known) / 2
+
+
 def test_stages_keep_columns_and_accept_no_rows(spark, documents, small_dir):
     empty = documents.limit(0)
     for _, stage in corpus_pipeline.STAGES:
