@@ -45,9 +45,13 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and the words that reveal it replaced by their kind."""
-    marked = personal_data.mark_personal_data(docs)
+    # Other columns are set aside, whatever their names.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    aside = F.struct(F.lit(None).alias("doc_id"), *others).alias("others")
+    marked = personal_data.mark_personal_data(docs.select("doc_id", "text", aside))
     clean = marked.withColumn("text", personal_data.redact(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return clean.select(*(own[c] if c in own else F.col("others")[c].alias(c) for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
