@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
 
+#: Texts whose n-grams a task holds before it adds them up.
+TEXTS_AT_ONCE = 1000
 PROFILE_SIZE = 300
 UNDETERMINED = "und"
 #: A text fits no profile if it scores less than this share of what labelled texts usually score.
@@ -69,7 +71,7 @@ def fit_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, pd.Series] = {}
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
+            for (lang, _), texts in batch.groupby(["lang", np.arange(len(batch)) // TEXTS_AT_ONCE])["text"]:
                 found = [ngrams(t) for t in texts]
                 part = pd.Series(np.concatenate([c for _, c in found]), index=np.concatenate([g for g, _ in found]))
                 part = part.groupby(level=0).sum()
