@@ -16,8 +16,18 @@ from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
 
+#: Rows hold whole texts, so fewer of them than usual travel to Python workers at a time.
+TEXTS_IN_BATCH = 1000
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Bound what tasks and their Python workers hold of a table of texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_IN_BATCH)
+
+
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; those without a letter or unlike every known language go."""
+    keep_batches_small(spark)
     profiles = language_id.fit_profiles(docs).cache()
     language = language_id.language_of(F.col("text"), profiles)
     fits = language["score"] >= language_id.least_score(docs, profiles)
@@ -27,6 +37,7 @@ def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of smallest id from each group of similar ones, once however often its row is repeated."""
+    keep_batches_small(spark)
     groups = shingle_join.similar_documents(docs).checkpoint()
     others = groups.where("doc_id != component_id").select("doc_id")
     kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
@@ -39,6 +50,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    keep_batches_small(spark)
     found = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark"))
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
@@ -56,6 +68,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of all documents, in pieces with their places in training sequences."""
+    keep_batches_small(spark)
     return packing.pack_documents(docs, packing.vocabulary_path())
 
 
