@@ -118,7 +118,6 @@ def phrases_in(words: list[bytes], ids: np.ndarray, size: int, table: np.ndarray
     written = lambda own: text.take(pa.array(own)).cast(pa.string())
     rank, place = ranked(ids)
     if size == 1:
-        first, n = at, None
         seen = np.bincount(ids[at], minlength=1)
         own = np.flatnonzero(seen)
         return written(own), seen[own]
