@@ -25,6 +25,10 @@ Lineage is cut with reliable ``checkpoint()`` after every round, or after a
 chunk of unnormalised rounds when only the final vector is needed: the
 scale of ``y`` grows by at most the largest row sum per round, and chunks
 are sized so that growth stays far below the double range.
+
+In a graph that loses nodes, edges to nodes without a score are dropped: when
+at most half of the stored edges' sources still hold a score, the edges that
+can matter are stored anew and later rounds read only those.
 """
 
 from __future__ import annotations
@@ -39,7 +43,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import weighted_edges
-from tessera.operators.linalg import scalar
 from tessera.session import checkpoint_root, new_work_dir, shuffle_partitions
 
 # A destination is hot when it has more distinct in-edges than this many,
@@ -79,6 +82,8 @@ class LinkMatrix:
     hot: DataFrame  # (dst, n_salts), at most `buckets` rows
     n_sources: int
     max_row_sum: float
+    min_hot_edges: int
+    broadcast_limit: int
     table: str | None = None
     stored: DataFrame | None = None
 
@@ -110,10 +115,14 @@ def build_link_matrix(
     broadcast_limit: int | None = None,
 ) -> LinkMatrix:
     """Collapse ``(src, dst)`` edges and store them in the layout the rounds will need."""
-    checkpoint_root(spark)
-    buckets = buckets or shuffle_partitions(spark)
     limit = VECTOR_BROADCAST_ROWS if broadcast_limit is None else broadcast_limit
-    weighted = weighted_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    return store_links(spark, weighted_edges(edges), buckets or shuffle_partitions(spark), min_hot_edges, limit)
+
+
+def store_links(spark: SparkSession, weighted: DataFrame, buckets: int, min_hot_edges: int, limit: int) -> LinkMatrix:
+    """Store collapsed edges ``(src, dst, weight)``; vectors of up to ``limit`` rows will be broadcast."""
+    checkpoint_root(spark)
+    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         per_source = weighted.groupBy("src").agg(F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n"))
         stats = per_source.agg(
@@ -126,7 +135,7 @@ def build_link_matrix(
             parts = max(1, math.ceil(int(stats.total or 0) / EDGES_PER_PARTITION))
             stored = weighted.coalesce(parts).withColumn("salt", F.lit(0).cast("bigint")).checkpoint(eager=True)
             no_hot = spark.createDataFrame([], "dst bigint, n_salts bigint")
-            return LinkMatrix(spark, buckets, no_hot, n_sources, max_w, stored=stored)
+            return LinkMatrix(spark, buckets, no_hot, n_sources, max_w, min_hot_edges, limit, stored=stored)
         total = int(stats.total or 0)
         threshold = max(min_hot_edges, math.ceil(total / buckets))
         load = weighted.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
@@ -153,11 +162,11 @@ def build_link_matrix(
         )
     finally:
         weighted.unpersist()
-    return LinkMatrix(spark, buckets, hot, n_sources, max_w, table=table)
+    return LinkMatrix(spark, buckets, hot, n_sources, max_w, min_hot_edges, limit, table=table)
 
 
-def propagate(m: LinkMatrix, x: DataFrame, exact: bool = False, broadcast_vector: bool = False) -> DataFrame:
-    """One product ``y = A x``: ``(id, value)``.
+def edges_with_values(m: LinkMatrix, x: DataFrame, broadcast_vector: bool = False) -> DataFrame:
+    """The edges whose destination has a value in ``x``, which may be of any type: ``(src, weight, _x)``.
 
     With ``broadcast_vector`` (only for vectors whose row count is known to
     be within :data:`VECTOR_BROADCAST_ROWS`) every task joins its edges with
@@ -165,8 +174,7 @@ def propagate(m: LinkMatrix, x: DataFrame, exact: bool = False, broadcast_vector
     edges the vector is instead hash-partitioned to the buckets, with hot
     entries replicated per salt, so the edges never move. On checkpointed
     edges a larger first vector falls back to a shuffle join, split by
-    adaptive skew handling. With ``exact`` the values are ``decimal(38,0)``
-    integers (walk counts); otherwise doubles.
+    adaptive skew handling.
     """
     if broadcast_vector:
         xs = F.broadcast(x.select(F.col("id").alias("dst"), F.col("value").alias("_x")))
@@ -181,6 +189,15 @@ def propagate(m: LinkMatrix, x: DataFrame, exact: bool = False, broadcast_vector
         joined = m.edges.join(xs, ["dst", "salt"])
     else:
         joined = m.edges.join(x.select(F.col("id").alias("dst"), F.col("value").alias("_x")), "dst")
+    return joined.select("src", "weight", "_x")
+
+
+def propagate(m: LinkMatrix, x: DataFrame, exact: bool = False, broadcast_vector: bool = False) -> DataFrame:
+    """One product ``y = A x``: ``(id, value)``, joined as :func:`edges_with_values` describes.
+
+    With ``exact`` the values are ``decimal(38,0)`` integers (walk counts); otherwise doubles.
+    """
+    joined = edges_with_values(m, x, broadcast_vector)
     weight = F.col("weight").cast("decimal(38,0)") if exact else F.col("weight")
     product = weight * F.col("_x")
     if exact:
@@ -200,8 +217,9 @@ def broadcast_plan(m: LinkMatrix, x0: DataFrame, limit: int | None = None) -> tu
     return first, later
 
 
-def _sum_of_squares(y: DataFrame) -> float | None:
-    return scalar(y.agg(F.sum(F.col("value") * F.col("value"))))
+def _size(y: DataFrame) -> tuple[int, float | None]:
+    """Number of entries, and the sum of their squares."""
+    return tuple(y.agg(F.count(F.lit(1)), F.sum(F.col("value") * F.col("value"))).first())
 
 
 def _normalised(y: DataFrame, sum_sq: float | None) -> DataFrame | None:
@@ -214,6 +232,47 @@ def _empty_vector(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "id bigint, value double")
 
 
+class ActiveLinks:
+    """The links of ``m`` that can still pass on a score, for rounds that start from ``x0``.
+
+    If every edge source holds a score in ``x0``, a node that drops out never
+    comes back, so edges to it can go. Otherwise all edges stay.
+    """
+
+    def __init__(self, m: LinkMatrix, x0: DataFrame, broadcast_limit: int | None = None):
+        self.whole = self.links = m
+        self.x0, self.limit = x0, broadcast_limit
+        self.first, self.later = broadcast_plan(m, x0, broadcast_limit)
+        self.never_return: bool | None = None
+
+    def propagate(self, x: DataFrame, is_first: bool) -> DataFrame:
+        """One round's product."""
+        return propagate(self.links, x, broadcast_vector=self.first if is_first else self.later)
+
+    def drop_lost(self, y: DataFrame, n_scored: int) -> None:
+        """Store the edges to nodes of ``y`` anew if at most half of the stored edges' sources are among them."""
+        if not n_scored or 2 * n_scored > self.links.n_sources:
+            return
+        if self.never_return is None:
+            outside = self.whole.edges.select(F.col("src").alias("id")).join(self.x0.select("id"), "id", "left_anti")
+            self.never_return = outside.isEmpty()
+        if self.never_return:
+            old, targets = self.links, y.select(F.col("id").alias("dst"))
+            live = old.edges.select("src", "dst", "weight").join(F.broadcast(targets) if self.later else targets, "dst", "left_semi")
+            self.links = store_links(old.spark, live, old.buckets, old.min_hot_edges, old.broadcast_limit)
+            limit = VECTOR_BROADCAST_ROWS if self.limit is None else self.limit
+            self.later = n_scored <= limit and not self.links.bucketed
+            if old is not self.whole:
+                old.close()
+
+    def __enter__(self) -> "ActiveLinks":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        if self.links is not self.whole:
+            self.links.close()
+
+
 def power_rounds(
     m: LinkMatrix, x0: DataFrame, rounds: int, broadcast_limit: int | None = None
 ) -> Iterator[tuple[int, DataFrame]]:
@@ -222,17 +281,20 @@ def power_rounds(
     Once every node has dropped out, the remaining rounds yield an empty
     vector without running any Spark job.
     """
-    first, later = broadcast_plan(m, x0, broadcast_limit)
     x = x0
-    for r in range(1, rounds + 1):
-        y = propagate(m, x, broadcast_vector=first if r == 1 else later).checkpoint(eager=True)
-        x = _normalised(y, _sum_of_squares(y))
-        if x is None:
-            empty = _empty_vector(m.spark)
-            for rest in range(r, rounds + 1):
-                yield rest, empty
-            return
-        yield r, x
+    with ActiveLinks(m, x0, broadcast_limit) as active:
+        for r in range(1, rounds + 1):
+            y = active.propagate(x, r == 1).checkpoint(eager=True)
+            n_scored, sum_sq = _size(y)
+            x = _normalised(y, sum_sq)
+            if x is None:
+                empty = _empty_vector(m.spark)
+                for rest in range(r, rounds + 1):
+                    yield rest, empty
+                return
+            yield r, x
+            if r < rounds:
+                active.drop_lost(y, n_scored)
 
 
 def _chunk_size(m: LinkMatrix, requested: int) -> int:
@@ -260,18 +322,21 @@ def power_iteration(
             pass
         return result
     step = _chunk_size(m, chunk)
-    first, later = broadcast_plan(m, x0, broadcast_limit)
     x, done = x0, 0
-    while done < rounds:
-        k = min(step, rounds - done)
-        y = x
-        for i in range(k):
-            y = propagate(m, y, broadcast_vector=first if done + i == 0 else later)
-        y = y.checkpoint(eager=True)
-        x = _normalised(y, _sum_of_squares(y))
-        if x is None:
-            return _empty_vector(m.spark)
-        done += k
+    with ActiveLinks(m, x0, broadcast_limit) as active:
+        while done < rounds:
+            k = min(step, rounds - done)
+            y = x
+            for i in range(k):
+                y = active.propagate(y, done + i == 0)
+            y = y.checkpoint(eager=True)
+            n_scored, sum_sq = _size(y)
+            x = _normalised(y, sum_sq)
+            if x is None:
+                return _empty_vector(m.spark)
+            done += k
+            if done < rounds:
+                active.drop_lost(y, n_scored)
     return x
 
 
