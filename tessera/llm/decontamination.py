@@ -11,6 +11,9 @@ windows.
 Windows of documents are first tested against a bit table of the benchmark's
 hashes. Its size is fixed, so it can go to every task, and only likely matches
 are shuffled for the join.
+
+Items that are too short for a window, or hold little but numbers, have no
+template that tells them from other texts. They are found by their words as written.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ _UNITS = re.compile(
     r"min|minutes?|h|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|%|°c|°f|degrees?)(?!\w)"
 )
 _TOKENS = re.compile(rf"[^\W_]+|[{NAME}{NUMBER}{UNIT}]")
+#: Words as written; signs of arithmetic count as words.
+_WRITTEN = re.compile(r"[^\W_]+|[-+*/=<>^%×÷]")
 _POWERS = np.uint64(0x9E3779B97F4A7C15) ** np.arange(WINDOW, dtype=np.uint64)
 
 
@@ -58,6 +63,14 @@ def template(text: str | None) -> tuple[list[str], dict[str, list[str]]]:
     return _TOKENS.findall(text), {NAME: names, NUMBER: numbers, UNIT: units}
 
 
+def hashed(codes: np.ndarray, width: int) -> np.ndarray:
+    """A hash for each window of ``width`` word codes."""
+    hashes = np.zeros(max(0, len(codes) - width + 1), dtype=np.uint64)
+    for i, power in enumerate(_POWERS[:width]):
+        hashes += codes[i : i + len(hashes)] * power
+    return hashes ^ (hashes >> np.uint64(31))
+
+
 def windows(rows: DataFrame, key: str, table: np.ndarray | None = None) -> DataFrame:
     """Windows ``(key, hash, place, slots)`` of the texts in ``rows``, each at every place.
 
@@ -71,15 +84,10 @@ def windows(rows: DataFrame, key: str, table: np.ndarray | None = None) -> DataF
             found = []
             for own, text in zip(batch[key], batch["text"]):
                 tokens, values = template(text)
-                n = len(tokens) - WINDOW + 1
-                if n < 1:
+                if len(tokens) < WINDOW:
                     continue
-                codes = pd.util.hash_array(np.array(tokens, dtype=object), categorize=False)
-                hashes = np.zeros(n, dtype=np.uint64)
-                for i, power in enumerate(_POWERS):
-                    hashes += codes[i : i + n] * power
-                hashes ^= hashes >> np.uint64(31)
-                at = np.arange(n) if table is None else np.flatnonzero(bit_table.marked(table, hashes))
+                hashes = hashed(pd.util.hash_array(np.array(tokens, dtype=object), categorize=False), WINDOW)
+                at = np.arange(len(hashes)) if table is None else np.flatnonzero(bit_table.marked(table, hashes))
                 if not len(at):
                     continue
                 held = {kind: iter(v) for kind, v in values.items()}
@@ -95,6 +103,47 @@ def windows(rows: DataFrame, key: str, table: np.ndarray | None = None) -> DataF
     return kept.mapInPandas(cut, f"{key} long, hash long, place long, slots array<string>")
 
 
+def written_windows(rows: DataFrame, key: str, widths: list[int] | None = None, table: np.ndarray | None = None) -> DataFrame:
+    """Distinct windows ``(key, hash, width)`` of the texts' words as written.
+
+    Without ``widths``, windows have ``WINDOW`` words, or all words of a text that
+    has fewer. Windows absent from the bit ``table`` are left out.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for own, text in zip(batch[key], batch["text"]):
+                words = _WRITTEN.findall((text or "").lower())
+                if not words:
+                    continue
+                codes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+                for width in widths or [min(WINDOW, len(words))]:
+                    hashes = bit_table.mixed(hashed(codes, width) + np.uint64(width))
+                    hashes = np.unique(hashes if table is None else hashes[bit_table.marked(table, hashes)])
+                    found.extend((own, h, width) for h in hashes.astype(np.int64).tolist())
+            yield pd.DataFrame(found, columns=[key, "hash", "width"])
+
+    kept = rows.select(key, "text").where(F.col(key).isNotNull())
+    return kept.mapInPandas(cut, f"{key} long, hash long, width int").distinct()
+
+
+def find_as_written(documents: DataFrame, benchmark: DataFrame, min_share: float) -> DataFrame | None:
+    """Items of which documents hold enough windows word by word, as :func:`find_items` returns them.
+
+    None if no item has a word.
+    """
+    items = written_windows(benchmark, "item_id").checkpoint()
+    widths = [row["width"] for row in items.select("width").distinct().collect()]  # at most WINDOW different ones
+    if not widths:
+        return None
+    sizes = items.groupBy("item_id").agg(F.count("hash").alias("_all"))
+    found = written_windows(documents, "doc_id", widths, bit_table.build(items, "hash", TABLE_BITS))
+    counts = found.join(items, ["hash", "width"]).groupBy("doc_id", "item_id").agg(F.count("hash").alias("n_windows"))
+    shares = counts.join(sizes, "item_id").withColumn("share", F.col("n_windows") / F.col("_all"))
+    return shares.where(F.col("share") >= min_share).select("doc_id", "item_id", "n_windows", "share")
+
+
 def translates(pairs: set[tuple[str, str]]) -> bool:
     """Whether pairs of values map one to one. A name that runs on beyond the copied part is the same name."""
     pairs = {(a, a if f"{b} ".startswith(f"{a} ") or f"{a} ".startswith(f"{b} ") else b) for a, b in pairs}
@@ -129,8 +178,10 @@ def find_items(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
     """Items held by documents: ``(doc_id, item_id, n_windows, share)``.
 
     ``documents (doc_id, text)`` and ``benchmark (item_id, text)`` may hold null
-    or empty texts; texts of fewer than ``WINDOW`` template words match nothing.
-    Rows that repeat an id add to the same windows.
+    or empty texts, which match nothing. Rows that repeat an id add to the same
+    windows. An item without a window of at least half words, such as a short
+    question or bare arithmetic, is found by its words and numbers as written: an
+    item of one word is held by every text with that word. Other columns are ignored.
     """
     checkpoint_root(documents.sparkSession)
     items = windows(benchmark, "item_id").dropDuplicates(["item_id", "place"]).checkpoint()
@@ -149,7 +200,10 @@ def find_items(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
     # Only items with enough matched windows, consistent or not, are looked at more closely.
     likely = pairs.where(F.size(F.array_distinct("_matches.hash")) / F.col("_all") >= min_share)
     judged = likely.mapInPandas(judge, "doc_id long, item_id long, n_windows long, share double")
-    return judged.where(F.col("share") >= min_share)
+    reworded = judged.where(F.col("share") >= min_share)
+    bare = benchmark.select("item_id", "text").join(sizes.select("item_id"), "item_id", "left_anti")
+    as_written = find_as_written(documents, bare, min_share)
+    return reworded if as_written is None else reworded.unionByName(as_written)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,7 @@ def least_score(labelled: DataFrame, profiles: DataFrame) -> float:
 
 
 def identify_languages(documents: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``documents`` with the column ``language``, a struct ``(lang, score)``."""
+    """``documents`` with the column ``language``, a struct ``(lang, score)``, in place of any such column."""
     return documents.withColumn("language", language_of(F.col("text"), profiles))
 
 

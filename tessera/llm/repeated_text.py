@@ -197,7 +197,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     Texts count as UTF-8, null texts as empty. Strings are judged on the input,
     not on what is left, and never cross documents. Of documents that share a
     ``doc_id``, those with equal texts count as one, the others by a hash of
-    their text; a null ``doc_id`` comes first.
+    their text; a null ``doc_id`` comes first. The new columns replace columns of
+    the same names.
     """
     checkpoint_root(documents.sparkSession)
     rows = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
@@ -218,7 +219,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         return pd.DataFrame(found, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     cut_rows = rows.join(spans, "_row", "left").withColumn("_cut", cut("text", "_spans"))
-    return cut_rows.select(*documents.columns, "_cut.*")
+    others = [c for c in documents.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
+    return cut_rows.select(*others, "_cut.*")
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def test_repeated_text_matches_every_window(documents, corpus):
             seen.add(data[p : p + 100])
         kept = bytes(np.frombuffer(data, np.uint8)[~gone])
         expected[doc_id] = (len(data), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum()), kept)
-    found = repeated_text.without_repeats(documents.select("doc_id", "text")).collect()
+    found = repeated_text.without_repeats(documents).collect()
     assert len(found) == len(corpus)
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
@@ -196,7 +196,8 @@ def test_language_profiles(spark):
     rows = [(sentence(rng, 30, letters), lang) for lang, letters in (("aa", "abcde"), ("bb", "defgh")) for _ in range(15)]
     profiles = language_id.fit_profiles(spark.createDataFrame([*rows, (None, "aa"), ("x", None)], "text string, lang string"))
     texts = [sentence(rng, 20, "abcde"), sentence(rng, 20, "defgh"), None, "", "12 !?"]
-    found = language_id.identify_languages(spark.createDataFrame([(t,) for t in texts], "text string"), profiles).collect()
+    rows = spark.createDataFrame([(t, "clash", 1) for t in texts], "text string, language string, score int")
+    found = language_id.identify_languages(rows, profiles).collect()
     assert [r.language.lang for r in found] == ["aa", "bb", "und", "und", "und"]
 
 
@@ -269,6 +270,19 @@ def test_reworded_benchmark_items(spark):
     assert all(r.share > 0.9 for r in found)
 
 
+def test_short_and_numeric_benchmark_items(spark):
+    items = [(1, "What is 12 plus 30?"), (2, "3 + 4 * 17 - 5 / 2 = 7 + 11 * 13"), (3, "?!"), (4, ""), (5, "Name the capital of Peru")]
+    texts = [
+        "Q: what is 12 plus 30? A: 42", "what is 12 plus 31?", "Solve 3 + 4 * 17 - 5 / 2 = 7 + 11 * 13 now", "3, 4, 17, 5, 2, 7, 11, 13",
+        "Name the capital", "First name the capital of Peru. Name the capital of Peru", None, "", "12",
+    ]
+    rows = spark.createDataFrame([*enumerate(texts), (0, texts[0]), (None, texts[0])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*items, items[0]], "item_id long, text string")
+    found = decontamination.find_items(rows, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.share) for r in found) == [(0, 1, 1.0), (2, 2, 1.0), (5, 5, 1.0)]
+    assert decontamination.find_items(rows.limit(0), benchmark).count() == 0
+
+
 def test_url_rules_and_hosts(spark):
     page = lambda url, html="": (url, html)
     rows = [
