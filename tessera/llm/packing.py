@@ -5,11 +5,11 @@ every other document stays whole. Which pieces share a sequence depends only on
 their lengths, so the packing is planned on a table of counts by length, which
 has at most as many rows as a sequence has tokens, however many pieces there are.
 
-The planner is bin completion: around the largest piece left it looks for the
-filling that wastes least, longest pieces first as best fit would take them. A
-table of the sums that shorter pieces can reach tells the least waste of every
-branch, so branches that can't win are cut at once. The filling is repeated while
-its lengths last, so the number of planning steps does not grow with the corpus.
+The planner is bin completion. Around the largest piece left it looks for the
+filling that wastes least, and repeats it while its lengths last, so the number of
+planning steps does not grow with the corpus. If the outcome needs more sequences
+than a lower bound, a branch-and-bound search revises the choices: it skips
+fillings that another one dominates and leaves branches that waste too much.
 
 Pieces are numbered within their length as they are tokenised, and the numbers of
 earlier tasks are added later. Token ids are therefore never sorted or shuffled.
@@ -41,6 +41,8 @@ WORD_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Tokens that a task holds before it hands them on.
 PORTION_TOKENS = 1 << 19
+#: Choices tried to save sequences after the first packing; the best packing found so far counts.
+SEARCH_STEPS = 20_000
 #: Counts by task and length up to this number go to every task; more of them are joined by shuffling.
 MAX_BROADCAST_COUNTS = 1_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids binary, task int, number long"
@@ -98,25 +100,13 @@ def tokenized_pieces(documents: DataFrame, vocabulary: str, sequence_tokens: int
     return documents.select("doc_id", "text").mapInArrow(cut, PIECES)
 
 
-def complete_bin(room: int, left: np.ndarray) -> list[int]:
-    """Lengths that fill ``room`` with least waste, longest first; ``left[n]`` pieces of length n are left.
+def reachable_sums(room: int, left: np.ndarray) -> tuple[list[int], list[int], list[int]]:
+    """The lengths that fit ``room``, how many of each, and what they add up to.
 
-    Best fit, the longest piece that still fits each time, is the incumbent and
-    wins if it wastes nothing. Otherwise lengths are decided from the longest
-    down, as many of each as possible. The waste bound is exact, so a branch is
-    entered only if it ends in a best filling.
+    Bit s of ``sums[i]`` is set if the i shortest lengths can fill exactly s tokens.
     """
     lengths = np.flatnonzero(left[: room + 1]).tolist()
     copies = np.minimum(left[lengths], room // np.maximum(lengths, 1)).tolist()
-    filling, rest, i = [], room, len(lengths) - 1
-    while i >= 0 and rest:
-        n = min(copies[i], rest // lengths[i])
-        filling += [lengths[i]] * n
-        rest -= n * lengths[i]
-        i = min(i, bisect_right(lengths, rest)) - 1
-    if not rest:
-        return filling
-    # Bit s of sums[i] is set if the i shortest lengths can fill exactly s tokens.
     sums, within = [1], (1 << (room + 1)) - 1
     for length, most in zip(lengths, copies):
         reached, step = sums[-1], 1
@@ -126,41 +116,163 @@ def complete_bin(room: int, left: np.ndarray) -> list[int]:
             most -= step
             step *= 2
         sums.append(reached & within)
-    rest = sums[-1].bit_length() - 1
-    filling = []
-    for i in range(len(lengths) - 1, -1, -1):
-        n = min(copies[i], rest // lengths[i])
-        while not sums[i] >> (rest - n * lengths[i]) & 1:
-            n -= 1
-        filling += [lengths[i]] * n
-        rest -= n * lengths[i]
-    return filling
+    return lengths, copies, sums
+
+
+def complete_bin(room: int, left: np.ndarray) -> list[int]:
+    """Lengths that fill ``room`` with least waste, longest first; ``left[n]`` pieces of length n are left.
+
+    Best fit, the longest piece that still fits each time, wins if it wastes
+    nothing. Otherwise lengths are decided from the longest down, as many of each
+    as possible, and only where they end in a best filling.
+    """
+    fits = np.flatnonzero(left[: room + 1]).tolist()
+    filling, rest, i = [], room, len(fits) - 1
+    while i >= 0 and rest:
+        n = min(int(left[fits[i]]), rest // fits[i])
+        filling += [fits[i]] * n
+        rest -= n * fits[i]
+        i = min(i, bisect_right(fits, rest)) - 1
+    if not rest:
+        return filling
+    return next(fillings(room, left, room))[0]
+
+
+def fillings(room: int, left: np.ndarray, most_waste: int) -> Iterator[tuple[list[int], int]]:
+    """Every filling of ``room`` that wastes at most ``most_waste``, with its waste, the least first."""
+    lengths, copies, sums = reachable_sums(room, left)
+    for waste in range(min(room, most_waste) + 1):
+        if not sums[-1] >> (room - waste) & 1:
+            continue
+        branches = [(len(lengths) - 1, room - waste, [])]
+        while branches:
+            i, rest, filling = branches.pop()
+            if not rest:
+                yield filling, waste
+                continue
+            length = lengths[i]
+            for n in range(min(copies[i], rest // length) + 1):
+                if sums[i] >> (rest - n * length) & 1:
+                    branches.append((i - 1, rest - n * length, filling + [length] * n))
+
+
+def is_dominated(filling: list[int], waste: int, left: np.ndarray) -> bool:
+    """Whether one piece that is left could take the place of some pieces, or of none, and fill no less.
+
+    Those pieces would fit wherever the other one goes, so such a filling is never needed.
+    """
+    single, several = 1, 0
+    for length in filling:
+        several |= (several | single & ~1) << length
+        single |= 1 << length
+    lengths, counts = np.unique(np.array(filling, dtype=np.int64), return_counts=True)
+    spare = left > 0
+    spare[lengths] = left[lengths] > counts
+    free = int.from_bytes(np.packbits(spare, bitorder="little").tobytes(), "little")
+    return bool(free & several) or any(free & (single | several) << more for more in range(1, waste + 1))
+
+
+def least_sequences(left: np.ndarray) -> int:
+    """A number of sequences that no packing of the pieces can undercut.
+
+    Pieces over half a sequence need one each. Pieces of at least k tokens can't
+    join those that leave less room than k; the best k counts.
+    """
+    tokens = len(left) - 1
+    half, k = tokens // 2, np.arange(1, tokens // 2 + 1)
+    number, total = np.cumsum(left), np.cumsum(left * np.arange(tokens + 1))
+    large = number[-1] - number[half]
+    room = (number[tokens - k] - number[half]) * tokens - (total[tokens - k] - total[half])
+    beyond = np.maximum(total[half] - total[k - 1] - room, 0)
+    return int(large + np.max(-(-beyond // tokens), initial=0))
+
+
+def _take(left: np.ndarray, filling: list[int], times: int | None = None) -> tuple[np.ndarray, int]:
+    """What is left after ``filling`` was used ``times`` times, by default as often as its pieces last."""
+    lengths, needed = np.unique(filling, return_counts=True)
+    times = times or int((left[lengths] // needed).min())
+    left = left.copy()
+    left[lengths] -= needed * times
+    return left, times
+
+
+def _around_largest(left: np.ndarray) -> tuple[int, np.ndarray]:
+    largest = int(np.flatnonzero(left)[-1])
+    others = left.copy()
+    others[largest] -= 1
+    return largest, others
+
+
+def first_packing(left: np.ndarray) -> list[tuple[list[int], int]]:
+    """Fillings and how often to use each, always the one with least waste around the largest piece left."""
+    chosen = []
+    while left.any():
+        largest, others = _around_largest(left)
+        filling = [largest, *complete_bin(len(left) - 1 - largest, others)]
+        left, times = _take(left, filling)
+        chosen.append((filling, times))
+    return chosen
+
+
+def packing_within(left: np.ndarray, n_sequences: int, steps: Iterator[int]) -> list[tuple[list[int], int]] | None:
+    """Fillings that need at most ``n_sequences``, or None if there are none or ``steps`` run out.
+
+    Earlier choices are taken back when the waste that is still allowed can't
+    suffice for the pieces left.
+    """
+    tokens = len(left) - 1
+
+    def choices(left: np.ndarray, n: int) -> Iterator[tuple]:
+        if least_sequences(left) > n:
+            return
+        largest, others = _around_largest(left)
+        allowed = n * tokens - int(left @ np.arange(tokens + 1))
+        for filling, waste in fillings(tokens - largest, others, allowed):
+            if next(steps, None) is None:
+                return
+            if is_dominated(filling, waste, others):
+                continue
+            most = _take(left, [largest, *filling])[1]
+            for times in range(min(most, allowed // waste if waste else most), 0, -1):
+                yield [largest, *filling], times, _take(left, [largest, *filling], times)[0], n - times
+
+    path, chosen = [choices(left, n_sequences)], []
+    while path and next(steps, None) is not None:
+        found = next(path[-1], None)
+        if found is None:
+            path.pop()
+            chosen = chosen[:-1]
+            continue
+        filling, times, rest, n = found
+        chosen.append((filling, times))
+        if not rest.any():
+            return chosen
+        path.append(choices(rest, n))
+    return None
 
 
 def plan_sequences(counts: dict[int, int], sequence_tokens: int = SEQUENCE_TOKENS) -> pd.DataFrame:
     """Where the pieces of each length go: ``(length, first, until, sequence, place)``.
 
     Pieces numbered ``first`` to ``until - 1`` of their length go to the
-    sequences from ``sequence`` on, one each, at token ``place``.
+    sequences from ``sequence`` on, one each, at token ``place``. If the first
+    packing needs more sequences than the least possible number, others are tried.
     """
     left = np.zeros(sequence_tokens + 1, dtype=np.int64)
     for length, n in counts.items():
         left[length] = n
+    chosen = first_packing(left)
+    least, steps = least_sequences(left), iter(range(SEARCH_STEPS))
+    while (n := sum(times for _, times in chosen)) > least and (better := packing_within(left, n - 1, steps)):
+        chosen = better
     used = np.zeros_like(left)
     rows, sequence = [], 0
-    while left.any():
-        largest = int(np.flatnonzero(left)[-1])
-        left[largest] -= 1
-        filling = [largest, *complete_bin(sequence_tokens - largest, left)]
-        left[largest] += 1
-        lengths, needed = np.unique(filling, return_counts=True)
-        times = int((left[lengths] // needed).min())
+    for filling, times in chosen:
         place = 0
         for length in filling:
             rows.append((length, used[length], used[length] + times, sequence, place))
             used[length] += times
             place += length
-        left[lengths] -= needed * times
         sequence += times
     return pd.DataFrame(rows, columns=["length", "first", "until", "sequence", "place"]).astype("int64")
 

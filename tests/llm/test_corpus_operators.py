@@ -191,6 +191,13 @@ def test_bin_completion_finds_exact_fill():
     assert packing.complete_bin(10, left) == [6, 4]
 
 
+def test_packing_takes_back_choices_that_cost_a_sequence():
+    # Least waste first gives 4 sequences; 3 hold all pieces.
+    plan = packing.plan_sequences({5: 2, 12: 1, 13: 2, 18: 2, 21: 2}, 43)
+    assert (plan["sequence"] + plan["until"] - plan["first"]).max() == 3
+    assert (plan["until"] - plan["first"]).groupby(plan["length"]).sum().to_dict() == {5: 2, 12: 1, 13: 2, 18: 2, 21: 2}
+
+
 def test_language_profiles(spark):
     rng = random.Random(5)
     rows = [(sentence(rng, 30, letters), lang) for lang, letters in (("aa", "abcde"), ("bb", "defgh")) for _ in range(15)]
