@@ -6,7 +6,7 @@ import uuid
 
 import numpy as np
 
-from tessera.plans import link_analysis
+from tessera.plans import link_analysis, link_structure_jobs
 
 
 def jobs_of(spark, work):
@@ -39,3 +39,21 @@ def test_many_rounds_take_few_jobs(spark):
     assert sorted(found) == list(range(1, 23))
     assert np.allclose([found[i] for i in range(1, 23)], x[1:], rtol=1e-9, atol=1e-300)
     assert n_jobs < 40
+
+
+def test_hub_rounds_neither_join_nor_store_their_scores(spark):
+    links = random_links(30, 80, 2)
+    edges = spark.createDataFrame(links, "src bigint, dst bigint")
+    rows, n_jobs = jobs_of(spark, lambda: link_structure_jobs.hub_scores(spark, edges, 10).collect())
+    matrix, hub = np.zeros((31, 31)), np.ones(31)
+    for a, b in links:
+        matrix[a, b] += 1
+    for _ in range(10):
+        authority = matrix.T @ hub
+        authority /= np.linalg.norm(authority)
+        hub = matrix @ authority
+        hub /= np.linalg.norm(hub)
+    for row in rows:
+        assert np.isclose(row["authority"] or 0, authority[row["page_id"]]) and np.isclose(row["hub"] or 0, hub[row["page_id"]])
+    assert len(rows) == np.count_nonzero(authority + hub)
+    assert n_jobs < 25
