@@ -1,15 +1,18 @@
 """Exact counts of long walks, and the leader that no later round can change.
 
 The number of walks grows with every step and soon has more digits than any
-number type holds. Counts are therefore kept as arrays of 18-digit parts, least
+number type holds. Counts are therefore kept as whole numbers of 9 digits each, least
 first. A step sums each part over a node's links and then carries what exceeds
-18 digits to the next part. All of it is decimal arithmetic inside Spark.
+9 digits to the next part, which leaves room for the sums of a billion links.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,10 @@ from tessera.operators.graph import adjacency_to_edges
 from tessera.operators.ranking import top_k
 from tessera.plans.centrality import LinkMatrix, broadcast_plan, build_link_matrix, edges_with_values, power_rounds
 from tessera.plans.link_analysis import as_scores, ranking_order, start_vector, with_labels
+from tessera.plans.link_blocks import NO_ID, Block, LinkBlocks, ask, dealt, started
 from tessera.sources import tables
 
-PART_DIGITS = 18
+PART_DIGITS = 9
 WALK_LENGTH = 20
 LEADER_ROUNDS = 100
 #: Rounds between two attempts to prove that the leader stays.
@@ -27,15 +31,6 @@ CHECK_EVERY = 5
 #: Share by which a leader must stay ahead to count as settled; far above rounding errors of the scores.
 SAFE_LEAD = 1e-5
 
-_CARRIED = f"""
-aggregate(
-  sums,
-  named_struct('carry', 0L, 'parts', cast(array() as array<decimal({PART_DIGITS},0)>)),
-  (done, s) -> named_struct(
-    'carry', (s + done.carry) div {10**PART_DIGITS}BD,
-    'parts', array_append(done.parts, cast((s + done.carry) % {10**PART_DIGITS}BD as decimal({PART_DIGITS},0)))),
-  done -> done.parts)
-"""
 _DIGITS = f"""
 regexp_replace(array_join(transform(reverse(value), p -> lpad(cast(p as string), {PART_DIGITS}, '0')), ''), '^0+(?=.)', '')
 """
@@ -47,20 +42,51 @@ def long_walks(spark: SparkSession, edges: DataFrame, nodes: DataFrame, length:
     Returns ``(page_id, n_walks)`` for nodes with such a walk; ``n_walks`` is the
     exact count in decimal digits, however many. Repeated edges give distinct walks.
     """
-    one = F.array(F.lit(1).cast(f"decimal({PART_DIGITS},0)"))
-    x, n_parts = nodes.select(F.col("page_id").alias("id"), one.alias("value")), 1
-    with build_link_matrix(spark, edges) as m:
-        first, later = broadcast_plan(m, x)
-        for step in range(1, length + 1):
-            reached = edges_with_values(m, x, first if step == 1 else later)
-            weight = F.col("weight").cast("decimal(19,0)")
-            sums = [F.sum((weight * F.col("_x")[i]).cast("decimal(38,0)")) for i in range(n_parts)]
-            # No count exceeds the largest row sum to the power of the steps taken.
-            n_parts = 1 + int(step * math.log10(max(m.max_row_sum, 1.0)) / PART_DIGITS + 1e-9)
-            room = [F.lit(0).cast("decimal(38,0)")] * (n_parts - len(sums))
-            totals = reached.groupBy(F.col("src").alias("id")).agg(F.array(*sums, *room).alias("sums"))
-            x = totals.select("id", F.expr(_CARRIED).alias("value")).checkpoint()
-    return x.select(F.col("id").alias("page_id"), F.expr(_DIGITS).alias("n_walks"))
+    if length < 1:
+        return nodes.select("page_id", F.lit("1").alias("n_walks"))
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                ids, counts = np.frombuffer(ids, "i8"), np.frombuffer(counts, "i8")
+                bounds = np.arange(len(ids) + 1, dtype="i4") * (len(counts) // max(len(ids), 1))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.ListArray.from_arrays(bounds, counts)], ["id", "value"])
+
+    def packed(block: Block, messages: list[tuple]) -> Iterator[tuple]:
+        counts, _ = ways_on(block, messages)
+        some = counts.any(axis=0)
+        yield block.ids[some].tobytes(), counts[:, some].T.tobytes()
+
+    with LinkBlocks(edges) as links:
+        start = nodes.where("page_id is not null").select("page_id", F.lit(1.0).alias("value"))
+        moving = links.passed_on(dealt(start, links.n), no_way_yet, ask)
+        for _ in range(length - 1):
+            moving = links.passed_on(moving, ways_on, ask)
+        counts = spark.createDataFrame(links.with_blocks(moving, packed), "ids binary, counts binary").checkpoint()
+    found = counts.mapInArrow(unpacked, "id long, value array<long>")
+    return found.select(F.nullif("id", F.lit(NO_ID)).alias("page_id"), F.expr(_DIGITS).alias("n_walks"))
+
+
+def no_way_yet(block: Block, parts: list[tuple]) -> tuple[np.ndarray, None]:
+    """How often each node of a block was given, as counts of one part."""
+    scores, power = started(block, parts)
+    return np.ldexp(np.nan_to_num(scores), power).astype("i8")[None], None
+
+
+def ways_on(block: Block, messages: list[tuple]) -> tuple[np.ndarray, None]:
+    """For each node the sum of the counts it links to, one row for each part."""
+    received = {sender: counts for sender, counts, _ in messages}
+    depth = max((len(counts) for counts in received.values()), default=1)
+    ends = np.zeros((depth, max((places.stop for places in block.needed.values()), default=0)), "i8")
+    for owner, places in block.needed.items():
+        ends[: len(received[owner]), places] = received[owner]
+    sums = np.zeros((depth + 1, len(block.ids)), "i8")
+    for part in range(depth):
+        np.add.at(sums[part], block.source, ends[part, block.target])
+    for part in range(depth):
+        sums[part + 1] += sums[part] // 10**PART_DIGITS
+        sums[part] %= 10**PART_DIGITS
+    return sums if sums[-1].any() else sums[:-1], None
 
 
 def gain_on_leader(m: LinkMatrix, x: DataFrame, previous: DataFrame, leader: int, allowed: float) -> float:

@@ -6,7 +6,7 @@ import uuid
 
 import numpy as np
 
-from tessera.plans import link_analysis, link_structure_jobs
+from tessera.plans import link_analysis, link_structure_jobs, long_runs
 
 
 def jobs_of(spark, work):
@@ -57,3 +57,15 @@ def test_hub_rounds_neither_join_nor_store_their_scores(spark):
         assert np.isclose(row["authority"] or 0, authority[row["page_id"]]) and np.isclose(row["hub"] or 0, hub[row["page_id"]])
     assert len(rows) == np.count_nonzero(authority + hub)
     assert n_jobs < 25
+
+
+def test_long_walks_are_counted_in_few_jobs(spark):
+    links = random_links(15, 60, 3)
+    edges = spark.createDataFrame(links, "src bigint, dst bigint")
+    nodes = spark.createDataFrame([(i,) for i in range(1, 16)], "page_id bigint")
+    rows, n_jobs = jobs_of(spark, lambda: long_runs.long_walks(spark, edges, nodes, 40).collect())
+    ways = dict.fromkeys(range(1, 16), 1)
+    for _ in range(40):
+        ways = {i: sum(ways[b] for a, b in links if a == i) for i in ways}
+    assert {row["page_id"]: row["n_walks"] for row in rows} == {i: str(n) for i, n in ways.items() if n}
+    assert n_jobs < 15
