@@ -6,7 +6,9 @@ import uuid
 
 import numpy as np
 
-from tessera.plans import link_analysis, link_structure_jobs, long_runs
+import pytest
+
+from tessera.plans import link_analysis, link_structure_jobs, long_runs, spectral_jobs
 
 
 def jobs_of(spark, work):
@@ -69,3 +71,14 @@ def test_long_walks_are_counted_in_few_jobs(spark):
         ways = {i: sum(ways[b] for a, b in links if a == i) for i in ways}
     assert {row["page_id"]: row["n_walks"] for row in rows} == {i: str(n) for i, n in ways.items() if n}
     assert n_jobs < 15
+
+
+@pytest.mark.parametrize("most_kept, size", [(20, 200), (3, 45)])
+def test_close_singular_values_take_few_jobs(spark, monkeypatch, most_kept, size):
+    monkeypatch.setattr(spectral_jobs, "MAX_KEPT", most_kept)
+    matrix = np.diag(np.r_[np.full(12, 5.0), np.linspace(4.9, 0, size - 12)])
+    cells = spark.createDataFrame([(i + 50, i, float(matrix[i, i])) for i in range(size)], "i bigint, j bigint, value double")
+    rows, n_jobs = jobs_of(spark, lambda: spectral_jobs.singular_values(cells).collect())
+    assert [row["rank"] for row in rows] == list(range(1, 11))
+    assert np.allclose([row["singular_value"] for row in rows], 5.0, rtol=0.02)
+    assert most_kept < 20 or n_jobs < 60
