@@ -13,14 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import adjacency_to_edges
-from tessera.operators.ranking import top_k
-from tessera.plans.centrality import LinkMatrix, broadcast_plan, build_link_matrix, edges_with_values, power_rounds
-from tessera.plans.link_analysis import as_scores, ranking_order, start_vector, with_labels
-from tessera.plans.link_blocks import NO_ID, Block, LinkBlocks, ask, dealt, started
+from tessera.operators.ranking import SCORE_DECIMALS
+from tessera.plans.link_analysis import start_vector, with_labels
+from tessera.plans.link_blocks import NO_ID, ROUNDS_PER_CHECKPOINT, Block, LinkBlocks, ask, dealt, from_targets, started
 from tessera.sources import tables
 
 PART_DIGITS = 9
@@ -89,8 +89,38 @@ def ways_on(block: Block, messages: list[tuple]) -> tuple[np.ndarray, None]:
     return sums if sums[-1].any() else sums[:-1], None
 
 
-def gain_on_leader(m: LinkMatrix, x: DataFrame, previous: DataFrame, leader: int, allowed: float) -> float:
-    """A factor that no node gains on ``leader`` per round, in any round after ``x``.
+def _asked(block: Block, held: list[tuple]) -> Iterator[tuple]:
+    return ask(block, *held[0])
+
+
+def _on_scale(scores: np.ndarray, power: int | None, top: int) -> np.ndarray:
+    """Scores of a block in units of ``2 ** top``, 0 where a node has none."""
+    return np.ldexp(np.nan_to_num(scores), max((power or 0) - top, -5000))
+
+
+def two_best(links: LinkBlocks, held: RDD) -> list[tuple[float, int]]:
+    """The scores and ids of the two best nodes, best first; scores have length 1 and are compared as rounded."""
+    sizes = links.with_blocks(held, lambda _, own: [(float(np.nansum(own[0][0] ** 2)), own[0][1] or 0)]).collect()
+    top = max((power for size, power in sizes if size), default=0)
+    length = math.sqrt(sum(math.ldexp(size, max(2 * (power - top), -5000)) for size, power in sizes if size))
+    if not length:
+        return []
+
+    def best_of(block: Block, own: list[tuple]) -> list[tuple]:
+        scores = _on_scale(*own[0], top) / length
+        places = np.flatnonzero(~np.isnan(own[0][0]))
+        keys = -np.round(scores[places], SCORE_DECIMALS)
+        if len(keys) > 2:
+            near = keys <= np.partition(keys, 1)[1]
+            places, keys = places[near], keys[near]
+        order = np.lexsort((block.ids[places], keys))[:2]
+        return [(float(keys[i]), int(block.ids[places[i]]), float(scores[places[i]])) for i in order]
+
+    return [(score, node) for _, node, score in sorted(links.with_blocks(held, best_of).collect())[:2]]
+
+
+def gain_on_leader(links: LinkBlocks, held: RDD, previous: RDD, leader: int, allowed: float) -> float:
+    """A factor that no node gains on ``leader`` per round, in any round after ``held``.
 
     Links only add up scores. So if no score grows by more than ``b`` in the next
     round, none does later. And if some nodes grow by at least ``a`` on each other's
@@ -98,24 +128,34 @@ def gain_on_leader(m: LinkMatrix, x: DataFrame, previous: DataFrame, leader: int
     over nodes whose growth since ``previous`` comes near the largest, with half of
     the ``allowed`` factor to spare. It is infinite if the leader is not among them.
     """
-    growth = F.try_divide("value", "_before")
-    grown = x.join(previous.withColumnRenamed("value", "_before"), "id", "left").withColumn("_growth", growth)
-    least = (grown.agg(F.max("_growth")).first()[0] or 0.0) / math.sqrt(allowed)
-    strong = F.when(F.col("_growth") >= least, F.col("value")).otherwise(0.0)
-    now = grown.select("id", F.struct(F.col("value").alias("all"), strong.alias("strong")).alias("value"))
-    sums = [F.sum(F.col("weight") * F.col("_x")[part]).alias(part) for part in ("all", "strong")]
-    after = edges_with_values(m, now, broadcast_plan(m, x)[0]).groupBy(F.col("src").alias("id")).agg(*sums)
-    new, most, least, leads = (
-        now.join(after, "id", "full")
-        .agg(
-            F.count_if((F.col("all") > 0) & (F.coalesce("value.all", F.lit(0.0)) == 0)),
-            F.max(F.try_divide("all", "value.all")),
-            F.min(F.when(F.col("value.strong") > 0, F.coalesce("strong", F.lit(0.0)) / F.col("value.strong"))),
-            F.count_if((F.col("id") == leader) & (F.col("value.strong") > 0)),
-        )
-        .first()
-    )
-    return most / least if least and leads and not new else math.inf
+    top = max(links.with_blocks(held.union(previous), lambda _, own: [max(power or 0 for _, power in own)]).collect())
+
+    def growth(own: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        now, before = (_on_scale(*scores, top) for scores in own)
+        return now, np.divide(now, before, out=np.zeros(len(now)), where=before > 0)
+
+    both = held.union(previous)
+    most_grown = max(links.with_blocks(both, lambda _, own: [float(growth(own)[1].max(initial=0.0))]).collect())
+    enough = most_grown / math.sqrt(allowed)
+
+    def split(own: list[tuple]) -> np.ndarray:
+        """All scores, and those of nodes that grow enough."""
+        now, grown = growth(own)
+        return np.array([now, np.where(grown >= enough, now, 0.0)])
+
+    def compared(block: Block, items: list[tuple]) -> list[tuple]:
+        now, strong = split([item for item in items if len(item) == 2])
+        received = {item[0]: item[1] for item in items if len(item) == 3}
+        ends = np.concatenate([received[owner] for owner in block.needed] or [np.zeros((2, 0))], axis=1)
+        after, kept = (np.bincount(block.source, e[block.target], len(now)) for e in ends)
+        held, firm = now > 0, strong > 0
+        most = np.max(after[held] / now[held], initial=0.0)
+        least = np.min(kept[firm] / strong[firm], initial=math.inf)
+        return [(bool((after[~held] > 0).any()), float(most), float(least), bool((block.ids[firm] == leader).any()))]
+
+    sent = links.deal(links.with_blocks(both, lambda block, own: ask(block, split(own), 0)))
+    new, most, least, leads = zip(*links.with_blocks(both.union(sent), compared).collect())
+    return max(most) / min(least) if min(least) and any(leads) and not any(new) else math.inf
 
 
 def settled_leader(spark: SparkSession, edges: DataFrame, labels: DataFrame, rounds: int = LEADER_ROUNDS) -> DataFrame:
@@ -127,23 +167,27 @@ def settled_leader(spark: SparkSession, edges: DataFrame, labels: DataFrame, rou
     all nodes drop out.
     """
     leader, since, settled = None, 0, 0
-    with build_link_matrix(spark, edges) as m:
-        previous = start_vector(labels.select("page_id")).checkpoint()
-        for settled, x in power_rounds(m, previous, rounds):
-            best = top_k(as_scores(x), ranking_order(), 2).orderBy("rank").collect()
+    with LinkBlocks(edges) as links:
+        held = links.kept(dealt(start_vector(labels.select("page_id")).where("id is not null"), links.n), started)
+        for settled in range(1, rounds + 1):
+            previous, held = held, links.kept(links.deal(links.with_blocks(held, _asked)), from_targets)
+            if settled % ROUNDS_PER_CHECKPOINT == 0:
+                held.checkpoint()
+            best = two_best(links, held)
             if not best:
                 leader = None
                 break
-            if best[0]["page_id"] != leader:
-                leader, since = best[0]["page_id"], settled
-            behind = best[1]["score"] / best[0]["score"] if len(best) > 1 else SAFE_LEAD
+            if best[0][1] != leader:
+                leader, since = best[0][1], settled
+            behind = best[1][0] / best[0][0] if len(best) > 1 else SAFE_LEAD
             left = rounds - settled
             if left and settled % CHECK_EVERY == 0 and behind < 1 - SAFE_LEAD:
                 allowed = ((1 - SAFE_LEAD) / max(behind, SAFE_LEAD)) ** (1 / left)
-                if gain_on_leader(m, x, previous, leader, allowed) < allowed:
+                if gain_on_leader(links, held, previous, leader, allowed) < allowed:
                     break
-            previous = x
-    found = [] if leader is None else [(leader, since, settled, rounds)]
+            previous.unpersist()
+        held.unpersist()
+    found = [] if leader in (None, NO_ID) else [(leader, since, settled, rounds)]
     row = spark.createDataFrame(found, "page_id bigint, leads_since int, settled_in int, rounds int")
     return with_labels(row, labels, "page_id").select("page_id", "title", "leads_since", "settled_in", "rounds")
 

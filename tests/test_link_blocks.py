@@ -82,3 +82,19 @@ def test_close_singular_values_take_few_jobs(spark, monkeypatch, most_kept, size
     assert [row["rank"] for row in rows] == list(range(1, 11))
     assert np.allclose([row["singular_value"] for row in rows], 5.0, rtol=0.02)
     assert most_kept < 20 or n_jobs < 60
+
+
+def test_settled_leader_takes_few_jobs(spark):
+    # A ring with one chord: scores change for long, so that most rounds are needed.
+    edges = spark.createDataFrame([(i, (i + 1) % 12) for i in range(12)] + [(0, 5)], "src bigint, dst bigint")
+    labels = spark.range(12).selectExpr("id as page_id", "'t' as title")
+    rows, n_jobs = jobs_of(spark, lambda: long_runs.settled_leader(spark, edges, labels, 30).collect())
+    matrix, x = np.zeros((12, 12)), np.ones(12)
+    for i in range(12):
+        matrix[i, (i + 1) % 12] = 1
+    matrix[0, 5] = 1
+    for _ in range(30):
+        x = matrix @ x
+        x /= np.linalg.norm(x)
+    assert [row["page_id"] for row in rows] == [int(np.argmax(x.round(12)))]
+    assert n_jobs < 100
