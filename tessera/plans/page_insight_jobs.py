@@ -16,6 +16,7 @@ from tessera.operators import graph, linalg
 from tessera.operators.ranking import score_key, top_k
 from tessera.plans.centrality import broadcast_plan, build_link_matrix, power_iteration, power_rounds, propagate
 from tessera.plans.link_analysis import CENTRALITY_ROUNDS, ranking_order, start_vector
+from tessera.plans.link_groups import mutual_groups
 from tessera.session import checkpoint_root
 from tessera.sources import tables
 
@@ -119,60 +120,21 @@ def listed_together(edges: DataFrame, k: int = 10) -> DataFrame:
     return each.withColumn("rank", rank).where(F.col("rank") <= k).select("page_id", "rank", "related_id", "n_shared")
 
 
-def _on_cycles(links: DataFrame) -> DataFrame:
-    """``links`` without those that start where none arrives or end where none leaves, over and over."""
-    links, size = links.checkpoint(), None
-    while (left := links.count()) != size:
-        size = left
-        starts, ends = links.select(F.col("src").alias("dst")), links.select(F.col("dst").alias("src"))
-        links = links.join(ends, "src", "left_semi").join(starts, "dst", "left_semi").select("src", "dst").checkpoint()
-    return links
-
-
-def _least_origin(links: DataFrame) -> DataFrame:
-    """``(id, origin)``: the smallest node from which each node can be reached, itself included."""
-    ids = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    origins, total = ids.withColumn("origin", F.col("id")).checkpoint(), None
-    # Origins only ever get smaller, so an unchanged sum means that none has changed.
-    while (now := origins.agg(F.sum(F.col("origin").cast("decimal(38,0)"))).first()[0]) != total:
-        total = now
-        passed = links.join(origins.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "origin")
-        origins = origins.union(passed).groupBy("id").agg(F.min("origin").alias("origin")).checkpoint()
-    return origins
-
-
 def strong_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Groups of nodes that reach each other: ``(page_id, component_id, n_nodes)`` for ``nodes`` and all ends of ``edges``.
 
-    Links that can't lie on a cycle go first. Then each node learns the smallest
-    node that reaches it. Those which reach that node in turn form its component;
-    they are taken out, and the rest goes on with the links between nodes of the
-    same origin. A node outside all cycles is a component of its own. The number
-    of steps grows with the longest shortest path, not with the number of links.
+    A node outside all cycles is a component of its own. The number of rounds
+    grows with the longest shortest path, not with the number of links.
     """
-    checkpoint_root(edges.sparkSession)
-    links = _on_cycles(edges.where("src != dst").select("src", "dst").distinct())
-    found = None
-    while not links.isEmpty():
-        origins = _least_origin(links)
-        near = links.join(origins.withColumnRenamed("id", "src"), "src")
-        near = near.join(origins.select(F.col("id").alias("dst"), F.col("origin").alias("_o")), "dst").where("origin = _o")
-        near = near.select("src", "dst", "origin").checkpoint()
-        members = new = origins.where("id = origin").checkpoint()
-        while not new.isEmpty():
-            back = near.join(new.select(F.col("id").alias("dst")), "dst", "left_semi").select(F.col("src").alias("id"), "origin")
-            new = back.distinct().join(members, "id", "left_anti").checkpoint()
-            members = members.union(new).checkpoint()
-        found = members if found is None else found.union(members)
-        rest = near.join(members.select(F.col("id").alias("src")), "src", "left_anti")
-        links = _on_cycles(rest.join(members.select(F.col("id").alias("dst")), "dst", "left_anti").select("src", "dst"))
-    ids = nodes.select("page_id").union(edges.select(F.explode(F.array("src", "dst")))).distinct()
-    named = ids.withColumn("component_id", F.col("page_id"))
-    if found is not None:
-        named = ids.join(found.withColumnRenamed("id", "page_id"), "page_id", "left")
-        named = named.select("page_id", F.coalesce("origin", "page_id").alias("component_id"))
-    sizes = named.groupBy("component_id").agg(F.count("*").alias("n_nodes"))
-    return named.join(sizes, "component_id").select("page_id", "component_id", "n_nodes")
+    linked = F.coalesce(F.col("src") != F.col("dst"), F.lit(False))
+    found = mutual_groups(edges.where(linked).select("src", "dst"))
+    groups = found.groupBy("label").agg(F.min("id").alias("component_id"), F.count("*").alias("n_nodes")).where("n_nodes > 1")
+    members = found.join(groups, "label").select(F.col("id").alias("page_id"), "component_id", "n_nodes")
+    others = edges.where(~linked).select(F.explode(F.array("src", "dst")))
+    ids = nodes.select("page_id").union(found.select("id")).union(others).where("page_id is not null").distinct()
+    return ids.join(members, "page_id", "left").select(
+        "page_id", F.coalesce("component_id", "page_id").alias("component_id"), F.coalesce("n_nodes", F.lit(1)).alias("n_nodes")
+    )
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,3 +100,16 @@ def test_components_of_chained_cycles(spark):
     got = jobs.strong_components(edges, spark.createDataFrame([(i,) for i in (7, 10)], "page_id long")).collect()
     assert {r["page_id"]: (r["component_id"], r["n_nodes"]) for r in got} == components(ids, links)
     assert jobs.strong_components(edges.limit(0), spark.createDataFrame([], "page_id long")).count() == 0
+
+
+def test_groups_behind_one_another_are_found_together(spark):
+    """Twelve cycles, each with links to all later ones."""
+    cycles = [(2 * i, 2 * i + 1) for i in range(12)]
+    pairs = cycles + [(b, a) for a, b in cycles] + [(a[0], b[0]) for i, a in enumerate(cycles) for b in cycles[i + 1 :]]
+    spark.sparkContext.setJobGroup("cycles", "groups behind one another")
+    found = jobs.strong_components(spark.createDataFrame(pairs, "src long, dst long"), spark.createDataFrame([], "page_id long"))
+    rows = sorted(map(tuple, found.collect()))
+    n_jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("cycles"))
+    spark.sparkContext.setJobGroup("others", "other tests")
+    assert rows == [(node, node - node % 2, 2) for node in range(24)]
+    assert n_jobs < 80
