@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from datetime import datetime, timedelta
 
@@ -10,6 +11,7 @@ import pytest
 
 from tessera.plans.link_structure_jobs import HUBS_AND_AUTHORITIES_SQL, communities, hub_scores, hubs_and_authorities, shortest_ways
 from tessera.plans.spectral_jobs import singular_values
+from tessera.session import checkpoint_root
 from tessera.streaming.typical_values import (
     WINDOW_TYPICAL_VALUES_SQL,
     start_value_table,
@@ -56,6 +58,15 @@ def test_communities_are_the_dense_parts(spark):
     assert found == {node: c[0] for c in cliques for node in c}
 
 
+def test_communities_store_tables_by_level_and_not_by_round(spark):
+    links = [(i, (i * step + step) % 60) for i in range(60) for step in (1, 7)]
+    root = checkpoint_root(spark).removeprefix("file:")
+    stored, levels = lambda: set(glob.glob(f"{root}/tessera/communities/*/*")), []
+    before = stored()
+    communities(spark.createDataFrame(links, EDGE), lambda *sizes: levels.append(sizes)).count()
+    assert levels and 0 < len(stored() - before) <= 4 * len(levels)
+
+
 def cells_of(spark, matrix):
     return spark.createDataFrame([(i, j, float(v)) for (i, j), v in np.ndenumerate(matrix)], "i bigint, j bigint, value double")
 
