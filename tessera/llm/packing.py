@@ -21,6 +21,7 @@ import base64
 import os
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,8 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PORTION_TOKENS = 1 << 19
 #: Choices tried to save sequences after the first packing; the best packing found so far counts.
 SEARCH_STEPS = 20_000
+#: Open choices whose reachable sums are held. Earlier ones are seldom taken back and work theirs out again.
+SUMS_HELD = 32
 #: Counts by task and length up to this number go to every task; more of them are joined by shuffling.
 MAX_BROADCAST_COUNTS = 1_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids binary, task int, number long"
@@ -105,7 +108,13 @@ def reachable_sums(room: int, left: np.ndarray) -> tuple[list[int], list[int], l
 
     Bit s of ``sums[i]`` is set if the i shortest lengths can fill exactly s tokens.
     """
-    lengths = np.flatnonzero(left[: room + 1]).tolist()
+    return _reachable_sums(room, left[: room + 1].tobytes())
+
+
+@lru_cache(SUMS_HELD)
+def _reachable_sums(room: int, counts: bytes) -> tuple[list[int], list[int], list[int]]:
+    left = np.frombuffer(counts, dtype=np.int64)
+    lengths = np.flatnonzero(left).tolist()
     copies = np.minimum(left[lengths], room // np.maximum(lengths, 1)).tolist()
     sums, within = [1], (1 << (room + 1)) - 1
     for length, most in zip(lengths, copies):
@@ -139,7 +148,10 @@ def complete_bin(room: int, left: np.ndarray) -> list[int]:
 
 
 def fillings(room: int, left: np.ndarray, most_waste: int) -> Iterator[tuple[list[int], int]]:
-    """Every filling of ``room`` that wastes at most ``most_waste``, with its waste, the least first."""
+    """Every filling of ``room`` that wastes at most ``most_waste``, with its waste, the least first.
+
+    ``left`` may change between fillings if it is as before whenever the next one is asked for.
+    """
     lengths, copies, sums = reachable_sums(room, left)
     for waste in range(min(room, most_waste) + 1):
         if not sums[-1] >> (room - waste) & 1:
@@ -148,7 +160,10 @@ def fillings(room: int, left: np.ndarray, most_waste: int) -> Iterator[tuple[lis
         while branches:
             i, rest, filling = branches.pop()
             if not rest:
+                # Thousands of searches can wait here at once, so none of them holds its sums meanwhile.
+                del lengths, copies, sums
                 yield filling, waste
+                lengths, copies, sums = reachable_sums(room, left)
                 continue
             length = lengths[i]
             for n in range(min(copies[i], rest // length) + 1):
@@ -187,29 +202,22 @@ def least_sequences(left: np.ndarray) -> int:
     return int(large + np.max(-(-beyond // tokens), initial=0))
 
 
-def _take(left: np.ndarray, filling: list[int], times: int | None = None) -> tuple[np.ndarray, int]:
-    """What is left after ``filling`` was used ``times`` times, by default as often as its pieces last."""
+def _needs(left: np.ndarray, filling: list[int]) -> tuple[np.ndarray, np.ndarray, int]:
+    """The lengths in ``filling``, how many it has of each, and how often the pieces left suffice for it."""
     lengths, needed = np.unique(filling, return_counts=True)
-    times = times or int((left[lengths] // needed).min())
-    left = left.copy()
-    left[lengths] -= needed * times
-    return left, times
-
-
-def _around_largest(left: np.ndarray) -> tuple[int, np.ndarray]:
-    largest = int(np.flatnonzero(left)[-1])
-    others = left.copy()
-    others[largest] -= 1
-    return largest, others
+    return lengths, needed, int((left[lengths] // needed).min())
 
 
 def first_packing(left: np.ndarray) -> list[tuple[list[int], int]]:
     """Fillings and how often to use each, always the one with least waste around the largest piece left."""
-    chosen = []
+    chosen, left = [], left.copy()
     while left.any():
-        largest, others = _around_largest(left)
-        filling = [largest, *complete_bin(len(left) - 1 - largest, others)]
-        left, times = _take(left, filling)
+        largest = int(np.flatnonzero(left)[-1])
+        left[largest] -= 1
+        filling = [largest, *complete_bin(len(left) - 1 - largest, left)]
+        left[largest] += 1
+        lengths, needed, times = _needs(left, filling)
+        left[lengths] -= needed * times
         chosen.append((filling, times))
     return chosen
 
@@ -220,34 +228,41 @@ def packing_within(left: np.ndarray, n_sequences: int, steps: Iterator[int]) ->
     Earlier choices are taken back when the waste that is still allowed can't
     suffice for the pieces left.
     """
-    tokens = len(left) - 1
+    tokens, left = len(left) - 1, left.copy()
 
-    def choices(left: np.ndarray, n: int) -> Iterator[tuple]:
+    def choices(n: int) -> Iterator[tuple[list[int], int, int]]:
+        """Takes the pieces of each choice from ``left`` and puts them back when asked for the next one."""
         if least_sequences(left) > n:
             return
-        largest, others = _around_largest(left)
+        largest = int(np.flatnonzero(left)[-1])
         allowed = n * tokens - int(left @ np.arange(tokens + 1))
-        for filling, waste in fillings(tokens - largest, others, allowed):
+        left[largest] -= 1
+        for filling, waste in fillings(tokens - largest, left, allowed):
             if next(steps, None) is None:
                 return
-            if is_dominated(filling, waste, others):
+            if is_dominated(filling, waste, left):
                 continue
-            most = _take(left, [largest, *filling])[1]
+            left[largest] += 1
+            lengths, needed, most = _needs(left, [largest, *filling])
             for times in range(min(most, allowed // waste if waste else most), 0, -1):
-                yield [largest, *filling], times, _take(left, [largest, *filling], times)[0], n - times
+                left[lengths] -= needed * times
+                yield [largest, *filling], times, n - times
+                left[lengths] += needed * times
+            left[largest] -= 1
+        left[largest] += 1
 
-    path, chosen = [choices(left, n_sequences)], []
+    path, chosen = [choices(n_sequences)], []
     while path and next(steps, None) is not None:
         found = next(path[-1], None)
         if found is None:
             path.pop()
             chosen = chosen[:-1]
             continue
-        filling, times, rest, n = found
+        filling, times, n = found
         chosen.append((filling, times))
-        if not rest.any():
+        if not left.any():
             return chosen
-        path.append(choices(rest, n))
+        path.append(choices(n))
     return None
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -198,6 +199,20 @@ def test_packing_takes_back_choices_that_cost_a_sequence():
     assert (plan["until"] - plan["first"]).groupby(plan["length"]).sum().to_dict() == {5: 2, 12: 1, 13: 2, 18: 2, 21: 2}
 
 
+def test_search_for_a_packing_holds_little_memory():
+    left = np.zeros(packing.SEQUENCE_TOKENS + 1, dtype=np.int64)
+    left[20:] = 1 + np.arange(len(left) - 20) % 7
+    before = left.copy()
+    tracemalloc.start()
+    try:
+        packing.packing_within(left, packing.least_sequences(left), iter(range(6000)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30e6
+    assert (left == before).all()
+
+
 def test_language_profiles(spark):
     rng = random.Random(5)
     rows = [(sentence(rng, 30, letters), lang) for lang, letters in (("aa", "abcde"), ("bb", "defgh")) for _ in range(15)]
