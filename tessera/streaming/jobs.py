Count distinct values by span of windows in fm_vs_exact_by_window

Symptom: fm_vs_exact_by_window copied each value into all ten windows it is in before removing repeats, so tasks sorted and hashed ten times the feed and spilled on large feeds.
Evidence: With 0.04 GB of input, 2.9 million stored values became 28.1 million shuffled rows; the stage that makes them and the one that reads them took 48 of its task seconds.
Fix: Windows that start in the same ten seconds share one span of twenty. A value now has one row per span with a bit for each second that holds it, and its windows are read from these bits.
Effect: at 1 GB of input CPU 1365 -> 633 s, shuffle 5.94 -> 1.74 GB, spill 2.22 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 53 -> 9 s, peak JVM execution memory of a task 1242 -> 537 MB; at 6 GB of input CPU 7117 -> 4471 s, shuffle 27.28 -> 11.75 GB, spill 8.72 -> 0.00 GB, read 4.15 -> 4.15 GB, longest task 72 -> 72 s, peak JVM execution memory of a task 1980 -> 872 MB; with hot keys, at 1 GB of input CPU 1264 -> 585 s, shuffle 5.33 -> 1.56 GB, spill 1.89 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 45 -> 9 s, peak JVM execution memory of a task 1040 -> 503 MB.

@@ -30,6 +30,7 @@ from tessera.streaming.windows import (
     PANE,
     approx_distinct_state,
     count_rows,
+    distinct_by_window,
     finish_value_stats,
     flatten_window,
     merged_values,
@@ -148,16 +149,15 @@ def window_approx_distinct(spark: SparkSession, data_dir: str, work_dir: str | N
 def fm_vs_exact_by_window(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per window: exact distinct count, FM estimate and their ratio.
 
-    The stream keeps one state row per (one-second pane, value); windows
-    then count their distinct values over their ten panes. OR-ing a bit once
-    per distinct value gives the same bitmap as once per row.
+    The stream keeps one state row per (one-second pane, value). Windows that start
+    in the same ten seconds lie within twenty, so a value's seconds in those twenty
+    tell at once which of the ten windows it is in. OR-ing a bit once per distinct
+    value gives the same bitmap as once per row.
     """
     work_dir = work_dir or new_work_dir(spark, "fm_vs_exact")
     stream = number_feed_stream(spark, data_dir).where(F.col("value").isNotNull())
     pairs = _run_panes(spark, stream, [F.count(F.lit(1)).alias("n")], work_dir, keys=("value",))
-    per_window = pane_windows(pairs).groupBy("window_start", "window_end").agg(
-        F.count_distinct("value").alias("n_distinct"), fm_bitmap(F.col("value")).alias("bitmap")
-    )
+    per_window = distinct_by_window(pairs)
     est = fm_estimate_from_bitmap(F.col("bitmap"))
     return per_window.select(
         "window_start", "window_end", "n_distinct", est.alias("fm_estimate"), (est / F.col("n_distinct")).alias("ratio")

@@ -122,3 +122,31 @@ def pane_windows(panes: DataFrame, size_seconds: int = 10, slide_seconds: int =
         F.timestamp_seconds(window_start + F.lit(size_seconds)).alias("window_end"),
         *[c for c in panes.columns if c != "pane"],
     )
+
+
+def distinct_by_window(panes: DataFrame) -> DataFrame:
+    """Distinct values and their bitmap in each ten-second window: ``(window_start, window_end, n_distinct, bitmap)``.
+
+    ``panes (pane, value)`` are one second long. The ten windows that start in one
+    ten-second block share a span of two blocks. A value has one row per span, whose
+    bits are the seconds that hold it, instead of a row for every window it is in.
+    """
+    second = F.unix_seconds("pane.start")
+    block = F.struct(F.timestamp_seconds(second - F.pmod(second, F.lit(10))).alias("start"))
+    spans = pane_windows(panes.select(block.alias("pane"), "value", second.alias("second")), 20, 10)
+    start = F.unix_seconds("window_start")
+    place = (F.col("second") - start).cast("int")
+    held = spans.groupBy(start.alias("start"), "value").agg(F.bit_or(F.call_function("shiftleft", F.lit(1), place)).alias("seconds"))
+    windows = []
+    for k in range(10):
+        inside = F.col("seconds").bitwiseAND(0b1111111111 << k) != 0
+        bitmap = fm_bitmap(F.when(inside, F.col("value")))
+        windows.append(F.struct(F.count_if(inside).alias("n_distinct"), bitmap.alias("bitmap")))
+    found = held.groupBy("start").agg(F.array(*windows).alias("windows"))
+    each = found.select("start", F.posexplode("windows").alias("k", "window")).where("window.n_distinct > 0")
+    return each.select(
+        F.timestamp_seconds(F.col("start") + F.col("k")).alias("window_start"),
+        F.timestamp_seconds(F.col("start") + F.col("k") + 10).alias("window_end"),
+        "window.n_distinct",
+        "window.bitmap",
+    )

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.streaming.jobs import (
+    fm_vs_exact_by_window,
     hourly_stats_table,
     start_hourly_stats,
     start_ingest,
@@ -149,3 +150,29 @@ def test_ingest_keeps_records_that_arrived_days_earlier(spark, scratch):
         start_ingest(spark, source, work).awaitTermination()
     table = spark.read.parquet(os.path.join(work, "table"))
     assert sorted(r.seq for r in table.collect()) == [1, 5, 10]
+
+
+def test_distinct_values_of_windows_are_counted_by_span(spark, scratch):
+    """Null and repeated values, a value that comes back, gaps, and seconds before 1970."""
+    rows = [(s, v) for s in (-12, -1, 0, 8, 9, 10, 19, 40) for v in (0, 3, 3, None)]
+    rows += [(-25, None), (5, 7), (14, 7), (15, 8), (15, -1), (33, 512)]
+    feed = spark.createDataFrame([(i, s, v) for i, (s, v) in enumerate(rows)], "seq long, second long, value long")
+    ts = F.timestamp_millis(F.col("second") * 1000 + 250)
+    feed.select("seq", ts.alias("ts"), ts.alias("arrived_at"), "value").write.parquet(f"{scratch}/number_feed.parquet")
+
+    found = fm_vs_exact_by_window(spark, scratch)
+    want = {}
+    for second, value in rows:
+        if value is not None:
+            for start in range(second - 9, second + 1):
+                want.setdefault(start, set()).add(value)
+    seconds = [F.unix_seconds(c).alias(c) for c in ("window_start", "window_end")]
+    got = found.select(*seconds, "n_distinct", "fm_estimate", "ratio").collect()
+    assert sorted((r[0], r[1], r[2]) for r in got) == [(s, s + 10, len(want[s])) for s in sorted(want)]
+    for start, _, n, estimate, ratio in got:
+        ranks = {next((i for i in range(9) if v >> i & 1), 9) for v in want[start]}
+        lowest = next(r for r in range(10) if r not in ranks or r == 9)
+        assert estimate == pytest.approx(2**lowest / 0.77351)
+        assert ratio == pytest.approx(estimate / n)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "window_end" in line and "value" in line]
