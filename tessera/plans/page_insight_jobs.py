@@ -126,12 +126,12 @@ def strong_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     A node outside all cycles is a component of its own. The number of rounds
     grows with the longest shortest path, not with the number of links.
     """
-    linked = F.coalesce(F.col("src") != F.col("dst"), F.lit(False))
-    found = mutual_groups(edges.where(linked).select("src", "dst"))
+    # A link that lacks an end still names a node, as does a link from a node to itself.
+    named = edges.select(F.coalesce("src", "dst").alias("src"), F.coalesce("dst", "src").alias("dst")).where("src is not null")
+    found = mutual_groups(named)
     groups = found.groupBy("label").agg(F.min("id").alias("component_id"), F.count("*").alias("n_nodes")).where("n_nodes > 1")
     members = found.join(groups, "label").select(F.col("id").alias("page_id"), "component_id", "n_nodes")
-    others = edges.where(~linked).select(F.explode(F.array("src", "dst")))
-    ids = nodes.select("page_id").union(found.select("id")).union(others).where("page_id is not null").distinct()
+    ids = nodes.select("page_id").where("page_id is not null").union(found.select("id")).distinct()
     return ids.join(members, "page_id", "left").select(
         "page_id", F.coalesce("component_id", "page_id").alias("component_id"), F.coalesce("n_nodes", F.lit(1)).alias("n_nodes")
     )

@@ -113,3 +113,19 @@ def test_groups_behind_one_another_are_found_together(spark):
     spark.sparkContext.setJobGroup("others", "other tests")
     assert rows == [(node, node - node % 2, 2) for node in range(24)]
     assert n_jobs < 80
+
+
+def test_links_are_made_once_to_find_components(spark):
+    """Links without an end and from a node to itself name nodes, too."""
+    pairs = [(1, 2), (2, 1), (2, 3), (3, 3), (3, 3), (4, None), (None, 5), (None, 1), (None, None), (6, 6), (6, 7)]
+    made = spark.sparkContext.accumulator(0)
+
+    def count(pair):
+        made.add(1)
+        return pair
+
+    edges = spark.createDataFrame(spark.sparkContext.parallelize(pairs, 2).map(count), "src long, dst long")
+    nodes = spark.createDataFrame([(1,), (8,), (8,), (None,)], "page_id long")
+    found = jobs.strong_components(edges, nodes).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2), (2, 1, 2)] + [(i, i, 1) for i in range(3, 9)]
+    assert made.value == len(pairs)
