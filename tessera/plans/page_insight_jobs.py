@@ -20,6 +20,11 @@ from tessera.plans.link_groups import mutual_groups
 from tessera.session import checkpoint_root
 from tessera.sources import tables
 
+#: Pairs of nodes that a task counts at a time when it looks for those listed together.
+PAIRS_IN_TASK = 1_000_000
+#: Tasks that even few pairs are dealt to.
+LEAST_TASKS = 8
+
 
 def damped_rank(
     spark: SparkSession, edges: DataFrame, nodes: DataFrame, rounds: int = CENTRALITY_ROUNDS, damping: float = 0.85
@@ -113,7 +118,10 @@ def listed_together(edges: DataFrame, k: int = 10) -> DataFrame:
     cells = edges.select("src", "dst").distinct().checkpoint()
     smaller, larger = (cells.select("src", F.col("dst").alias(c)) for c in "ab")
     smaller, larger, on = linalg.deal_heavy_keys(smaller, larger, "src")
-    pairs = smaller.join(larger, on).where("a < b")
+    # Few links make many pairs, so tasks are cut by pairs instead of the size of their links.
+    n_pairs = linalg.scalar(cells.groupBy("src").count().agg(F.sum(F.col("count") * (F.col("count") - 1) / 2))) or 0
+    n = max(LEAST_TASKS, math.ceil(n_pairs / PAIRS_IN_TASK))
+    pairs = smaller.repartition(n, *on).join(larger.repartition(n, *on), on).where("a < b")
     shared = pairs.groupBy("a", "b").agg(F.count("*").alias("n_shared"))
     each = shared.select(F.expr("stack(2, a, b, b, a)").alias("page_id", "related_id"), "n_shared")
     rank = F.row_number().over(Window.partitionBy("page_id").orderBy(F.desc("n_shared"), "related_id"))

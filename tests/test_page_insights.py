@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -129,3 +131,25 @@ def test_links_are_made_once_to_find_components(spark):
     found = jobs.strong_components(edges, nodes).collect()
     assert sorted(map(tuple, found)) == [(1, 1, 2), (2, 1, 2)] + [(i, i, 1) for i in range(3, 9)]
     assert made.value == len(pairs)
+
+
+def test_tasks_grow_with_the_pairs_of_listed_pages(spark, monkeypatch):
+    """Repeated links, links to the own page and links without an end among lists of 2 to 12 pages."""
+    monkeypatch.setattr(jobs, "PAIRS_IN_TASK", 10, raising=False)
+    lists = {s: {(s * k) % 17 for k in range(s)} for s in range(2, 13)}
+    pairs = [(s, d) for s, listed in lists.items() for d in listed] * 2 + [(3, None), (None, 1), (None, 2)]
+    shared = {}
+    for listed in lists.values():
+        for a in listed:
+            for b in listed - {a}:
+                shared[a, b] = shared.get((a, b), 0) + 1
+    want = []
+    for page in {a for a, _ in shared}:
+        best = sorted((-n, b) for (a, b), n in shared.items() if a == page)[:10]
+        want += [(page, rank, b, -n) for rank, (n, b) in enumerate(best, 1)]
+    found = jobs.listed_together(spark.createDataFrame(pairs, "src long, dst long"))
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    n_pairs = sum(len(listed) * (len(listed) - 1) // 2 for listed in lists.values())
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(src#\d+L, (\d+)\)", plan)]
+    assert len(tasks) == 2 and min(tasks) >= n_pairs / 10 > jobs.LEAST_TASKS
